@@ -151,3 +151,15 @@ def rounded_mean(scaled: Column, n: Column) -> Column:
     q = F.call_function("div", F.lit(2) * F.abs(scaled) + n, F.lit(2) * n)
     signed = F.when(scaled < 0, -q).otherwise(q)
     return F.when(n > 0, (signed.cast("decimal(18,0)") / F.lit(10000)).cast("decimal(18,4)"))
+
+
+def float_text(value: Column) -> Column:
+    """Shortest decimal text of a double with a '.0' on whole numbers (80.0, 87.53).
+
+    Plain notation from 1e-4 up to 1e16, scientific notation outside it.
+    """
+    java = value.cast("string")
+    plain = F.regexp_replace(java.cast("decimal(38,18)").cast("string"), "0+$", "")
+    plain = F.regexp_replace(plain, r"\.$", ".0")
+    in_range = (F.abs(value) >= F.lit(1e-4)) & (F.abs(value) < F.lit(1e16))
+    return F.when(java.contains("E") & in_range, plain).otherwise(java)

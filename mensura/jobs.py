@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mensura.operators import reshape, report, star
+from mensura.operators import feed, quality, reshape, report, star
 from mensura.sources import tables as T
 
 
@@ -161,3 +161,109 @@ def chain_index(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_change_median(spark: SparkSession, root: str) -> DataFrame:
     return report.approx_change_median(T.read_star(spark, root))
+
+
+# --- audits and profiles -------------------------------------------------------
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_constraints(T.read_star(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_keys(T.read_star(spark, root))
+
+
+def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    return quality.profile_columns(_long(spark, root))
+
+
+def row_count(spark: SparkSession, root: str) -> DataFrame:
+    return quality.row_count(_long(spark, root))
+
+
+def head_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.head_rows(_long(spark, root))
+
+
+def tail_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.tail_rows(_long(spark, root))
+
+
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    cells, manifest = _cells(spark, root), _manifest(spark, root)
+    norm = reshape.normalize(cells, manifest)
+    return quality.load_reconciliation(norm.long, norm.rejects, reshape.tag_source(cells, manifest))
+
+
+def duplicate_facts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_facts(_long(spark, root))
+
+
+def name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.name_variants(_long(spark, root))
+
+
+def dimension_drift(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dimension_drift(_long(spark, root), _existing_dims(spark, root))
+
+
+def fact_diff(spark: SparkSession, root: str) -> DataFrame:
+    return quality.fact_diff(T.read_star(spark, root), _long(spark, root))
+
+
+def coverage_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return quality.coverage_matrix(_long(spark, root))
+
+
+def calendar_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return quality.calendar_gaps(_long(spark, root))
+
+
+def value_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.value_outliers(_long(spark, root))
+
+
+def yearly_summary(spark: SparkSession, root: str) -> DataFrame:
+    return quality.yearly_summary(T.read_star(spark, root))
+
+
+def monthly_indicator_stats(spark: SparkSession, root: str) -> DataFrame:
+    return quality.monthly_indicator_stats(T.read_star(spark, root))
+
+
+# --- the feed ----------------------------------------------------------------------
+
+def _feed(spark: SparkSession, root: str) -> DataFrame:
+    return T.read_table(spark, root, T.INDICATOR_FEED)
+
+
+def feed_parse(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_parse(_feed(spark, root))
+
+
+def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_rejects(_feed(spark, root))
+
+
+def feed_latest_values(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_latest_values(_feed(spark, root))
+
+
+def feed_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_as_of(_feed(spark, root))
+
+
+def feed_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_late_arrivals(_feed(spark, root))
+
+
+def feed_revision_history(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_revision_history(_feed(spark, root))
+
+
+def approx_entities_per_month(spark: SparkSession, root: str) -> DataFrame:
+    return feed.approx_entities_per_month(_feed(spark, root))
+
+
+def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return feed.approx_value_quantiles(_feed(spark, root))
