@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mensura.operators import feed, quality, reshape, report, star
+from mensura.plans import export, workbooks
+from mensura.plans import warehouse as W
+from mensura.session import scratch_folder
+from mensura.sources import ods
 from mensura.sources import tables as T
 
 
@@ -267,3 +271,103 @@ def approx_entities_per_month(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return feed.approx_value_quantiles(_feed(spark, root))
+
+
+# --- landed workbooks ------------------------------------------------------------
+
+def _landed(spark: SparkSession, root: str) -> DataFrame:
+    return T.read_table(spark, root, T.LANDED_FILES)
+
+
+def payload_screen(spark: SparkSession, root: str) -> DataFrame:
+    return ods.payload_screen(_landed(spark, root))
+
+
+def ods_scan(spark: SparkSession, root: str) -> DataFrame:
+    return ods.ods_scan(_landed(spark, root))
+
+
+def scan_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return ods.scan_quarantine(_manifest(spark, root), _landed(spark, root), _cells(spark, root))
+
+
+def source_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return workbooks.source_manifest(_manifest(spark, root), _landed(spark, root), _cells(spark, root))
+
+
+def normalize_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_folder(spark, "normalize_workbooks")
+    return workbooks.ingest_workbooks(spark, _landed(spark, root), _manifest(spark, root), out).long
+
+
+def preview_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    return workbooks.preview_workbooks(_landed(spark, root), _manifest(spark, root))
+
+
+def ods_scan_typed(spark: SparkSession, root: str) -> DataFrame:
+    return workbooks.ods_scan_typed(_landed(spark, root))
+
+
+def reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    cell_rejects = reshape.ingest_rejects(_cells(spark, root), _manifest(spark, root))
+    quarantine = ods.scan_quarantine(_manifest(spark, root), _landed(spark, root), _cells(spark, root))
+    return quality.reject_summary(cell_rejects, quarantine)
+
+
+# --- warehouse loads ----------------------------------------------------------------
+
+def _fresh_warehouse(spark: SparkSession, purpose: str) -> W.Warehouse:
+    return W.Warehouse(spark, scratch_folder(spark, purpose))
+
+
+def _snapshot_warehouse(spark: SparkSession, root: str, purpose: str) -> W.Warehouse:
+    """A scratch warehouse seeded with a copy of the snapshot tables in `root`."""
+    wh = _fresh_warehouse(spark, purpose)
+    wh.seed_from(T.read_star(spark, root))
+    return wh
+
+
+def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    wh = _fresh_warehouse(spark, "load_warehouse")
+    facts, _ = W.load_warehouse(wh, _long(spark, root))
+    return facts
+
+
+def reload_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    wh = _snapshot_warehouse(spark, root, "reload_warehouse")
+    return W.reload_warehouse(wh, _long(spark, root))
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    wh = _fresh_warehouse(spark, "full_refresh")
+    norm = reshape.normalize(_cells(spark, root), _manifest(spark, root))
+    return W.full_refresh(wh, norm)
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    wh = _snapshot_warehouse(spark, root, "incremental_refresh")
+    norm = reshape.normalize(_cells(spark, root), _manifest(spark, root))
+    return W.incremental_refresh(wh, norm)
+
+
+def publish_report_view(spark: SparkSession, root: str) -> DataFrame:
+    wh = _snapshot_warehouse(spark, root, "publish_report_view")
+    return W.publish_report_view(wh)
+
+
+def replay_loads(spark: SparkSession, root: str) -> DataFrame:
+    manifest = _manifest(spark, root)
+    return W.replay_loads(
+        _long(spark, root), W.first_listing_dates(manifest), T.read_table(spark, root, T.WH_ENTITY)
+    )
+
+
+def feed_upsert_facts(spark: SparkSession, root: str) -> DataFrame:
+    wh = _snapshot_warehouse(spark, root, "feed_upsert_facts")
+    return W.merge_feed(wh, _feed(spark, root))
+
+
+def export_star_to_database(spark: SparkSession, root: str) -> DataFrame:
+    target = scratch_folder(spark, "export_star_to_database")
+    url = f"jdbc:derby:{target}/db;create=true"
+    return export.export_star(T.read_star(spark, root), url, {"driver": export.DERBY_DRIVER})

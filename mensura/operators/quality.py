@@ -7,6 +7,8 @@ the rule's key; none collects a group into one task.
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
@@ -14,6 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
+from pyspark import cloudpickle
+
+# Functions of this module run in Python workers; ship them by value so the
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 from mensura.functions import expressions as E
 from mensura.operators.star import distinct_members, star_join
@@ -42,7 +49,10 @@ def _violation(df: DataFrame, table: str, rule: str, detail, n) -> DataFrame:
 
 
 def check_constraints(star: dict[str, DataFrame], names: dict[str, str] = TABLE_NAMES) -> DataFrame:
-    """Violations of keys, uniqueness, not-null and length rules, one row per group."""
+    """Violations of keys, uniqueness, not-null and length rules, one row per group.
+
+    `star` holds the four dimensions and, optionally, the fact table.
+    """
     c = F.col
     parts = []
     for dim in ("entity", "indicator", "service", "month"):
@@ -64,12 +74,18 @@ def check_constraints(star: dict[str, DataFrame], names: dict[str, str] = TABLE_
                 .groupBy(id_col).agg(F.count("*").alias("n"))
             )
             parts.append(_violation(long_keys, name, "too_long", c(id_col), c("n")))
+    if "fact" not in star:
+        return _union_all(parts)
     fact = star["fact"]
     nulls = fact.filter(c("value").isNull()).agg(F.count("*").alias("n")).filter(c("n") > 0)
     parts.append(_violation(nulls, names["fact"], "null_value", F.lit("*"), c("n")))
     ids = ["entity_id", "indicator_id", "service_id", "month_id"]
     dups = fact.groupBy(*ids).agg(F.count("*").alias("n")).filter(c("n") > 1)
     parts.append(_violation(dups, names["fact"], "duplicate_fact", F.concat_ws("/", *ids), c("n")))
+    return _union_all(parts)
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
