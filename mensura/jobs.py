@@ -6,6 +6,8 @@ tables do so under a fresh folder inside the session's checkpoint folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mensura.operators import feed, quality, reshape, report, star
@@ -14,6 +16,8 @@ from mensura.plans import warehouse as W
 from mensura.session import scratch_folder
 from mensura.sources import ods
 from mensura.sources import tables as T
+from mensura.streaming import feed_stream as FS
+from mensura.streaming import landing as LS
 
 
 def _cells(spark: SparkSession, root: str) -> DataFrame:
@@ -371,3 +375,42 @@ def export_star_to_database(spark: SparkSession, root: str) -> DataFrame:
     target = scratch_folder(spark, "export_star_to_database")
     url = f"jdbc:derby:{target}/db;create=true"
     return export.export_star(T.read_star(spark, root), url, {"driver": export.DERBY_DRIVER})
+
+
+# --- streams -----------------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    base = scratch_folder(spark, purpose)
+    return os.path.join(base, "out"), os.path.join(base, "checkpoint")
+
+
+def feed_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "feed_stream_dedup")
+    stream = FS.read_feed_stream(spark, T.table_path(root, T.INDICATOR_FEED))
+    return FS.stream_dedup(spark, stream, out, ckpt)
+
+
+def feed_daily_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "feed_daily_arrivals")
+    stream = FS.read_feed_stream(spark, T.table_path(root, T.INDICATOR_FEED))
+    return FS.stream_daily_arrivals(spark, stream, out, ckpt)
+
+
+def feed_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    wh = _snapshot_warehouse(spark, root, "feed_stream_upsert")
+    out, ckpt = _stream_folders(spark, "feed_stream_upsert")
+    stream = FS.read_feed_stream(spark, T.table_path(root, T.INDICATOR_FEED))
+    return FS.stream_upsert(spark, stream, wh, out, ckpt)
+
+
+def feed_stream_change_report(spark: SparkSession, root: str) -> DataFrame:
+    wh = _snapshot_warehouse(spark, root, "feed_stream_change_report")
+    out, ckpt = _stream_folders(spark, "feed_stream_change_report")
+    stream = FS.read_feed_stream(spark, T.table_path(root, T.INDICATOR_FEED))
+    return FS.stream_change_report(spark, stream, wh, out, ckpt)
+
+
+def workbook_landing_stream(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "workbook_landing_stream")
+    stream = LS.read_landed_stream(spark, T.table_path(root, T.LANDED_FILES))
+    return LS.stream_workbooks(spark, stream, _manifest(spark, root), out, ckpt)

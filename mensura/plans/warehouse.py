@@ -102,21 +102,34 @@ def _new_members(existing: DataFrame, batch: DataFrame, dim: str) -> DataFrame:
     return ranked.select((F.col("_k") + F.lit(start)).cast("bigint").alias(id_col), dim)
 
 
-def batch_members(long: DataFrame) -> dict[str, DataFrame]:
-    """First-seen members of each dimension of a long table, with a seen_order."""
-    members = star.distinct_members(long)
+def batch_members(wh: Warehouse, long: DataFrame) -> dict[str, DataFrame]:
+    """First-seen members of each dimension of a long table, with a seen_order.
+
+    The members are computed once and staged, since every dimension and audit
+    reads them.
+    """
+    members = wh.materialize(star.distinct_members(long), "members")
+    months = wh.materialize(star.month_dimension(long), "months")
     out = {
         dim: members.filter(F.col("dimension") == dim).select(F.col("member").alias(dim), "seen_order")
         for dim in star.MEMBER_DIMENSIONS
     }
-    months = star.month_dimension(long)
     out["month"] = months.select("month", F.col("month_id").alias("seen_order"), "year", "month_num")
     return out
 
 
-def append_unseen_members(wh: Warehouse, long: DataFrame) -> None:
+def fresh_dimensions(members: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The dimension tables a fresh load would hold, numbered by first-seen order."""
+    out = {
+        dim: members[dim].select(F.col("seen_order").alias(f"{dim}_id"), dim)
+        for dim in star.MEMBER_DIMENSIONS
+    }
+    out["month"] = members["month"].select(F.col("seen_order").alias("month_id"), "month", "year", "month_num")
+    return out
+
+
+def append_unseen_members(wh: Warehouse, members: dict[str, DataFrame]) -> None:
     """Append each dimension's unseen members with ids after the current maximum."""
-    members = batch_members(long)
     current = wh.star()
     for dim in ("entity", "indicator", "service", "month"):
         new = wh.materialize(_new_members(current[dim], members[dim], dim), f"new_{dim}")
@@ -143,7 +156,7 @@ def reload_warehouse(wh: Warehouse, long: DataFrame) -> DataFrame:
     if long.isEmpty():
         raise EmptyBatchError("the long table is empty; the warehouse is left unchanged")
     wh.create_tables()
-    append_unseen_members(wh, long)
+    append_unseen_members(wh, batch_members(wh, long))
     return load_facts(wh, long)
 
 
@@ -155,10 +168,10 @@ def load_warehouse(wh: Warehouse, long: DataFrame) -> tuple[DataFrame, DataFrame
     long = wh.materialize(long, "long")
     if long.isEmpty():
         raise EmptyBatchError("the long table is empty; the warehouse is left unchanged")
-    dims = star.dimension_tables(long)
-    audit = wh.materialize(quality.check_constraints(dims), "audit_batch")
+    members = batch_members(wh, long)
+    audit = wh.materialize(quality.check_constraints(fresh_dimensions(members)), "audit_batch")
     wh.create_tables()
-    append_unseen_members(wh, long)
+    append_unseen_members(wh, members)
     return load_facts(wh, long), audit
 
 
@@ -310,13 +323,18 @@ def merge_feed(wh: Warehouse, feed: DataFrame, rejects_path: str | None = None)
     cannot become readings are written to `rejects_path` (default: under the
     warehouse folder). Merging the same feed twice changes nothing.
     """
-    wh.create_tables()
-    new_members, facts = feed_ops.upsert_facts(feed, wh.star())
-    staged = {dim: wh.materialize(rows, f"feed_new_{dim}") for dim, rows in new_members.items()}
-    staged_facts = wh.materialize(facts, "feed_facts")
     feed_ops.feed_rejects(feed).write.parquet(
         rejects_path or os.path.join(wh.root, "feed_rejects", uuid.uuid4().hex[:12])
     )
+    return merge_readings(wh, feed_ops.feed_parse(feed))
+
+
+def merge_readings(wh: Warehouse, readings: DataFrame) -> DataFrame:
+    """Merge parsed readings (the latest per key wins) into the warehouse in place."""
+    wh.create_tables()
+    new_members, facts = feed_ops.upsert_readings(readings, wh.star())
+    staged = {dim: wh.materialize(rows, f"feed_new_{dim}") for dim, rows in new_members.items()}
+    staged_facts = wh.materialize(facts, "feed_facts")
     for dim, rows in staged.items():
         wh.append(dim, rows)
     wh.replace("fact", staged_facts)
