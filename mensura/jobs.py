@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mensura.operators import feed, quality, reshape, report, star
+from mensura.operators import feed, models, quality, reshape, report, star
 from mensura.plans import export, workbooks
 from mensura.plans import warehouse as W
 from mensura.session import scratch_folder
@@ -414,3 +414,17 @@ def workbook_landing_stream(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _stream_folders(spark, "workbook_landing_stream")
     stream = LS.read_landed_stream(spark, T.table_path(root, T.LANDED_FILES))
     return LS.stream_workbooks(spark, stream, _manifest(spark, root), out, ckpt)
+
+
+# --- learned estimates -------------------------------------------------------------
+
+def forecast_next_month(spark: SparkSession, root: str) -> DataFrame:
+    return models.forecast_next_month(T.read_star(spark, root))
+
+
+def revision_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.revision_risk_model(_feed(spark, root))
+
+
+def missing_value_imputation(spark: SparkSession, root: str) -> DataFrame:
+    return models.missing_value_imputation(_long(spark, root))
