@@ -1,6 +1,9 @@
 """Loading the star schema into catalog tables, and publishing the report view.
 
-The warehouse is five Parquet catalog tables under one folder. Dimensions only
+The warehouse is five Parquet catalog tables under one folder. Key lengths
+(100 code points for entities, 10 for services) are audited by
+check_constraints rather than enforced on insert, so an over-long name is
+loaded and reported instead of failing the whole load. Dimensions only
 ever grow: members already present keep their ids, unseen ones are appended
 after the current maximum. The fact table is replaced as a whole with
 `insertInto(overwrite=True)`, which keeps its definition, comment and the view
@@ -26,9 +29,9 @@ from mensura.operators import quality, report, star
 from mensura.operators.reshape import Normalized
 
 TABLES = {
-    "service": ("wh_service", "service_id BIGINT, service VARCHAR(10)", "Services (SCM, SMP, STFC)"),
+    "service": ("wh_service", "service_id BIGINT, service STRING", "Services (SCM, SMP, STFC)"),
     "month": ("wh_month", "month_id BIGINT, month DATE, year INT, month_num INT", "Reference months"),
-    "entity": ("wh_entity", "entity_id BIGINT, entity VARCHAR(100)", "Economic groups"),
+    "entity": ("wh_entity", "entity_id BIGINT, entity STRING", "Economic groups"),
     "indicator": ("wh_indicator", "indicator_id BIGINT, indicator STRING", "Indicators"),
     "fact": (
         "wh_fact",
