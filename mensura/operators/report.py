@@ -38,29 +38,34 @@ def indicator_rows(star: dict[str, DataFrame], indicator: str | None) -> DataFra
 def previous_values(rows: DataFrame, series: list[str]) -> DataFrame:
     """Add x = value / 100 and the x of the preceding row of the series.
 
-    Order within a series: month, service ascending, value ascending with nulls
-    last. `series` lists the columns that identify a series.
+    Order within a series: month, service ascending, value ascending, each with
+    nulls last. `series` lists the columns that identify a series.
     """
     c = F.col
     rows = rows.withColumn("x", c("value") / F.lit(100.0))
     in_month = Window.partitionBy(*series, "month").orderBy(
-        "service", c("value").asc_nulls_last()
+        c("service").asc_nulls_last(), c("value").asc_nulls_last()
     )
     ranked = rows.withColumn("_prev_in_month", F.lag("x").over(in_month)).withColumn(
         "_first_in_month", F.row_number().over(in_month) == 1
     )
-    last_key = F.struct(c("service"), c("value").isNull(), c("value"))
+    last_key = F.struct(c("service").isNull(), c("service"), c("value").isNull(), c("value"))
     month_last = rows.groupBy(*series, "month").agg(F.max_by("x", last_key).alias("_last_x"))
-    month_last = month_last.withColumn(
-        "_prev_month_x", F.lag("_last_x").over(Window.partitionBy(*series).orderBy("month"))
-    ).withColumn(
-        "_has_prev_month", F.row_number().over(Window.partitionBy(*series).orderBy("month")) > 1
-    ).drop("_last_x")
-    joined = ranked.join(month_last, [*series, "month"])
+    by_month = Window.partitionBy(*series).orderBy(c("month").asc_nulls_last())
+    keys = [*series, "month"]
+    month_last = month_last.select(
+        *[c(k).alias(f"_k_{k}") for k in keys],
+        F.lag("_last_x").over(by_month).alias("_prev_month_x"),
+    )
+    # Keys may be null (a month missing from its dimension row): match them null-safely.
+    cond = None
+    for k in keys:
+        eq = c(k).eqNullSafe(c(f"_k_{k}"))
+        cond = eq if cond is None else cond & eq
+    out = ranked.join(month_last, cond)
     previous = F.when(c("_first_in_month"), c("_prev_month_x")).otherwise(c("_prev_in_month"))
-    has_previous = ~c("_first_in_month") | c("_has_prev_month")
-    return joined.withColumn("previous", previous).withColumn("_has_previous", has_previous).drop(
-        "_prev_in_month", "_first_in_month", "_prev_month_x", "_has_prev_month"
+    return out.withColumn("previous", previous).drop(
+        "_prev_in_month", "_first_in_month", "_prev_month_x", *[f"_k_{k}" for k in keys]
     )
 
 

@@ -32,7 +32,7 @@ base AS (
     WHERE e.entity IS NOT NULL {indicator_filter}
 ),
 lagged AS (
-    SELECT *, lag(x) OVER (PARTITION BY {partition} ORDER BY month, service, value NULLS LAST) AS previous
+    SELECT *, lag(x) OVER (PARTITION BY {partition} ORDER BY month NULLS LAST, service NULLS LAST, value NULLS LAST) AS previous
     FROM base
 ),
 changes AS (

@@ -210,7 +210,7 @@ WITH base AS (
   JOIN {n('month')} m ON m.month_id = f.month_id
   WHERE i.indicator = {_sql_string(indicator)} AND e.entity IS NOT NULL
 ), lagged AS (
-  SELECT *, lag(x) OVER (PARTITION BY entity ORDER BY month, service, value NULLS LAST) AS previous FROM base
+  SELECT *, lag(x) OVER (PARTITION BY entity ORDER BY month ASC NULLS LAST, service ASC NULLS LAST, value ASC NULLS LAST) AS previous FROM base
 ), changes AS (
   SELECT month, entity, {rounding.format(x="CASE WHEN previous <> 0 THEN (x - previous) / previous END")} AS change
   FROM lagged WHERE previous IS NOT NULL
