@@ -63,11 +63,16 @@ def is_month_header(header: Column) -> Column:
 
 
 def month_label(header: Column) -> Column:
-    """`YYYY-MM` from the first four-digit, optional dash, two-digit run; null if none."""
-    slashless = F.regexp_replace(header, "/", "-")
-    year = F.regexp_extract(slashless, MONTH_LABEL_PATTERN, 1)
-    month = F.regexp_extract(slashless, MONTH_LABEL_PATTERN, 2)
-    return F.when(slashless.rlike(MONTH_LABEL_PATTERN), F.concat(year, F.lit("-"), month))
+    """`YYYY-MM` from the first four-digit, optional dash, two-digit run; null if none.
+
+    One regular-expression match per value: the whole match is either six or
+    seven characters, its first four are the year and its last two the month.
+    """
+    match = F.regexp_extract(F.translate(header, "/", "-"), MONTH_LABEL_PATTERN, 0)
+    return F.when(
+        F.length(match) > 0,
+        F.concat(F.substring(match, 1, 4), F.lit("-"), F.substring(match, -2, 2)),
+    )
 
 
 def label_month_part(label: Column) -> Column:
@@ -91,9 +96,12 @@ def month_reason(label: Column) -> Column:
 
 
 def parse_decimal_text(text: Column) -> Column:
-    """Text read as a plain decimal number; anything else, or an overflow, is null."""
-    stripped = F.regexp_replace(text, r"^\s+|\s+$", "")
-    value = F.when(text.rlike(NUMBER_PATTERN), stripped.try_cast("double"))
+    """Text read as a plain decimal number; anything else, or an overflow, is null.
+
+    The pattern decides what is a number; the cast (which ignores surrounding
+    white space) reads it.
+    """
+    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
