@@ -40,32 +40,27 @@ def previous_values(rows: DataFrame, series: list[str]) -> DataFrame:
 
     Order within a series: month, service ascending, value ascending, each with
     nulls last. `series` lists the columns that identify a series.
+
+    One shuffle by the (series, month) key feeds the in-month window, the
+    per-month last value and the join back; only the small per-month table is
+    shuffled again, by series. The key is a struct, whose equality treats
+    null fields as equal, so rows with a null month still find their group.
     """
     c = F.col
-    rows = rows.withColumn("x", c("value") / F.lit(100.0))
-    in_month = Window.partitionBy(*series, "month").orderBy(
-        c("service").asc_nulls_last(), c("value").asc_nulls_last()
-    )
+    key = F.struct(*series, "month")
+    rows = rows.withColumn("x", c("value") / F.lit(100.0)).withColumn("_key", key)
+    in_month = Window.partitionBy("_key").orderBy(c("service").asc_nulls_last(), c("value").asc_nulls_last())
     ranked = rows.withColumn("_prev_in_month", F.lag("x").over(in_month)).withColumn(
         "_first_in_month", F.row_number().over(in_month) == 1
     )
     last_key = F.struct(c("service").isNull(), c("service"), c("value").isNull(), c("value"))
-    month_last = rows.groupBy(*series, "month").agg(F.max_by("x", last_key).alias("_last_x"))
-    by_month = Window.partitionBy(*series).orderBy(c("month").asc_nulls_last())
-    keys = [*series, "month"]
-    month_last = month_last.select(
-        *[c(k).alias(f"_k_{k}") for k in keys],
-        F.lag("_last_x").over(by_month).alias("_prev_month_x"),
-    )
-    # Keys may be null (a month missing from its dimension row): match them null-safely.
-    cond = None
-    for k in keys:
-        eq = c(k).eqNullSafe(c(f"_k_{k}"))
-        cond = eq if cond is None else cond & eq
-    out = ranked.join(month_last, cond)
+    month_last = ranked.groupBy("_key").agg(F.max_by("x", last_key).alias("_last_x"))
+    by_month = Window.partitionBy(*[c("_key")[k] for k in series]).orderBy(c("_key.month").asc_nulls_last())
+    month_last = month_last.select("_key", F.lag("_last_x").over(by_month).alias("_prev_month_x"))
+    out = ranked.join(month_last, "_key")
     previous = F.when(c("_first_in_month"), c("_prev_month_x")).otherwise(c("_prev_in_month"))
     return out.withColumn("previous", previous).drop(
-        "_prev_in_month", "_first_in_month", "_prev_month_x", *[f"_k_{k}" for k in keys]
+        "_key", "_prev_in_month", "_first_in_month", "_prev_month_x"
     )
 
 

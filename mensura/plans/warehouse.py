@@ -39,6 +39,9 @@ TABLES = {
         "One indicator value per entity, service and month",
     ),
 }
+# Facts are partitioned by indicator: a report reads one indicator, and the
+# filtered indicator dimension prunes the other partitions at run time.
+PARTITION_COLUMNS = {"fact": "indicator_id"}
 VIEW_NAME = "change_report_view"
 VIEW_COMMENT = "Monthly change of the flagship indicator per economic group, with the mean and each group's deviation"
 
@@ -63,13 +66,17 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         for key, (table, columns, comment) in TABLES.items():
             location = os.path.join(self.root, table)
+            partitioned = f" PARTITIONED BY ({PARTITION_COLUMNS[key]})" if key in PARTITION_COLUMNS else ""
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name(key)} ({columns}) USING parquet "
+                f"CREATE TABLE IF NOT EXISTS {self.name(key)} ({columns}) USING parquet{partitioned} "
                 f"LOCATION '{location}' COMMENT '{comment}'"
             )
 
     def star(self) -> dict[str, DataFrame]:
-        return {key: self.spark.table(self.name(key)) for key in TABLES}
+        """The five tables, columns in their declared order."""
+        out = {key: self.spark.table(self.name(key)) for key in TABLES}
+        out["fact"] = out["fact"].select(*star.FACT_COLUMNS)
+        return out
 
     def staging(self, purpose: str) -> str:
         return os.path.join(self.root, "_staging", f"{purpose}-{uuid.uuid4().hex[:12]}")
@@ -85,8 +92,18 @@ class Warehouse:
         rows.select(*table.columns).write.insertInto(self.name(key))
 
     def replace(self, key: str, rows: DataFrame) -> None:
+        """Replace every row of the table (all partitions)."""
         table = self.spark.table(self.name(key))
-        rows.select(*table.columns).write.insertInto(self.name(key), overwrite=True)
+        rows.select(*table.columns).write.option("partitionOverwriteMode", "static").insertInto(
+            self.name(key), overwrite=True
+        )
+
+    def replace_partitions(self, key: str, rows: DataFrame) -> None:
+        """Replace only the partitions that `rows` hold; the others stay."""
+        table = self.spark.table(self.name(key))
+        rows.select(*table.columns).write.option("partitionOverwriteMode", "dynamic").insertInto(
+            self.name(key), overwrite=True
+        )
 
     def seed_from(self, tables: dict[str, DataFrame]) -> None:
         """Fill empty tables from existing ones (for example a snapshot)."""
@@ -147,7 +164,7 @@ def load_facts(wh: Warehouse, long: DataFrame) -> DataFrame:
     facts, _ = star.split_facts(star.lookup_keys(long, current))
     staged = wh.materialize(facts.select(*star.FACT_COLUMNS), "facts")
     wh.replace("fact", staged)
-    return wh.spark.table(wh.name("fact"))
+    return wh.star()["fact"]
 
 
 def reload_warehouse(wh: Warehouse, long: DataFrame) -> DataFrame:
@@ -333,12 +350,21 @@ def merge_feed(wh: Warehouse, feed: DataFrame, rejects_path: str | None = None)
 
 
 def merge_readings(wh: Warehouse, readings: DataFrame) -> DataFrame:
-    """Merge parsed readings (the latest per key wins) into the warehouse in place."""
+    """Merge parsed readings (the latest per key wins) into the warehouse in place.
+
+    Only the fact partitions (indicators) that the readings touch are rewritten.
+    """
     wh.create_tables()
-    new_members, facts = feed_ops.upsert_readings(readings, wh.star())
+    current = wh.star()
+    new_members, facts = feed_ops.upsert_readings(readings, current)
     staged = {dim: wh.materialize(rows, f"feed_new_{dim}") for dim, rows in new_members.items()}
     staged_facts = wh.materialize(facts, "feed_facts")
+    touched_ids = (
+        readings.select("indicator").distinct()
+        .join(current["indicator"].unionByName(staged["indicator"]), "indicator")
+        .select("indicator_id").distinct()
+    )
     for dim, rows in staged.items():
         wh.append(dim, rows)
-    wh.replace("fact", staged_facts)
-    return wh.spark.table(wh.name("fact"))
+    wh.replace_partitions("fact", staged_facts.join(touched_ids, "indicator_id", "left_semi"))
+    return wh.star()["fact"]
