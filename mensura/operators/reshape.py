@@ -83,8 +83,8 @@ class SheetLayout:
     """The lazily built stages of reshaping a set of data-sheet cells.
 
     Aggregates over cells use only duplicate-insensitive functions (max of
-    flags and texts), so exact copies of a cell need no separate pass; the one
-    position-level merge is shared with the final join of cells to the grid.
+    flags and texts, distinct month cells), so exact copies of a cell need no
+    separate pass.
     """
 
     cells: DataFrame  # data-sheet cells, copies included
@@ -92,28 +92,29 @@ class SheetLayout:
     live: DataFrame  # (path, col_idx, header): columns with a present data cell
     roles: DataFrame  # (path, col_idx, position, header, role)
     months: DataFrame  # month columns with label, month, year, month_num, reason
-    kept_rows: DataFrame  # (path, row_idx, entity, indicator)
+    kept_rows: DataFrame  # (path, row_idx, entity, indicator, _month_cells)
     header_row: int
 
-    def grid(self, valid_only: bool) -> DataFrame:
-        """Kept rows paired with each month column of their sheet."""
+    def unpivoted(self, valid_only: bool = False) -> DataFrame:
+        """Each kept row with each month column of its sheet; missing cells are null.
+
+        The value of a (row, month column) pair is looked up in the row's own
+        map of month cells, built by the row aggregation, so the cells are not
+        joined back by position.
+        """
         c = F.col
-        rows = self.kept_rows.select("path", "row_idx", "entity", "indicator")
+        rows = self.kept_rows.select("path", "row_idx", "entity", "indicator", "_month_cells")
         month_cols = self.months.select("path", "col_idx", "header", "month")
         if valid_only:
             rows = rows.filter(c("entity").isNotNull() & c("indicator").isNotNull())
             month_cols = month_cols.filter(c("month").isNotNull())
-        return rows.join(month_cols, "path")
-
-    def unpivoted(self, valid_only: bool = False) -> DataFrame:
-        """Each kept row with each month column of its sheet; missing cells are null."""
-        c = F.col
-        cell = one_per_position(
-            self.cells.filter((c("row_idx") > self.header_row) & c("present")).select(
-                "path", "row_idx", "col_idx", "cell_type", "text", "number", "date_value"
-            )
+        cell = c("_month_cells")[c("col_idx")]
+        grid = rows.join(month_cols, "path").select(
+            "path", "row_idx", "col_idx", "entity", "indicator", "header", "month",
+            cell["cell_type"].alias("cell_type"), cell["text"].alias("text"),
+            cell["number"].alias("number"), cell["date_value"].alias("date_value"),
         )
-        return self.grid(valid_only).join(cell, ["path", "row_idx", "col_idx"], "left").select(
+        return grid.select(
             "path", "row_idx", "col_idx", "entity", "indicator", "header", "month", "cell_type",
             E.cell_raw(c("cell_type"), c("text"), c("number"), c("date_value")).alias("raw"),
             E.round3(E.cell_number(c("cell_type"), c("text"), c("number"))).alias("value"),
@@ -162,15 +163,21 @@ def sheet_layout(cells: DataFrame, header_row: int = HEADER_ROW) -> SheetLayout:
     data = sheet.filter((c("row_idx") > header_row) & c("present")).join(
         id_and_month, ["path", "col_idx"]
     )
+    # A row's month cells are bounded by the width of its sheet; exact copies of
+    # a cell are equal structs and merge in array_distinct.
+    month_cell = F.struct(
+        c("col_idx").alias("key"),
+        F.struct("cell_type", "text", "number", "date_value").alias("value"),
+    )
     kept_rows = (
         data.groupBy("path", "row_idx")
         .agg(
             F.max(F.when(c("role") == "entity", c("text"))).alias("entity"),
             F.max(F.when(c("role") == "indicator", c("text"))).alias("indicator"),
-            F.max(c("role") == "month").alias("_has_month"),
+            F.collect_list(F.when(c("role") == "month", month_cell)).alias("_month_cells"),
         )
-        .filter(c("_has_month"))
-        .drop("_has_month")
+        .filter(F.size("_month_cells") > 0)
+        .withColumn("_month_cells", F.map_from_entries(F.array_distinct("_month_cells")))
     )
     return SheetLayout(sheet, headers, live, roles, months, kept_rows, header_row)
 
@@ -201,17 +208,9 @@ def select_month_columns(cells: DataFrame) -> DataFrame:
 
 
 def drop_empty_rows(cells: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
-    c = F.col
-    layout = sheet_layout(cells, header_row)
-    month_cols = layout.months.select("path", "col_idx")
-    counts = (
-        layout.cells.filter((c("row_idx") > header_row) & c("present"))
-        .join(month_cols, ["path", "col_idx"])
-        .groupBy("path", "row_idx")
-        .agg(F.count_distinct("col_idx").cast("int").alias("n_present_months"))
-    )
-    return layout.kept_rows.join(counts, ["path", "row_idx"]).select(
-        "path", "row_idx", "entity", "indicator", "n_present_months"
+    return sheet_layout(cells, header_row).kept_rows.select(
+        "path", "row_idx", "entity", "indicator",
+        F.size("_month_cells").cast("int").alias("n_present_months"),
     )
 
 
