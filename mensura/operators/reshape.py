@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mensura.functions import expressions as E
+from mensura.session import checkpoint_root
 
 HEADER_ROW = 8
 DATA_SHEET = 0
@@ -121,8 +122,14 @@ class SheetLayout:
         )
 
 
-def sheet_layout(cells: DataFrame, header_row: int = HEADER_ROW) -> SheetLayout:
-    """Build every reshaping stage over the data-sheet cells of many workbooks."""
+def sheet_layout(cells: DataFrame, header_row: int = HEADER_ROW, checkpoint_roles: bool = False) -> SheetLayout:
+    """Build every reshaping stage over the data-sheet cells of many workbooks.
+
+    With `checkpoint_roles`, the per-column roles (one row per live column, a
+    small table) are computed once and checkpointed to the session's
+    checkpoint folder, so the two stages that read them do not each scan the
+    cells again.
+    """
     c = F.col
     sheet = data_sheet_cells(cells)
     columns = (
@@ -148,6 +155,9 @@ def sheet_layout(cells: DataFrame, header_row: int = HEADER_ROW) -> SheetLayout:
         .when(E.is_month_header(c("header")), "month")
         .otherwise("ignored"),
     ).select("path", "col_idx", "position", "header", "role")
+    if checkpoint_roles:
+        checkpoint_root(roles.sparkSession)
+        roles = roles.checkpoint(eager=True)
     label = E.month_label(c("header"))
     months = (
         roles.filter(c("role") == "month")
@@ -287,7 +297,7 @@ def normalize(cells: DataFrame, manifest: DataFrame) -> Normalized:
     c = F.col
     listing = listing_by_path(manifest).select("path", "file_ord", "service")
     listed_cells = cells.join(listing.select("path"), "path", "left_semi")
-    layout = sheet_layout(listed_cells)
+    layout = sheet_layout(listed_cells, checkpoint_roles=True)
     valid = layout.unpivoted(valid_only=True)
     long = valid.join(listing, "path").select(
         c("file_ord").cast("bigint"), "path", "row_idx", "col_idx", "entity", "indicator",
