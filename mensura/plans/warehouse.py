@@ -204,7 +204,12 @@ def _sql_ident(name: str) -> str:
 
 
 def report_view_sql(wh: Warehouse, indicator: str, columns: list[tuple[str, str]]) -> str:
-    """Spark SQL of the wide change report over the warehouse tables."""
+    """Spark SQL of the wide change report over the warehouse tables.
+
+    The previous value is found in two levels, as in the DataFrame report: a
+    window within each entity and month, and a window over the entity's
+    monthly last values, so no task holds a whole series.
+    """
     n = wh.name
     rounding = "CAST(round(CAST(format_number({x}, '0.00000000000000E0') AS DECIMAL(38,20)), 4) AS DECIMAL(18,4))"
 
@@ -226,8 +231,19 @@ WITH base AS (
   JOIN {n('service')} s ON s.service_id = f.service_id
   JOIN {n('month')} m ON m.month_id = f.month_id
   WHERE i.indicator = {_sql_string(indicator)} AND e.entity IS NOT NULL
+), in_month AS (
+  SELECT *,
+    lag(x) OVER (PARTITION BY entity, month ORDER BY service ASC NULLS LAST, value ASC NULLS LAST) AS prev_in_month,
+    row_number() OVER (PARTITION BY entity, month ORDER BY service ASC NULLS LAST, value ASC NULLS LAST) AS rn
+  FROM base
+), month_last AS (
+  SELECT entity, month,
+    lag(max_by(x, struct(service IS NULL, service, value IS NULL, value)))
+      OVER (PARTITION BY entity ORDER BY month ASC NULLS LAST) AS prev_month_x
+  FROM base GROUP BY entity, month
 ), lagged AS (
-  SELECT *, lag(x) OVER (PARTITION BY entity ORDER BY month ASC NULLS LAST, service ASC NULLS LAST, value ASC NULLS LAST) AS previous FROM base
+  SELECT i.*, CASE WHEN i.rn = 1 THEN l.prev_month_x ELSE i.prev_in_month END AS previous
+  FROM in_month i JOIN month_last l ON i.entity = l.entity AND i.month <=> l.month
 ), changes AS (
   SELECT month, entity, {rounding.format(x="CASE WHEN previous <> 0 THEN (x - previous) / previous END")} AS change
   FROM lagged WHERE previous IS NOT NULL
