@@ -34,3 +34,34 @@ def test_streamed_upsert_equals_batch_merge(spark, small, workdir):
     stream = FS.read_feed_stream(spark, T.table_path(small, T.INDICATOR_FEED))
     streamed = FS.stream_upsert(spark, stream, wh, os.path.join(workdir, "out"), os.path.join(workdir, "ckpt"))
     assert sorted(map(tuple, streamed.collect()), key=repr) == batch
+
+
+def test_upsert_in_many_batches_with_restart(spark, small, workdir):
+    from mensura.plans import warehouse as W
+
+    star = T.read_star(spark, small)
+    feed = T.read_table(spark, small, T.INDICATOR_FEED)
+    batch = sorted(map(tuple, feed_ops.feed_upsert_facts(feed, star).collect()), key=repr)
+    landing = os.path.join(workdir, "landing")
+    cuts = ["2018-01-01", "2021-01-01"]
+    t = F.col("received_at")
+    parts = [
+        feed.filter(t < F.lit(cuts[0]).cast("timestamp_ntz")),
+        feed.filter((t >= F.lit(cuts[0]).cast("timestamp_ntz")) & (t < F.lit(cuts[1]).cast("timestamp_ntz"))),
+        feed.filter(t >= F.lit(cuts[1]).cast("timestamp_ntz")),
+    ]
+    wh = W.Warehouse(spark, os.path.join(workdir, "wh"))
+    wh.seed_from(star)
+    out, ckpt = os.path.join(workdir, "out"), os.path.join(workdir, "ckpt")
+    parts[0].coalesce(1).write.mode("append").parquet(landing)
+    parts[1].coalesce(1).write.mode("append").parquet(landing)
+    FS.stream_upsert(spark, FS.read_feed_stream(spark, landing, max_files_per_trigger=1), wh, out, ckpt)
+    # Restart: the last part lands, and the first part is delivered a second time.
+    parts[2].coalesce(1).write.mode("append").parquet(landing)
+    parts[0].coalesce(1).write.mode("append").parquet(landing)
+    streamed = FS.stream_upsert(spark, FS.read_feed_stream(spark, landing, max_files_per_trigger=1), wh, out, ckpt)
+    assert sorted(map(tuple, streamed.collect()), key=repr) == batch
+    ents = sorted(map(tuple, wh.star()["entity"].collect()), key=repr)
+    new_members, _ = feed_ops.upsert_facts(feed, star)
+    want = sorted(map(tuple, star["entity"].unionByName(new_members["entity"]).collect()), key=repr)
+    assert ents == want
