@@ -174,6 +174,15 @@ def report_column_names(entities: list[tuple[str, int]]) -> list[tuple[str, str]
     return out
 
 
+def report_columns(star, max_columns: int = 10000) -> list[tuple[str, str]]:
+    """(entity, column name) of the wide report, collected after a bounded count."""
+    named = entities_with_facts(star).select("entity", "min_entity_id")
+    found = named.limit(max_columns + 1).count()
+    if found > max_columns:
+        raise ValueError(f"more than {max_columns} entity columns; use change_report_long")
+    return report_column_names([(r["entity"], r["min_entity_id"]) for r in named.collect()])
+
+
 def change_report(star, indicator: str = FLAGSHIP_INDICATOR, per_service: bool = False,
                   max_columns: int = 10000) -> DataFrame:
     """The wide report: one row per month, one deviation column per entity with facts.
@@ -181,15 +190,7 @@ def change_report(star, indicator: str = FLAGSHIP_INDICATOR, per_service: bool =
     The entity columns depend on the data, so their names are collected first
     (one small job). Beyond `max_columns` entities, use change_report_long.
     """
-    entities = [
-        (r["entity"], r["min_entity_id"])
-        for r in entities_with_facts(star).select("entity", "min_entity_id").collect()
-    ]
-    if len(entities) > max_columns:
-        raise ValueError(
-            f"{len(entities)} entity columns exceed {max_columns}; use change_report_long"
-        )
-    names = report_column_names(entities)
+    names = report_columns(star, max_columns)
     long = change_report_long(star, indicator, per_service)
     summary = long.select("month", "change_pct", "mean_change").distinct()
     if not names:

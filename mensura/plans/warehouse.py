@@ -265,12 +265,7 @@ FROM long GROUP BY month, change_pct, mean_change
 
 def publish_report_view(wh: Warehouse, indicator: str = FLAGSHIP_INDICATOR) -> DataFrame:
     """Replace the report view over the current tables, with fresh entity columns."""
-    current = wh.star()
-    entities = [
-        (r["entity"], r["min_entity_id"])
-        for r in report.entities_with_facts(current).select("entity", "min_entity_id").collect()
-    ]
-    columns = report.report_column_names(entities)
+    columns = report.report_columns(wh.star())
     view = f"`{wh.database}`.`{VIEW_NAME}`"
     wh.spark.sql(
         f"CREATE OR REPLACE VIEW {view} COMMENT {_sql_string(VIEW_COMMENT)} AS "

@@ -27,6 +27,9 @@ def build_session(master: str | None = None, app_name: str = "mensura", **conf:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Workbook decoding receives whole files in Arrow batches: bound a batch
+        # by bytes as well as by rows.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     }
     settings.update(conf)
     for key, value in settings.items():
