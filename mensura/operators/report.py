@@ -230,7 +230,9 @@ def chain_index(star) -> DataFrame:
         .filter(c("change").isNotNull())
         .groupBy("entity", "month")
         .agg(E.scaled_sum(c("change")).alias("_s"), F.count("change").alias("_n"))
-        .withColumn("avg_change", (c("_s").cast("double") / c("_n")) / F.lit(10000.0))
+        # The scaled sum and the count are exact in double precision, so one
+        # division gives the double nearest to the exact mean.
+        .withColumn("avg_change", c("_s").cast("double") / (c("_n").cast("double") * F.lit(10000.0)))
     )
     running = Window.partitionBy("entity").orderBy("month").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
