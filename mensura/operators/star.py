@@ -35,14 +35,20 @@ def _first_seen(long: DataFrame, column: str) -> DataFrame:
 
 
 def distinct_members(long: DataFrame) -> DataFrame:
-    """Entities, indicators and services in first-seen order, per dimension."""
+    """Entities, indicators and services in first-seen order, per dimension.
+
+    The three dimensions are ranked together by (dimension, position); each
+    member's rank within its dimension is that rank minus the dimension's
+    first rank (a three-row table).
+    """
     order = ["first_file_ord", "first_col_idx", "first_row_idx"]
-    parts = [
-        global_rank(_first_seen(long, dim), order, "seen_order").withColumn("dimension", F.lit(dim))
-        for dim in MEMBER_DIMENSIONS
-    ]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.select("dimension", "member", *order, "seen_order")
+    parts = [_first_seen(long, dim).withColumn("dimension", F.lit(dim)) for dim in MEMBER_DIMENSIONS]
+    members = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    ranked = global_rank(members, ["dimension", *order], "_rank")
+    starts = ranked.groupBy("dimension").agg(F.min("_rank").alias("_start"))
+    return ranked.join(F.broadcast(starts), "dimension").select(
+        "dimension", "member", *order, (F.col("_rank") - F.col("_start") + 1).alias("seen_order")
+    )
 
 
 def month_dimension(long: DataFrame) -> DataFrame:
