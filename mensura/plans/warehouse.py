@@ -63,7 +63,9 @@ class Warehouse:
 
     def create_tables(self) -> None:
         """Create the database and the five tables if absent, with comments."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{os.path.join(self.root, '_database')}'"
+        )
         for key, (table, columns, comment) in TABLES.items():
             location = os.path.join(self.root, table)
             partitioned = f" PARTITIONED BY ({PARTITION_COLUMNS[key]})" if key in PARTITION_COLUMNS else ""
