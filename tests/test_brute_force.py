@@ -221,3 +221,30 @@ def test_export_round_trip(spark, small, workdir):
     assert first["wh_fact"] == star["fact"].count()
     back = spark.read.jdbc(url, "WH_FACT", properties=props)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, star["fact"].collect()), key=repr)
+
+
+def test_dimension_drift_brute_force(spark, small, long_rows):
+    star = T.read_star(spark, small)
+    want = set()
+    for dim in ("entity", "indicator", "service"):
+        batch = {r[dim] for r in long_rows if r[dim] is not None}
+        wh = defaultdict(list)
+        for row in star[dim].collect():
+            if row[dim] is not None:
+                wh[row[dim]].append(row[f"{dim}_id"])
+        want |= {(dim, m, "new", None) for m in batch - set(wh)}
+        want |= {(dim, m, "absent", min(ids)) for m, ids in wh.items() if m not in batch}
+    got = {(r.dimension, r.member, r.status, r.member_id) for r in jobs.dimension_drift(spark, small).collect()}
+    assert got == want
+
+
+def test_surrogate_keys_append_after_max(spark, small, long_rows):
+    existing = {r.entity_id: r.entity for r in T.read_table(spark, small, T.WH_ENTITY).collect()}
+    first = {}
+    for r in sorted(long_rows, key=lambda r: (r["file_ord"], r["col_idx"], r["row_idx"])):
+        first.setdefault(r["entity"], len(first))
+    new = [e for e in sorted(first, key=first.get) if e not in set(existing.values())]
+    top = max(existing)
+    want = {**{i: (e, False) for i, e in existing.items()}, **{top + k + 1: (e, True) for k, e in enumerate(new)}}
+    got = {r.entity_id: (r.entity, r.is_new) for r in jobs.surrogate_keys(spark, small).collect()}
+    assert got == want
