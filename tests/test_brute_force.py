@@ -248,3 +248,25 @@ def test_surrogate_keys_append_after_max(spark, small, long_rows):
     want = {**{i: (e, False) for i, e in existing.items()}, **{top + k + 1: (e, True) for k, e in enumerate(new)}}
     got = {r.entity_id: (r.entity, r.is_new) for r in jobs.surrogate_keys(spark, small).collect()}
     assert got == want
+
+
+def test_replay_loads_brute_force(spark, small, long_rows):
+    listing = {}
+    for r in sorted(T.read_table(spark, small, T.FILE_MANIFEST).collect(), key=lambda r: r.file_ord):
+        listing.setdefault(r.path, r.listed_at.date())
+    existing = {r.entity_id: r.entity for r in T.read_table(spark, small, T.WH_ENTITY).collect()}
+    known = set(existing.values())
+    next_id = max(existing) + 1
+    want = {i: (e, None) for i, e in existing.items()}
+    by_batch = defaultdict(list)
+    for r in long_rows:
+        by_batch[listing[r["path"]]].append(r)
+    for day in sorted(by_batch):
+        rows = sorted(by_batch[day], key=lambda r: (r["file_ord"], r["col_idx"], r["row_idx"]))
+        for r in rows:
+            if r["entity"] is not None and r["entity"] not in known:
+                known.add(r["entity"])
+                want[next_id] = (r["entity"], day)
+                next_id += 1
+    got = {r.entity_id: (r.entity, r.batch_date) for r in jobs.replay_loads(spark, small).collect()}
+    assert got == want
