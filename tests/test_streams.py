@@ -65,3 +65,21 @@ def test_upsert_in_many_batches_with_restart(spark, small, workdir):
     new_members, _ = feed_ops.upsert_facts(feed, star)
     want = sorted(map(tuple, star["entity"].unionByName(new_members["entity"]).collect()), key=repr)
     assert ents == want
+
+
+def test_daily_arrivals_brute_force(spark, small, workdir):
+    feed = T.read_table(spark, small, T.INDICATOR_FEED)
+    msgs = {r.msg_id: r for r in feed.collect()}
+    bad = {r.msg_id for r in feed_ops.feed_rejects(feed).collect()}
+    want = {}
+    for m in msgs.values():
+        key = (m.received_at.date(), m.origin)
+        n, ents, unusable = want.get(key, (0, set(), 0))
+        if m.entity is not None:
+            ents = ents | {m.entity}
+        want[key] = (n + 1, ents, unusable + (m.msg_id in bad))
+    want = {k: (n, len(e), u) for k, (n, e, u) in want.items()}
+    stream = FS.read_feed_stream(spark, T.table_path(small, T.INDICATOR_FEED))
+    out = FS.stream_daily_arrivals(spark, stream, os.path.join(workdir, "out"), os.path.join(workdir, "ckpt"))
+    got = {(r.day, r.origin): (r.n_messages, r.n_entities, r.n_unusable) for r in out.collect()}
+    assert got == want
