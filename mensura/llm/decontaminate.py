@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from mensura.llm.tables import column_types, slices
 from mensura.llm.wordhash import WordHashes, runs
@@ -173,6 +174,7 @@ def find_items(
     """
     kinds = f"{column_types(docs, 'doc_id')}, {column_types(benchmark, 'item_id')}"
     names = ["doc_id", "item_id", "similarity", "start_word", "n_words"]
+    id_type = to_arrow_type(benchmark.schema["item_id"].dataType)
 
     def search(items: Items) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +182,7 @@ def find_items(
             for batch in batches:
                 if rows := list(_found(batch.column("text"), items, hashes)):
                     at, item, *place = zip(*rows)
-                    columns = [batch.column("doc_id").take(pa.array(at)), pa.array([items.ids[i] for i in item])]
+                    columns = [batch.column("doc_id").take(pa.array(at)), pa.array([items.ids[i] for i in item], id_type)]
                     yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, place)], names)
 
         return docs.select("doc_id", "text").mapInArrow(run, kinds + ", similarity double, start_word bigint, n_words bigint")

@@ -109,22 +109,22 @@ def recurring_lines(
 def drop_recurring_lines(docs: DataFrame, counts: bool = False, **options: float) -> DataFrame:
     """`docs` without the boilerplate lines of `text`; all other lines keep their order.
 
-    With `counts`, columns n_lines and n_dropped follow. Every row stays, and a
-    text whose lines are all boilerplate becomes empty. A null text stays null
-    and has no lines. Lines without a token are never boilerplate. Repeated rows
-    and rows without a doc_id are treated like any other.
+    With `counts`, the result is doc_id, text, n_lines and n_dropped. Every row
+    stays, and a text whose lines are all boilerplate becomes empty. A null text
+    stays null and has no lines. Lines without a token are never boilerplate.
+    Repeated rows and rows without a doc_id are treated like any other.
     """
     lines = recurring_lines(docs.select("doc_id", "text"), **options)
-    drops = lines.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_hash").alias("_drops"))
-    joined = docs.join(drops, docs["doc_id"].eqNullSafe(drops["_id"]), "left")
-    has = F.col("_drops").isNotNull() & F.col("text").isNotNull()
-    kept = F.filter("_lines", lambda x: ~F.array_contains("_drops", F.xxhash64(x)))
-    parts = joined.withColumn("_lines", F.split("text", "\n")).withColumn("_kept", F.when(has, kept))
-    text = F.coalesce(F.array_join("_kept", "\n"), F.col("text")).alias("text")
-    out = [text if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    drops = lines.groupBy("doc_id").agg(F.collect_set("line_hash").alias("drops"))
+    # Columns of `docs` travel in one struct: their names cannot clash with others here.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.split("text", "\n").alias("lines"))
+    joined = rows.join(drops, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left")
+    kept = F.filter("lines", lambda x: ~F.array_contains("drops", F.xxhash64(x)))
+    parts = joined.withColumn("kept", F.when(F.col("drops").isNotNull(), kept))
+    text = F.coalesce(F.array_join("kept", "\n"), F.col("row.text")).alias("text")
     if counts:
-        n_lines = F.coalesce(F.size("_lines"), F.lit(0))
-        n_lines = F.when(F.col("text").isNull(), 0).otherwise(n_lines)
-        out += [n_lines.cast("bigint").alias("n_lines"),
-                F.when(has, n_lines - F.size("_kept")).otherwise(0).cast("bigint").alias("n_dropped")]
-    return parts.select(*out)
+        n_lines = F.coalesce(F.size("lines"), F.lit(0))
+        n_lines = F.when(F.col("lines").isNull(), 0).otherwise(n_lines).cast("bigint")
+        n_kept = F.when(F.col("kept").isNull(), n_lines).otherwise(F.size("kept"))
+        return parts.select("row.doc_id", text, n_lines.alias("n_lines"), (n_lines - n_kept).alias("n_dropped"))
+    return parts.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
