@@ -118,9 +118,13 @@ def round3(value: Column) -> Column:
 
 
 def number_text(value: Column) -> Column:
-    """Shortest decimal text of a double; whole numbers lose the '.0'."""
+    """Shortest plain decimal text of a double; whole numbers lose the '.0'."""
     whole = (value == F.floor(value)) & (F.abs(value) < F.lit(1e15))
-    return F.when(whole, value.cast("long").cast("string")).otherwise(value.cast("string"))
+    text = value.cast("string")
+    # Doubles from 10^7 up and below 10^-3 print with an exponent.
+    plain = F.regexp_replace(text.cast("decimal(38,20)").cast("string"), r"\.?0+$", "")
+    fraction = F.when(text.contains("E") & (F.abs(value) < F.lit(1e15)), plain).otherwise(text)
+    return F.when(whole, value.cast("long").cast("string")).otherwise(fraction)
 
 
 def cell_raw(cell_type: Column, text: Column, number: Column, date_value: Column) -> Column:

@@ -11,14 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mensura.session import stored
+
 
 def global_rank(df: DataFrame, order_cols: list[str], name: str, partitions: int | None = None) -> DataFrame:
     """Add column `name`, the 1-based rank of each row by `order_cols`.
 
-    The ordering must be unique for the rank to be deterministic.
+    The ordering must be unique for the rank to be deterministic. The ranges are
+    stored with their numbers before they are counted: Spark samples the bounds
+    of a range partitioning anew whenever it plans one, so sizes taken from a
+    second plan would not fit the rows of the first.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
+    ranged = stored(df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id()), "ranges")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
     )

@@ -120,8 +120,7 @@ def _long_report(changes: DataFrame, keys: list[str]) -> DataFrame:
     """Per (keys, entity): the month's summary and the entity's mean deviation."""
     c = F.col
     summary = _summary(changes, keys).select(*keys, "change_pct", "mean_change")
-    # One row per month (and indicator): bounded by the calendar, safe to broadcast.
-    with_mean = changes.join(F.broadcast(summary), keys)
+    with_mean = changes.join(summary, keys)
     diff = c("change") - c("mean_change")
     agg = with_mean.groupBy(*keys, "change_pct", "mean_change", "entity").agg(
         E.scaled_sum(diff).alias("_s"), F.count(diff).alias("_n")
@@ -174,23 +173,19 @@ def report_column_names(entities: list[tuple[str, int]]) -> list[tuple[str, str]
     return out
 
 
-def report_columns(star, max_columns: int = 10000) -> list[tuple[str, str]]:
-    """(entity, column name) of the wide report, collected after a bounded count."""
+def report_columns(star) -> list[tuple[str, str]]:
+    """(entity, column name) of the wide report. Column names are part of a plan, so the driver holds them."""
     named = entities_with_facts(star).select("entity", "min_entity_id")
-    found = named.limit(max_columns + 1).count()
-    if found > max_columns:
-        raise ValueError(f"more than {max_columns} entity columns; use change_report_long")
     return report_column_names([(r["entity"], r["min_entity_id"]) for r in named.collect()])
 
 
-def change_report(star, indicator: str = FLAGSHIP_INDICATOR, per_service: bool = False,
-                  max_columns: int = 10000) -> DataFrame:
+def change_report(star, indicator: str = FLAGSHIP_INDICATOR, per_service: bool = False) -> DataFrame:
     """The wide report: one row per month, one deviation column per entity with facts.
 
     The entity columns depend on the data, so their names are collected first
-    (one small job). Beyond `max_columns` entities, use change_report_long.
+    (one small job).
     """
-    names = report_columns(star, max_columns)
+    names = report_columns(star)
     long = change_report_long(star, indicator, per_service)
     summary = long.select("month", "change_pct", "mean_change").distinct()
     if not names:

@@ -5,9 +5,9 @@ The warehouse is five Parquet catalog tables under one folder. Key lengths
 check_constraints rather than enforced on insert, so an over-long name is
 loaded and reported instead of failing the whole load. Dimensions only
 ever grow: members already present keep their ids, unseen ones are appended
-after the current maximum. The fact table is replaced as a whole with
-`insertInto(overwrite=True)`, which keeps its definition, comment and the view
-that depends on it.
+after the current maximum. A table is replaced by writing its new rows to a
+folder of their own and then pointing the table there: if the write fails, the
+table still holds its earlier rows, and the view over it goes on working.
 
 Order of a load: audit, append dimensions, then replace facts last, so a failed
 run can simply be run again. Every input that is read from the tables being
@@ -66,13 +66,16 @@ class Warehouse:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{os.path.join(self.root, '_database')}'"
         )
-        for key, (table, columns, comment) in TABLES.items():
-            location = os.path.join(self.root, table)
-            partitioned = f" PARTITIONED BY ({PARTITION_COLUMNS[key]})" if key in PARTITION_COLUMNS else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name(key)} ({columns}) USING parquet{partitioned} "
-                f"LOCATION '{location}' COMMENT '{comment}'"
-            )
+        for key, (table, _, _) in TABLES.items():
+            self._create(key, os.path.join(self.root, table))
+
+    def _create(self, key: str, location: str) -> None:
+        _, columns, comment = TABLES[key]
+        partitioned = f" PARTITIONED BY ({PARTITION_COLUMNS[key]})" if key in PARTITION_COLUMNS else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(key)} ({columns}) USING parquet{partitioned} "
+            f"LOCATION '{location}' COMMENT '{comment}'"
+        )
 
     def star(self) -> dict[str, DataFrame]:
         """The five tables, columns in their declared order."""
@@ -94,11 +97,20 @@ class Warehouse:
         rows.select(*table.columns).write.insertInto(self.name(key))
 
     def replace(self, key: str, rows: DataFrame) -> None:
-        """Replace every row of the table (all partitions)."""
+        """Replace every row of the table; `rows` may read the table itself.
+
+        The earlier rows stay in their folder: readers that have begun go on.
+        """
         table = self.spark.table(self.name(key))
-        rows.select(*table.columns).write.option("partitionOverwriteMode", "static").insertInto(
-            self.name(key), overwrite=True
-        )
+        location = os.path.join(self.root, f"{TABLES[key][0]}-{uuid.uuid4().hex[:12]}")
+        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema]
+        by = [PARTITION_COLUMNS[key]] if key in PARTITION_COLUMNS else []
+        rows.select(*typed).write.partitionBy(*by).parquet(location)
+        # The tables have locations of their own, so dropping one removes no file.
+        self.spark.sql(f"DROP TABLE {self.name(key)}")
+        self._create(key, location)
+        if by:
+            self.spark.sql(f"MSCK REPAIR TABLE {self.name(key)}")
 
     def replace_partitions(self, key: str, rows: DataFrame) -> None:
         """Replace only the partitions that `rows` hold; the others stay."""
@@ -164,8 +176,7 @@ def load_facts(wh: Warehouse, long: DataFrame) -> DataFrame:
     """Replace the fact table with the long rows keyed by the current dimensions."""
     current = wh.star()
     facts, _ = star.split_facts(star.lookup_keys(long, current))
-    staged = wh.materialize(facts.select(*star.FACT_COLUMNS), "facts")
-    wh.replace("fact", staged)
+    wh.replace("fact", facts.select(*star.FACT_COLUMNS))
     return wh.star()["fact"]
 
 
@@ -220,10 +231,9 @@ def report_view_sql(wh: Warehouse, indicator: str, columns: list[tuple[str, str]
         return (f"CASE WHEN {cnt} > 0 THEN CAST(CAST(CASE WHEN {s} < 0 THEN -{q} ELSE {q} END "
                 f"AS DECIMAL(18,0)) / 10000 AS DECIMAL(18,4)) END")
 
-    entity_cols = "".join(
-        f",\n  max(CASE WHEN entity = {_sql_string(name)} THEN deviation END) AS {_sql_ident(col)}"
-        for name, col in columns
-    )
+    names = ", ".join(f"{_sql_string(name)} AS {_sql_ident(col)}" for name, col in columns)
+    pivot = f"PIVOT (max(deviation) FOR entity IN ({names}))" if columns else ""
+    shown = "*" if columns else "DISTINCT month, change_pct, mean_change"
     return f"""
 WITH base AS (
   SELECT e.entity, s.service, m.month, f.value, f.value / 100.0 AS x
@@ -260,8 +270,7 @@ WITH base AS (
   FROM changes c JOIN summary s ON c.month = s.month
   GROUP BY c.month, s.change_pct, s.mean_change, c.entity
 )
-SELECT month, change_pct, mean_change{entity_cols}
-FROM long GROUP BY month, change_pct, mean_change
+SELECT {shown} FROM long {pivot} ORDER BY month
 """
 
 

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "mensura", **conf: str) -> SparkSession:
@@ -62,3 +62,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     root = checkpoint_root(spark)
     path = os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written to a new folder under the checkpoint root, and read back."""
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

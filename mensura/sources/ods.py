@@ -16,11 +16,12 @@ annotations and joins paragraphs with nothing between them.
 
 from __future__ import annotations
 
-import sys
-
 import datetime as dt
 import io
+import lzma
+import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -44,6 +45,13 @@ NS = {
 }
 
 
+# What reading a damaged, encrypted or unusually compressed workbook raises.
+UNREADABLE = (
+    ElementTree.ParseError, ValueError, KeyError, zipfile.BadZipFile, EOFError, OSError,
+    zlib.error, lzma.LZMAError, RuntimeError, NotImplementedError,
+)
+
+
 def _q(prefix: str, name: str) -> str:
     return f"{{{NS[prefix]}}}{name}"
 
@@ -206,7 +214,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if status is None:
                 try:
                     rows = decode_workbook(content)
-                except (ElementTree.ParseError, ValueError, KeyError, zipfile.BadZipFile, EOFError, OSError):
+                except UNREADABLE:
                     rows, status = [], "unreadable"
             if status is not None:
                 cols = {n: [None] for n in names}

@@ -5,7 +5,9 @@ micro-batch skips files already processed with the same modification time,
 decodes the rest once into a staging folder, appends their quarantine rows,
 long rows and rejects, and records them as processed. Reshaping is keyed by
 path, so normalizing a batch of files gives exactly their share of the long
-table. Replaying a batch after a crash rewrites the same batch folders.
+table. Replaying a batch after a crash rewrites the same batch folders. A
+workbook that lands again with a later modification time replaces its earlier
+rows: the long table shows each path as of its newest version.
 """
 
 from __future__ import annotations
@@ -47,6 +49,8 @@ def stream_workbooks(spark: SparkSession, stream: DataFrame, manifest: DataFrame
         if _exists(spark, processed_path):
             done = spark.read.parquet(processed_path).filter(F.col("batch") != batch_id)
             files = files.join(done.select("path", "modification_time"), ["path", "modification_time"], "left_anti")
+        newest = files.groupBy("path").agg(F.max("modification_time").alias("modification_time"))
+        files = files.join(newest, ["path", "modification_time"], "left_semi").dropDuplicates(["path"])
         decoded_path = batch_dir("_decoded", batch_id)
         ods.decode_files(files).write.mode("overwrite").parquet(decoded_path)
         decoded = spark.read.parquet(decoded_path)
@@ -65,4 +69,8 @@ def stream_workbooks(spark: SparkSession, stream: DataFrame, manifest: DataFrame
     long_path = os.path.join(out, "long")
     if not _exists(spark, long_path):
         return spark.createDataFrame([], reshape.LONG_SCHEMA)
-    return spark.read.parquet(long_path).select(*reshape.LONG_COLUMNS)
+    newest = spark.read.parquet(processed_path).groupBy("path").agg(
+        F.max_by("batch", F.struct("modification_time", "batch")).alias("batch")
+    )
+    long = spark.read.parquet(long_path).join(newest, ["path", "batch"], "left_semi")
+    return long.select(*reshape.LONG_COLUMNS)
