@@ -7,8 +7,10 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from mensura import jobs
 from mensura.functions import expressions as E
 from mensura.functions.ranking import global_rank
+from mensura.operators import models
 from mensura.plans.warehouse import Warehouse
 from mensura.sources import ods
 from mensura.sources.tables import read_star
@@ -57,3 +59,27 @@ def test_numbers_are_written_without_exponent(spark):
     values = {12345678.5: "12345678.5", 0.00025: "0.00025", -0.0001: "-0.0001", 3.0: "3", 87.53: "87.53", 20000000.0: "20000000"}
     rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", E.number_text(F.col("v")).alias("t")).collect()
     assert {r.v: r.t for r in rows} == values
+
+
+def test_imputed_values_are_near_the_hidden_ones(spark, small):
+    long = jobs.normalize_cells(spark, small).groupBy(*models.SERIES_KEY, "month").agg(F.avg("value").alias("value"))
+    long = long.filter("value IS NOT NULL").cache()
+    hide = F.abs(F.xxhash64(*models.SERIES_KEY, "month")) % 7 == 0
+    filled = models.missing_value_imputation(long.filter(~hide)).filter("imputed").withColumnRenamed("value", "estimate")
+    got = filled.join(long.filter(hide), [*models.SERIES_KEY, "month"]).toPandas()
+    shown = long.filter(~hide).toPandas().sort_values("month")
+    ends = shown.groupby(models.SERIES_KEY).value.agg(["min", "max"]).reset_index()
+    got = got.merge(ends, on=models.SERIES_KEY)
+    assert len(got) > 100 and ((got.estimate >= got["min"] - 1e-9) & (got.estimate <= got["max"] + 1e-9)).all()
+    series = {k: (g.month.tolist(), g.value.tolist()) for k, g in shown.groupby(models.SERIES_KEY)}
+
+    def line(r):
+        months, values = series[r.entity, r.indicator, r.service]
+        b = next(i for i, m in enumerate(months) if m > r.month)
+        at = [m.year * 12 + m.month for m in (months[b - 1], r.month, months[b])]
+        return values[b - 1] + (values[b] - values[b - 1]) * (at[1] - at[0]) / (at[2] - at[0])
+
+    got["plain"] = [abs(line(r) - r.value) for r in got.itertuples()]
+    got["learned"] = (got.estimate - got.value).abs()
+    errors = got.groupby("indicator")[["plain", "learned"]].mean()
+    assert (errors.learned <= 1.05 * errors.plain).all(), errors
