@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mensura.operators import feed, models, quality, reshape, report, star
 from mensura.plans import export, workbooks
 from mensura.plans import warehouse as W
-from mensura.session import scratch_folder
+from mensura.session import scratch_folder, stored
 from mensura.sources import ods
 from mensura.sources import tables as T
 from mensura.streaming import feed_stream as FS
@@ -84,7 +84,10 @@ def month_header_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_cells(spark: SparkSession, root: str) -> DataFrame:
-    return _long(spark, root)
+    """Write the long table and its rejects; returns the long table."""
+    norm = reshape.normalize(_cells(spark, root), _manifest(spark, root))
+    stored(norm.rejects, "rejects")
+    return stored(norm.long, "long")
 
 
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +113,11 @@ def lookup_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_fact(spark: SparkSession, root: str) -> DataFrame:
-    return star.build_fact(_long(spark, root), _existing_dims(spark, root))
+    """Write the long rows that cannot become facts, with their reasons; returns the facts."""
+    keyed = stored(star.lookup_keys(_long(spark, root), _existing_dims(spark, root)), "keyed")
+    facts, rejects = star.split_facts(keyed)
+    stored(rejects, "fact_rejects")
+    return facts
 
 
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -1,3 +1,7 @@
+import datetime as dt
+import io
+import os
+import zipfile
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -6,6 +10,7 @@ from mensura.operators import report
 from mensura.plans import warehouse as W
 from mensura.plans import workbooks
 from mensura.sources import ods
+from mensura.streaming import landing
 from tests import workbook as X
 
 
@@ -89,3 +94,25 @@ def test_empty_batch_is_refused(spark, workdir):
     wh = W.Warehouse(spark, workdir + "/wh")
     with pytest.raises(W.EmptyBatchError):
         W.load_warehouse(wh, spark.createDataFrame([], LONG_SCHEMA))
+
+
+def test_a_workbook_that_lands_again_replaces_its_rows(spark, workdir):
+    folder, out, ckpt = (os.path.join(workdir, n) for n in ("landing", "out", "checkpoint"))
+    good = next(r for r in X.landed_rows() if r[0] == X.GOOD)
+    manifest = spark.createDataFrame(X.manifest_rows(), X.MANIFEST_SCHEMA)
+    changed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good[3])) as old, zipfile.ZipFile(changed, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name).replace(b'value="66', b'value="77'))
+    later = (good[0], good[1] + dt.timedelta(days=1), len(changed.getvalue()), changed.getvalue())
+
+    def land(row):
+        frame = spark.createDataFrame([row], X.LANDED_SCHEMA)
+        frame.withColumn("modification_time", F.col("modification_time").cast("timestamp_ntz")).write.mode("append").parquet(folder)
+        return landing.stream_workbooks(spark, landing.read_landed_stream(spark, folder), manifest, out, ckpt).collect()
+
+    first, second = land(good), land(later)
+    keys = {(r.path, r.row_idx, r.col_idx) for r in second}
+    assert len(first) == len(second) == len(keys) == 20
+    assert any(r.value == 66 for r in first) and not any(r.value == 66 for r in second)
+    assert any(r.value == 77 for r in second)
