@@ -166,6 +166,10 @@ def change_report_all_indicators(spark: SparkSession, root: str) -> DataFrame:
     return report.change_report_all_indicators(T.read_star(spark, root))
 
 
+def service_league_table(spark: SparkSession, root: str) -> DataFrame:
+    return report.service_league_table(T.read_star(spark, root))
+
+
 def top_movers(spark: SparkSession, root: str) -> DataFrame:
     return report.top_movers(T.read_star(spark, root))
 

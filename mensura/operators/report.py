@@ -205,6 +205,29 @@ def change_report(star, indicator: str = FLAGSHIP_INDICATOR, per_service: bool =
     )
 
 
+def service_league_table(star, indicator: str = FLAGSHIP_INDICATOR) -> DataFrame:
+    """Per service and month, the entities ranked by their value, with the places gained.
+
+    An entity's score is the mean of its distinct values; equal scores share a
+    rank. places_gained compares with the entity's latest earlier month in the
+    service. Ranks come from the number of entities at each score, so that no
+    task sorts all entities of a month.
+    """
+    c = F.col
+    rows = indicator_rows(star, indicator).dropna(subset=["service", "month", "value"])
+    scores = rows.groupBy("service", "month", "entity").agg(E.round3(F.expr("avg(DISTINCT value)")).alias("score"))
+    higher = Window.partitionBy("service", "month").orderBy(c("score").desc())
+    ranks = (
+        scores.groupBy("service", "month", "score").agg(F.count("*").alias("_n"))
+        .withColumn("rank", (F.sum("_n").over(higher) - c("_n") + 1).cast("int"))
+        .withColumn("n_ranked", F.sum("_n").over(Window.partitionBy("service", "month")).cast("int"))
+    )
+    earlier = F.lag("rank").over(Window.partitionBy("service", "entity").orderBy("month"))
+    return scores.join(ranks, ["service", "month", "score"]).select(
+        "service", "month", "entity", "score", "rank", "n_ranked", (earlier - c("rank")).alias("places_gained")
+    )
+
+
 def top_movers(star, k: int = 5) -> DataFrame:
     """Per month, the k entities with the largest absolute deviation."""
     c = F.col

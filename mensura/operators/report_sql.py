@@ -120,3 +120,24 @@ SELECT month, rank::INTEGER AS rank, entity, deviation, mean_change FROM ranked
 """
 
 CHANGE_REPORT_DEFAULT_COLUMNS = ("month", "change_pct", "mean_change")
+
+SERVICE_LEAGUE_TABLE = f"""
+WITH scores AS (
+  SELECT s.service, m.month, e.entity, round_even(avg(DISTINCT f.value) * 1000, 0) / 1000 AS score
+  FROM wh_fact f
+  JOIN wh_entity e USING (entity_id)
+  JOIN wh_indicator i USING (indicator_id)
+  JOIN wh_service s USING (service_id)
+  JOIN wh_month m USING (month_id)
+  WHERE i.indicator = '{FLAGSHIP}'
+    AND e.entity IS NOT NULL AND s.service IS NOT NULL AND m.month IS NOT NULL AND f.value IS NOT NULL
+  GROUP BY ALL
+), ranked AS (
+  SELECT *, rank() OVER (PARTITION BY service, month ORDER BY score DESC) AS rank,
+    count(*) OVER (PARTITION BY service, month) AS n_ranked
+  FROM scores
+)
+SELECT service, month, entity, score, rank, n_ranked,
+  lag(rank) OVER (PARTITION BY service, entity ORDER BY month) - rank AS places_gained
+FROM ranked
+"""

@@ -18,7 +18,7 @@ CASES = {
     **{n: getattr(report_sql, n.upper()) for n in [
         "star_join", "lag_previous", "relative_change", "monthly_mean", "monthly_summary",
         "entities_with_facts", "change_report_long", "change_report_per_service",
-        "change_report_all_indicators", "top_movers",
+        "change_report_all_indicators", "top_movers", "service_league_table",
     ]},
     **{n: getattr(feed_sql, n.upper()) for n in [
         "feed_parse", "feed_rejects", "feed_latest_values", "feed_as_of", "feed_late_arrivals",
@@ -49,7 +49,7 @@ def test_odd_tables(spark, data_root):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
     con = oracle.duck(odd)
-    for name in ["change_report_long", "feed_latest_values", "check_foreign_keys"]:
+    for name in ["change_report_long", "feed_latest_values", "check_foreign_keys", "service_league_table"]:
         got = getattr(jobs, name)(spark, odd).collect()
         assert oracle.diff(got, con.execute(CASES[name]).fetchall()) == "", name
 
