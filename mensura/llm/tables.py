@@ -1,4 +1,9 @@
-"""Shared helpers: settled tables, Arrow text batches and interned words."""
+"""Shared helpers: settled tables, Arrow text batches and interned words.
+
+`settle` writes a table to the shared checkpoint folder and reads it back: the
+copy cuts the lineage, survives lost executors and is read by several later steps
+without computing the table again.
+"""
 
 from __future__ import annotations
 
@@ -7,18 +12,9 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from mensura.session import scratch_folder
-
+from mensura.session import stored as settle
 
-def settle(df: DataFrame, purpose: str) -> DataFrame:
-    """Write `df` to a new folder under the shared checkpoint folder and read it back.
-
-    The copy cuts the lineage, survives lost executors and is read by several
-    later steps without computing `df` again.
-    """
-    path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["Memo", "column_types", "settle", "slices"]
 
 
 def slices(column: pa.Array, most_bytes: int = 8_000_000) -> Iterator[tuple[int, list[bytes]]]:
