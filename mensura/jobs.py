@@ -170,6 +170,14 @@ def service_league_table(spark: SparkSession, root: str) -> DataFrame:
     return report.service_league_table(T.read_star(spark, root))
 
 
+def report_lineage(spark: SparkSession, root: str) -> DataFrame:
+    return report.report_lineage(_long(spark, root))
+
+
+def report_history(spark: SparkSession, root: str) -> DataFrame:
+    return report.report_history(feed.feed_parse(_feed(spark, root)))
+
+
 def top_movers(spark: SparkSession, root: str) -> DataFrame:
     return report.top_movers(T.read_star(spark, root))
 
@@ -312,7 +320,9 @@ def source_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_workbooks(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_folder(spark, "normalize_workbooks")
-    return workbooks.ingest_workbooks(spark, _landed(spark, root), _manifest(spark, root), out).long
+    return workbooks.ingest_workbooks(
+        spark, _landed(spark, root), _manifest(spark, root), out, held=_cells(spark, root)
+    ).long
 
 
 def preview_workbooks(spark: SparkSession, root: str) -> DataFrame:
@@ -329,6 +339,18 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality.reject_summary(cell_rejects, quarantine)
 
 
+def coverage_by_state(spark: SparkSession, root: str) -> DataFrame:
+    manifest = _manifest(spark, root)
+    long, quarantine = workbooks.delivered(_landed(spark, root), manifest, _cells(spark, root))
+    return quality.coverage_by_state(reshape.listing_by_path(manifest), quarantine, long)
+
+
+def duplicate_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    manifest = _manifest(spark, root)
+    long, _ = workbooks.delivered(_landed(spark, root), manifest, _cells(spark, root))
+    return quality.duplicate_workbooks(reshape.listing_by_path(manifest), long)
+
+
 # --- warehouse loads ----------------------------------------------------------------
 
 def _fresh_warehouse(spark: SparkSession, purpose: str) -> W.Warehouse:
@@ -353,6 +375,12 @@ def reload_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return W.reload_warehouse(wh, _long(spark, root))
 
 
+def merge_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    wh = _snapshot_warehouse(spark, root, "merge_name_variants")
+    W.reload_warehouse(wh, _long(spark, root))
+    return W.merge_name_variants(wh)
+
+
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     wh = _fresh_warehouse(spark, "full_refresh")
     norm = reshape.normalize(_cells(spark, root), _manifest(spark, root))

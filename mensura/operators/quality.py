@@ -215,6 +215,12 @@ def name_key(texts: pd.Series) -> pd.Series:
     )
 
 
+@pandas_udf(StringType())
+def clean_name(texts: pd.Series) -> pd.Series:
+    """As name_key, in the case in which the name is written."""
+    return texts.map(lambda t: None if t is None else " ".join(unicodedata.normalize("NFC", t).split()))
+
+
 def name_variants(long: DataFrame) -> DataFrame:
     """Distinct spellings that differ only in case, spacing or Unicode form.
 
@@ -326,6 +332,59 @@ def calendar_gaps(long: DataFrame) -> DataFrame:
     return runs.select(*SERIES_KEY, c("missing").alias("month"), "gap_length")
 
 
+def coverage_by_state(listing: DataFrame, quarantine: DataFrame, long: DataFrame) -> DataFrame:
+    """Per state, service and year: workbooks listed, missing and unusable, and what the others deliver.
+
+    `listing` has one row per listed path. The state is the first pair of capital
+    letters that stands alone between underscores in the file name, else null. Every
+    state gets a row for every service and year, so that files never listed show
+    as zeros.
+    """
+    c = F.col
+    state = F.nullif(F.regexp_extract(F.substring_index("path", "/", -1), "_([A-Z]{2})_", 1), F.lit(""))
+    group = ["state", "service", "year"]
+    files = listing.select("path", state.alias("state"), "service", "year")
+    usable = F.lit(None).cast("date").alias("month"), F.lit(0).cast("bigint").alias("n_values")
+    listed = files.join(quarantine.select("path", "reason"), "path", "left").select(
+        *group, F.lit(1).alias("listed"), F.coalesce(c("reason") == "missing", F.lit(False)).cast("int").alias("missing"),
+        F.coalesce(c("reason") != "missing", F.lit(False)).cast("int").alias("unusable"), *usable,
+    )
+    nothing = [F.lit(0).alias(k) for k in ("listed", "missing", "unusable")]
+    values = long.filter(c("value").isNotNull()).groupBy("path", "month").agg(F.count("*").alias("n_values"))
+    delivered = values.join(files, "path").select(*group, *nothing, "month", "n_values")
+    # At most 26 * 26 pairs of letters, and null.
+    states = F.array(*[F.lit(r[0]) for r in files.select("state").distinct().collect()]).cast("array<string>")
+    every = files.select("service", "year").distinct().select(
+        F.explode(states).alias("state"), "service", "year", *nothing, *usable
+    )
+    return listed.unionByName(delivered).unionByName(every).groupBy(*group).agg(
+        F.sum("listed").alias("n_listed"), F.sum("missing").alias("n_missing"), F.sum("unusable").alias("n_unusable"),
+        F.count_distinct("month").alias("n_months"), F.sum("n_values").alias("n_values"),
+    )
+
+
+def duplicate_workbooks(listing: DataFrame, long: DataFrame) -> DataFrame:
+    """Workbooks that hold exactly the readings of another one, whatever their order, service or year.
+
+    Contents are compared by their number of readings and two sums of 64-bit hashes,
+    which do not depend on the order of rows and are added up before the shuffle.
+    """
+    c = F.col
+    reading = ["entity", "indicator", "month", "value"]
+    sums = [
+        F.sum(F.xxhash64(F.lit(seed), *reading).cast("decimal(20,0)")).alias(f"_sum{seed}") for seed in (1, 2)
+    ]
+    contents = long.filter(c("value").isNotNull()).groupBy("path").agg(F.count("*").alias("n_values"), *sums)
+    books = contents.join(listing.select("path", "file_ord", "service", "year"), "path")
+    same = ["n_values", "_sum1", "_sum2"]
+    copies = books.groupBy(*same).agg(
+        F.count("*").alias("n_copies"), F.min_by("path", "file_ord").alias("original_path")
+    ).filter(c("n_copies") > 1)
+    return books.join(copies, same).select(
+        "path", c("file_ord").cast("bigint"), "service", "year", "original_path", "n_copies", "n_values"
+    )
+
+
 MAD_SCALE = 1.4826
 
 

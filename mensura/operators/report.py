@@ -35,35 +35,40 @@ def indicator_rows(star: dict[str, DataFrame], indicator: str | None) -> DataFra
     return rows.select("indicator", "entity", "service", "month", "value")
 
 
-def previous_values(rows: DataFrame, series: list[str]) -> DataFrame:
-    """Add x = value / 100 and the x of the preceding row of the series.
+def with_preceding(rows: DataFrame, series: list[str], order: list[str], carried: list[str]) -> DataFrame:
+    """Add `_previous`, a struct of the `carried` columns of the preceding row of the series (null for the first).
 
-    Order within a series: month, service ascending, value ascending, each with
+    Order within a series: month, then the columns of `order`, ascending, each with
     nulls last. `series` lists the columns that identify a series.
 
     One shuffle by the (series, month) key feeds the in-month window, the
-    per-month last value and the join back; only the small per-month table is
+    per-month last row and the join back; only the small per-month table is
     shuffled again, by series. The key is a struct, whose equality treats
     null fields as equal, so rows with a null month still find their group.
     """
     c = F.col
-    key = F.struct(*series, "month")
-    rows = rows.withColumn("x", c("value") / F.lit(100.0)).withColumn("_key", key)
-    in_month = Window.partitionBy("_key").orderBy(c("service").asc_nulls_last(), c("value").asc_nulls_last())
-    ranked = rows.withColumn("_prev_in_month", F.lag("x").over(in_month)).withColumn(
+    rows = rows.withColumn("_key", F.struct(*series, "month")).withColumn("_row", F.struct(*carried))
+    in_month = Window.partitionBy("_key").orderBy(*[c(k).asc_nulls_last() for k in order])
+    ranked = rows.withColumn("_before", F.lag("_row").over(in_month)).withColumn(
         "_first_in_month", F.row_number().over(in_month) == 1
     )
-    last_key = F.struct(c("service").isNull(), c("service"), c("value").isNull(), c("value"))
-    month_last = ranked.groupBy("_key").agg(F.max_by("x", last_key).alias("_last_x"))
+    last = F.struct(*[part for k in order for part in (c(k).isNull().alias(f"{k}_null"), c(k))])
+    month_last = ranked.groupBy("_key").agg(F.max_by("_row", last).alias("_last"))
     by_month = Window.partitionBy(*[c("_key")[k] for k in series]).orderBy(c("_key.month").asc_nulls_last())
-    month_last = month_last.select("_key", F.lag("_last_x").over(by_month).alias("_prev_month_x"))
-    out = ranked.join(month_last, "_key")
-    previous = F.when(c("_first_in_month"), c("_prev_month_x")).otherwise(c("_prev_in_month"))
-    return out.withColumn("previous", previous).drop(
-        "_key", "_prev_in_month", "_first_in_month", "_prev_month_x"
+    month_last = month_last.select("_key", F.lag("_last").over(by_month).alias("_earlier"))
+    previous = F.when(c("_first_in_month"), c("_earlier")).otherwise(c("_before"))
+    return ranked.join(month_last, "_key").withColumn("_previous", previous).drop(
+        "_key", "_row", "_before", "_first_in_month", "_earlier"
     )
 
 
+def previous_values(rows: DataFrame, series: list[str]) -> DataFrame:
+    """Add x = value / 100 and the x of the preceding row, in the order of month, service and value."""
+    rows = rows.withColumn("x", F.col("value") / F.lit(100.0))
+    preceded = with_preceding(rows, series, ["service", "value"], ["x"])
+    return preceded.withColumn("previous", F.col("_previous.x")).drop("_previous")
+
+
 def _series(by_indicator: bool, per_service: bool) -> list[str]:
     keys = ["indicator"] if by_indicator else []
     keys.append("entity")
@@ -79,8 +84,11 @@ def lag_previous(star, indicator: str = FLAGSHIP_INDICATOR, per_service: bool =
 
 def _changes(star, indicator, per_service, by_indicator=False) -> DataFrame:
     """Rows with a predecessor and their rounded relative change."""
-    rows = previous_values(indicator_rows(star, indicator), _series(by_indicator, per_service))
-    return rows.filter(F.col("previous").isNotNull()).withColumn(
+    return _changes_of(indicator_rows(star, indicator), _series(by_indicator, per_service))
+
+
+def _changes_of(rows: DataFrame, series: list[str]) -> DataFrame:
+    return previous_values(rows, series).filter(F.col("previous").isNotNull()).withColumn(
         "change", E.relative_change(F.col("x"), F.col("previous"))
     )
 
@@ -228,6 +236,58 @@ def service_league_table(star, indicator: str = FLAGSHIP_INDICATOR) -> DataFrame
     )
 
 
+def report_history(readings: DataFrame, indicator: str = FLAGSHIP_INDICATOR) -> DataFrame:
+    """The long report as each monthly load of the feed would have published it.
+
+    `readings` are parsed messages. A load takes place in every month in which one
+    arrived, and knows all that arrived until its end. `restated` marks a number
+    that differs from the one the preceding load published. A value is carried
+    from the load that brought it to the last one before its revision, so that the
+    messages are grouped once and not once for every load.
+    """
+    c = F.col
+    arrived = readings.withColumn("_arrived", F.trunc(F.to_date("received_at"), "month"))
+    # One date per calendar month.
+    loads = F.array(*[F.lit(r[0]) for r in arrived.select("_arrived").distinct().collect()]).cast("array<date>")
+    key = ["entity", "service", "month"]
+    versions = arrived.filter(c("indicator") == indicator).groupBy(*key, "_arrived").agg(
+        F.max_by("value", F.struct("received_at", "msg_id")).alias("value")
+    )
+    revised = F.lead("_arrived").over(Window.partitionBy(*key).orderBy("_arrived"))
+    shown = F.filter(loads, lambda d: (d >= c("_arrived")) & (c("_revised").isNull() | (d < c("_revised"))))
+    known = versions.withColumn("_revised", revised).select(*key, "value", F.explode(shown).alias("load_month"))
+    published = _long_report(_changes_of(known, ["load_month", "entity"]), ["load_month", "month"])
+    numbers = F.struct("change_pct", "mean_change", "deviation")
+    before = F.lag(numbers).over(Window.partitionBy("month", "entity").orderBy("load_month"))
+    return published.withColumn("_before", before).select(
+        "load_month", "month", "entity", "change_pct", "mean_change", "deviation",
+        (c("_before").isNotNull() & ~c("_before").eqNullSafe(numbers)).alias("restated"),
+    )
+
+
+def report_lineage(long: DataFrame, indicator: str = FLAGSHIP_INDICATOR) -> DataFrame:
+    """Every change behind the report with the two workbook cells it was computed from.
+
+    Rows of one entity that are equal in month, service and value are put in the
+    order of their place in the workbooks.
+    """
+    c = F.col
+    place = ["path", "row_idx", "col_idx"]
+    rows = long.filter((c("indicator") == indicator) & c("value").isNotNull()).select(
+        *place, "file_ord", "entity", "service", "month", "value"
+    )
+    preceded = with_preceding(
+        rows, ["entity"], ["service", "value", "file_ord", "row_idx", "col_idx"], [*place, "month", "value"]
+    ).filter(c("_previous").isNotNull())
+    changes = preceded.withColumn("change", E.relative_change(c("value") / 100.0, c("_previous.value") / 100.0))
+    means = _summary(changes, ["month"]).select("month", "mean_change")
+    return changes.join(means, "month").select(
+        *place, "entity", "service", "month", "value",
+        *[c(f"_previous.{k}").alias(f"previous_{k}") for k in (*place, "month", "value")],
+        "change", (c("change") - c("mean_change")).cast("decimal(18,4)").alias("deviation"),
+    )
+
+
 def top_movers(star, k: int = 5) -> DataFrame:
     """Per month, the k entities with the largest absolute deviation."""
     c = F.col

@@ -9,8 +9,8 @@ after the current maximum. A table is replaced by writing its new rows to a
 folder of their own and then pointing the table there: if the write fails, the
 table still holds its earlier rows, and the view over it goes on working.
 
-Order of a load: audit, append dimensions, then replace facts last, so a failed
-run can simply be run again. Every input that is read from the tables being
+Order of a load: write the facts aside, audit, append dimensions, then show the new
+facts, so a failed run can simply be run again. Every input that is read from the tables being
 written is first materialized under the run's staging folder.
 """
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,28 +97,43 @@ class Warehouse:
         table = self.spark.table(self.name(key))
         rows.select(*table.columns).write.insertInto(self.name(key))
 
-    def replace(self, key: str, rows: DataFrame) -> None:
-        """Replace every row of the table; `rows` may read the table itself.
-
-        The earlier rows stay in their folder: readers that have begun go on.
-        """
-        table = self.spark.table(self.name(key))
+    def write_version(self, key: str, rows: DataFrame) -> str:
+        """Write `rows` to a new folder of the table, which goes on showing its earlier rows; returns the folder."""
         location = os.path.join(self.root, f"{TABLES[key][0]}-{uuid.uuid4().hex[:12]}")
-        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in table.schema]
+        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.spark.table(self.name(key)).schema]
         by = [PARTITION_COLUMNS[key]] if key in PARTITION_COLUMNS else []
         rows.select(*typed).write.partitionBy(*by).parquet(location)
+        return location
+
+    def read_version(self, key: str, location: str) -> DataFrame:
+        return self.spark.read.schema(self.spark.table(self.name(key)).schema).parquet(location)
+
+    def show_version(self, key: str, location: str) -> None:
+        """Let the table show the rows of a folder that `write_version` made.
+
+        The earlier rows stay in their folder: readers that have begun go on.
+        """
         # The tables have locations of their own, so dropping one removes no file.
         self.spark.sql(f"DROP TABLE {self.name(key)}")
         self._create(key, location)
-        if by:
+        if key in PARTITION_COLUMNS:
             self.spark.sql(f"MSCK REPAIR TABLE {self.name(key)}")
 
+    def replace(self, key: str, rows: DataFrame) -> None:
+        """Replace every row of the table; `rows` may read the table itself."""
+        self.show_version(key, self.write_version(key, rows))
+
     def replace_partitions(self, key: str, rows: DataFrame) -> None:
         """Replace only the partitions that `rows` hold; the others stay."""
         table = self.spark.table(self.name(key))
-        rows.select(*table.columns).write.option("partitionOverwriteMode", "dynamic").insertInto(
-            self.name(key), overwrite=True
-        )
+        # Inserts into a table take this from the session and ignore the writer's option.
+        conf, mode = rows.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+        before = conf.get(mode)
+        conf.set(mode, "dynamic")
+        try:
+            rows.select(*table.columns).write.insertInto(self.name(key), overwrite=True)
+        finally:
+            conf.set(mode, before)
 
     def seed_from(self, tables: dict[str, DataFrame]) -> None:
         """Fill empty tables from existing ones (for example a snapshot)."""
@@ -152,31 +168,37 @@ def batch_members(wh: Warehouse, long: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
-def fresh_dimensions(members: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The dimension tables a fresh load would hold, numbered by first-seen order."""
-    out = {
-        dim: members[dim].select(F.col("seen_order").alias(f"{dim}_id"), dim)
-        for dim in star.MEMBER_DIMENSIONS
-    }
-    out["month"] = members["month"].select(F.col("seen_order").alias("month_id"), "month", "year", "month_num")
-    return out
+@dataclass
+class StagedLoad:
+    """What a load is about to write: new members, and facts in a folder of their own."""
 
+    new_members: dict[str, DataFrame]
+    dimensions: dict[str, DataFrame]  # with the new members
+    facts: str
 
-def append_unseen_members(wh: Warehouse, members: dict[str, DataFrame]) -> None:
-    """Append each dimension's unseen members with ids after the current maximum."""
-    current = wh.star()
+
+def _stage_load(wh: Warehouse, long: DataFrame) -> StagedLoad:
+    """Number the unseen members and key the facts, leaving the tables as they are."""
+    long = wh.materialize(long, "long")
+    if long.isEmpty():
+        raise EmptyBatchError("the long table is empty; the warehouse is left unchanged")
+    wh.create_tables()
+    current, members = wh.star(), batch_members(wh, long)
+    new = {}
     for dim in ("entity", "indicator", "service", "month"):
-        new = wh.materialize(_new_members(current[dim], members[dim], dim), f"new_{dim}")
+        rows = _new_members(current[dim], members[dim], dim)
         if dim == "month":
-            new = new.select("month_id", "month", F.year("month").alias("year"), F.month("month").alias("month_num"))
-        wh.append(dim, new)
+            rows = rows.withColumn("year", F.year("month")).withColumn("month_num", F.month("month"))
+        new[dim] = wh.materialize(rows, f"new_{dim}")
+    dims = {dim: current[dim].unionByName(rows) for dim, rows in new.items()}
+    facts, _ = star.split_facts(star.lookup_keys(long, dims))
+    return StagedLoad(new, dims, wh.write_version("fact", facts))
 
 
-def load_facts(wh: Warehouse, long: DataFrame) -> DataFrame:
-    """Replace the fact table with the long rows keyed by the current dimensions."""
-    current = wh.star()
-    facts, _ = star.split_facts(star.lookup_keys(long, current))
-    wh.replace("fact", facts.select(*star.FACT_COLUMNS))
+def _finish_load(wh: Warehouse, load: StagedLoad) -> DataFrame:
+    for dim, rows in load.new_members.items():
+        wh.append(dim, rows)
+    wh.show_version("fact", load.facts)
     return wh.star()["fact"]
 
 
@@ -185,27 +207,53 @@ def reload_warehouse(wh: Warehouse, long: DataFrame) -> DataFrame:
 
     Refuses an empty batch. Running it twice gives the same tables.
     """
-    long = wh.materialize(long, "long")
-    if long.isEmpty():
-        raise EmptyBatchError("the long table is empty; the warehouse is left unchanged")
-    wh.create_tables()
-    append_unseen_members(wh, batch_members(wh, long))
-    return load_facts(wh, long)
+    return _finish_load(wh, _stage_load(wh, long))
 
 
 def load_warehouse(wh: Warehouse, long: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Load a long table into an empty star schema; returns (facts, constraint audit).
 
-    The dimensions of the batch are audited before anything is written.
+    Dimensions and facts are audited before any table changes.
     """
-    long = wh.materialize(long, "long")
-    if long.isEmpty():
-        raise EmptyBatchError("the long table is empty; the warehouse is left unchanged")
-    members = batch_members(wh, long)
-    audit = wh.materialize(quality.check_constraints(fresh_dimensions(members)), "audit_batch")
-    wh.create_tables()
-    append_unseen_members(wh, members)
-    return load_facts(wh, long), audit
+    load = _stage_load(wh, long)
+    tables = dict(load.dimensions, fact=wh.read_version("fact", load.facts))
+    audited = wh.materialize(quality.check_constraints(tables), "audit_batch")
+    return _finish_load(wh, load), audited
+
+
+def merge_name_variants(wh: Warehouse, indicator: str = FLAGSHIP_INDICATOR) -> DataFrame:
+    """Merge entities, and indicators, whose names differ only in case, spacing or Unicode form.
+
+    A merged member keeps its smallest id and the name stored under it, in clean
+    spacing. The facts move to the kept ids before the other ids disappear, so that
+    an interrupted merge can simply run again. Republishes the report view and
+    returns the facts with their names.
+    """
+    c = F.col
+    current = wh.star()
+    facts, merged = current["fact"], {}
+    for dim in ("entity", "indicator"):
+        id_col = f"{dim}_id"
+        named = current[dim].withColumn("_key", quality.name_key(c(dim))).withColumn("_clean", quality.clean_name(c(dim)))
+        kept = named.filter(c("_key").isNotNull()).groupBy("_key").agg(
+            F.min(id_col).alias("_kept"), F.min_by("_clean", id_col).alias("_name")
+        )
+        moves = wh.materialize(
+            named.join(kept, "_key", "left").select(id_col, F.coalesce("_kept", id_col).alias("_kept"), "_name"),
+            f"merged_{dim}",
+        )
+        merged[dim] = moves.filter(c("_kept") == c(id_col)).select(id_col, c("_name").alias(dim))
+        facts = facts.join(moves.select(id_col, "_kept"), id_col, "left").withColumn(
+            id_col, F.coalesce("_kept", id_col)
+        ).drop("_kept")
+    wh.replace("fact", facts)
+    for dim, rows in merged.items():
+        wh.replace(dim, rows)
+    publish_report_view(wh, indicator)
+    after = wh.star()
+    return after["fact"].join(after["entity"], "entity_id", "left").join(after["indicator"], "indicator_id", "left").select(
+        "entity_id", "entity", "indicator_id", "indicator", "service_id", "month_id", "value"
+    )
 
 
 def _sql_string(text: str) -> str:
@@ -374,19 +422,19 @@ def merge_feed(wh: Warehouse, feed: DataFrame, rejects_path: str | None = None)
 def merge_readings(wh: Warehouse, readings: DataFrame) -> DataFrame:
     """Merge parsed readings (the latest per key wins) into the warehouse in place.
 
-    Only the fact partitions (indicators) that the readings touch are rewritten.
+    Only the fact partitions (indicators) that the readings touch are read and
+    rewritten.
     """
     wh.create_tables()
     current = wh.star()
-    new_members, facts = feed_ops.upsert_readings(readings, current)
-    staged = {dim: wh.materialize(rows, f"feed_new_{dim}") for dim, rows in new_members.items()}
-    staged_facts = wh.materialize(facts, "feed_facts")
-    touched_ids = (
-        readings.select("indicator").distinct()
-        .join(current["indicator"].unionByName(staged["indicator"]), "indicator")
-        .select("indicator_id").distinct()
-    )
-    for dim, rows in staged.items():
+    new = {dim: wh.materialize(rows, f"feed_new_{dim}") for dim, rows in feed_ops.unseen_members(readings, current).items()}
+    dims = {dim: current[dim].unionByName(rows) for dim, rows in new.items()}
+    latest = wh.materialize(feed_ops.latest_facts(readings, dims), "feed_latest")
+    # Partition values, which the catalog lists on the driver as well.
+    touched = [r[0] for r in latest.select("indicator_id").distinct().collect()]
+    before = current["fact"].filter(F.col("indicator_id").isin(touched))
+    facts = wh.materialize(feed_ops.replace_facts(before, latest), "feed_facts")
+    for dim, rows in new.items():
         wh.append(dim, rows)
-    wh.replace_partitions("fact", staged_facts.join(touched_ids, "indicator_id", "left_semi"))
+    wh.replace_partitions("fact", facts)
     return wh.star()["fact"]

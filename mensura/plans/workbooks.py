@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mensura.functions import expressions as E
 from mensura.operators import reshape
+from mensura.session import stored
 from mensura.sources import ods
 
 
@@ -42,20 +43,20 @@ def listed_landed(landed: DataFrame, manifest: DataFrame) -> DataFrame:
     return landed.join(manifest.select("path").distinct(), "path", "left_semi")
 
 
-def ingest_workbooks(spark: SparkSession, landed: DataFrame, manifest: DataFrame, out: str) -> WorkbookIngest:
+def ingest_workbooks(spark: SparkSession, landed: DataFrame, manifest: DataFrame, out: str,
+                     held: DataFrame | None = None) -> WorkbookIngest:
     """Screen, decode and normalize the listed landed workbooks into folder `out`.
 
     Writes `cells`, `quarantine`, `long` and `rejects` under `out` and returns
-    them read back. One bad file never stops the others.
+    them read back. One bad file never stops the others. Paths of `held` have been
+    delivered in another way: they are not quarantined.
     """
     decoded_path = os.path.join(out, "decoded")
     ods.decode_files(listed_landed(landed, manifest)).write.parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
     cells = ods.cells_of(decoded)
-    quarantine = ods.file_status(decoded).join(
-        manifest.groupBy("path").agg(F.min("file_ord").alias("file_ord")), "path"
-    ).select("path", "file_ord", "reason")
-    quarantine.write.parquet(os.path.join(out, "quarantine"))
+    held = cells if held is None else held
+    ods.scan_quarantine(manifest, landed, held, ods.file_status(decoded)).write.parquet(os.path.join(out, "quarantine"))
     norm = reshape.normalize(cells, manifest)
     norm.long.write.parquet(os.path.join(out, "long"))
     norm.rejects.write.parquet(os.path.join(out, "rejects"))
@@ -66,15 +67,24 @@ def ingest_workbooks(spark: SparkSession, landed: DataFrame, manifest: DataFrame
     )
 
 
-def usable_cells(landed: DataFrame, manifest: DataFrame) -> DataFrame:
-    return ods.ods_scan(listed_landed(landed, manifest))
+def delivered(landed: DataFrame, manifest: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(long table, quarantine) of all listed workbooks.
+
+    A workbook's rows come from the cell table if that holds it, else from its landed file.
+    """
+    files = listed_landed(landed, manifest).join(cells.select("path").distinct(), "path", "left_anti")
+    decoded = stored(ods.decode_files(files), "decoded")
+    read = ods.cells_of(decoded)
+    long = reshape.normalize_cells(cells.select(*read.columns).unionByName(read), manifest)
+    return stored(long, "long"), ods.scan_quarantine(manifest, landed, cells, ods.file_status(decoded))
 
 
 def preview_workbooks(landed: DataFrame, manifest: DataFrame, n: int = 5,
                       header_row: int = reshape.HEADER_ROW) -> DataFrame:
     """The first n non-empty rows below the header of each usable workbook's first sheet."""
     c = F.col
-    cells = usable_cells(landed, manifest).filter(c("sheet_idx") == reshape.DATA_SHEET)
+    decoded = ods.ods_scan(listed_landed(landed, manifest)).filter(c("sheet_idx") == reshape.DATA_SHEET)
+    cells = stored(decoded, "cells")
     rows = cells.filter(c("row_idx") > header_row).select("path", "row_idx").distinct()
     ranked = rows.withColumn(
         "rank", F.row_number().over(Window.partitionBy("path").orderBy("row_idx")).cast("int")
@@ -97,7 +107,9 @@ def ods_scan_typed(landed: DataFrame, header_row: int = reshape.HEADER_ROW) -> D
     anything else 'string'; each cell carries its value in that type.
     """
     c = F.col
-    cells = ods.ods_scan(landed).filter((c("sheet_idx") == reshape.DATA_SHEET) & (c("row_idx") > header_row))
+    decoded = ods.ods_scan(landed).filter((c("sheet_idx") == reshape.DATA_SHEET) & (c("row_idx") >= header_row))
+    sheets = stored(decoded, "cells")
+    cells = sheets.filter(c("row_idx") > header_row)
     numeric = c("cell_type").isin(*E.NUMERIC_CELL_TYPES)
     types = cells.groupBy("path", "col_idx").agg(
         F.min(numeric).alias("_all_numeric"), F.min(c("cell_type") == "date").alias("_all_date")
@@ -105,9 +117,9 @@ def ods_scan_typed(landed: DataFrame, header_row: int = reshape.HEADER_ROW) -> D
         "inferred_type",
         F.when(c("_all_numeric"), "double").when(c("_all_date"), "timestamp").otherwise("string"),
     )
-    headers = ods.ods_scan(landed).filter(
-        (c("sheet_idx") == reshape.DATA_SHEET) & (c("row_idx") == header_row)
-    ).select("path", "col_idx", E.clean_header(E.cell_text(c("cell_type"), c("text"), c("date_value"))).alias("header"))
+    headers = sheets.filter(c("row_idx") == header_row).select(
+        "path", "col_idx", E.clean_header(E.cell_text(c("cell_type"), c("text"), c("date_value"))).alias("header")
+    )
     return (
         cells.join(types, ["path", "col_idx"])
         .join(headers, ["path", "col_idx"], "left")

@@ -196,6 +196,17 @@ def decode_workbook(content: bytes) -> list[tuple]:
     return out
 
 
+def _read_workbook(content: bytes | None) -> tuple[list[tuple], str | None]:
+    """(cells, None) of a readable workbook, else (no cells, the reason)."""
+    kind = classify_payload(content)
+    if kind != "ods":
+        return [], kind
+    try:
+        return decode_workbook(content), None
+    except UNREADABLE:
+        return [], "unreadable"
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Decode each file of each input batch; one output batch per file.
 
@@ -205,17 +216,8 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     names = [n for n, _ in CELL_COLUMNS]
     schema = pa.schema(CELL_COLUMNS)
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            kind = classify_payload(content)
-            rows: list[tuple] = []
-            status = kind if kind != "ods" else None
-            if status is None:
-                try:
-                    rows = decode_workbook(content)
-                except UNREADABLE:
-                    rows, status = [], "unreadable"
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            rows, status = _read_workbook(content.as_py())
             if status is not None:
                 cols = {n: [None] for n in names}
                 cols["path"], cols["status"] = [path], [status]
@@ -229,6 +231,12 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_pydict(cols, schema=schema)
 
 
+def _status_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        reasons = [_read_workbook(content.as_py())[1] for content in batch.column("content")]
+        yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(reasons, pa.string())], names=["path", "reason"])
+
+
 def _screen_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         contents = batch.column("content").to_pylist()
@@ -267,27 +275,23 @@ def ods_scan(landed: DataFrame) -> DataFrame:
 
 
 def scan_quarantine(manifest: DataFrame, landed: DataFrame, cells: DataFrame,
-                    decoded: DataFrame | None = None) -> DataFrame:
+                    status: DataFrame | None = None) -> DataFrame:
     """Listed workbooks that cannot yield long rows, with the reason.
 
     'missing' when neither the landed files nor the cell table hold the path;
     otherwise the payload kind or 'unreadable' for a landed file that does not
-    decode. Paths the cell table already holds are never quarantined.
+    decode. Paths the cell table already holds are never quarantined. `status` gives
+    the reasons of files that were decoded before; without it, the listed files that
+    the cell table lacks are read here.
     """
     c = F.col
-    first = F.min("file_ord")
-    listed = manifest.groupBy("path").agg(first.alias("file_ord"))
-    in_cells = cells.select("path").distinct().withColumn("_in_cells", F.lit(True))
-    if decoded is None:
-        decoded = decode_files(landed)
-    landed_paths = landed.select("path", F.lit(True).alias("_landed"))
-    bad = file_status(decoded)
-    joined = (
-        listed.join(in_cells, "path", "left")
-        .join(landed_paths, "path", "left")
-        .join(bad, "path", "left")
-    )
-    reason = F.when(c("_in_cells").isNotNull(), None).when(c("_landed").isNull(), "missing").otherwise(c("reason"))
-    return joined.withColumn("reason", reason).filter(c("reason").isNotNull()).select(
-        "path", c("file_ord").cast("bigint").alias("file_ord"), "reason"
-    )
+    listed = manifest.groupBy("path").agg(F.min("file_ord").cast("bigint").alias("file_ord"))
+    awaited = listed.join(cells.select("path").distinct(), "path", "left_anti")
+    if status is None:
+        files = landed.select("path", "content").join(awaited.select("path"), "path", "left_semi")
+        status = files.mapInArrow(_status_batches, "path string, reason string")
+    arrived = landed.select("path", F.lit(True).alias("_landed"))
+    reason = F.when(c("_landed").isNull(), "missing").otherwise(c("reason"))
+    return awaited.join(arrived, "path", "left").join(status, "path", "left").select(
+        "path", "file_ord", reason.alias("reason")
+    ).filter(c("reason").isNotNull())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mensura.operators import reshape
 from mensura.sources import ods
-from mensura.streaming.feed_stream import _run, file_stream
+from mensura.streaming.feed_stream import file_stream, folder_exists, run_stream
 
 LANDED_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 
@@ -29,14 +29,8 @@ def read_landed_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return file_stream(spark, LANDED_SCHEMA, path, max_files_per_trigger)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def stream_workbooks(spark: SparkSession, stream: DataFrame, manifest: DataFrame, out: str,
-                     checkpoint: str) -> DataFrame:
+                     checkpoint: str, trigger: dict | None = None) -> DataFrame:
     """Keep the long table under `out/long` current as workbooks land; returns it."""
     processed_path = os.path.join(out, "processed")
     listing = manifest.select("path").distinct()
@@ -46,7 +40,7 @@ def stream_workbooks(spark: SparkSession, stream: DataFrame, manifest: DataFrame
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = batch.join(listing, "path", "left_semi")
-        if _exists(spark, processed_path):
+        if folder_exists(spark, processed_path):
             done = spark.read.parquet(processed_path).filter(F.col("batch") != batch_id)
             files = files.join(done.select("path", "modification_time"), ["path", "modification_time"], "left_anti")
         newest = files.groupBy("path").agg(F.max("modification_time").alias("modification_time"))
@@ -65,9 +59,9 @@ def stream_workbooks(spark: SparkSession, stream: DataFrame, manifest: DataFrame
             batch_dir("processed", batch_id)
         )
 
-    _run(stream, checkpoint, handle)
+    run_stream(stream, checkpoint, handle, trigger)
     long_path = os.path.join(out, "long")
-    if not _exists(spark, long_path):
+    if not folder_exists(spark, long_path):
         return spark.createDataFrame([], reshape.LONG_SCHEMA)
     newest = spark.read.parquet(processed_path).groupBy("path").agg(
         F.max_by("batch", F.struct("modification_time", "batch")).alias("batch")

@@ -43,7 +43,7 @@ def test_ingest_quarantines_bad_files_and_normalizes(spark, workdir):
     landed, manifest = _inputs(spark)
     out = workbooks.ingest_workbooks(spark, landed, manifest, workdir)
     quarantine = dict(out.quarantine.select("path", "reason").collect())
-    assert quarantine == {X.HTML: "html", X.TRUNCATED: "damaged", X.BROKEN_XML: "unreadable"}
+    assert quarantine == {X.HTML: "html", X.TRUNCATED: "damaged", X.BROKEN_XML: "unreadable", X.MISSING: "missing"}
     missing = ods.scan_quarantine(manifest, landed, spark.createDataFrame([], ods.CELL_SCHEMA))
     assert dict(missing.select("path", "reason").collect())[X.MISSING] == "missing"
     long = out.long
