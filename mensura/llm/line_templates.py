@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mensura.llm.tables import settle
+from mensura.llm.tables import join_groups, settle
 
 FIELD = "<*>"
 
@@ -86,17 +86,19 @@ def recurring_lines(
         "leaf-lines",
     )
     each = lines.select("leaf", "template", "n", F.size("tokens").alias("size"), F.posexplode("tokens").alias("at", "token"))
-    weight = lines.groupBy("leaf").agg(F.sum("n").alias("all"))
-    constant = (
-        each.groupBy("leaf", "size", "at", "token").agg(F.sum("n").alias("n")).join(weight, "leaf")
-        .filter((F.col("n") >= prevailing * F.col("all")) & (F.col("token") != FIELD))
+    weight = lines.groupBy("leaf").agg(F.sum("n").alias("all"), F.count("*").alias("lines"))
+    weight, total = settle(weight, "leaf-weights"), lines.count()
+    tokens = each.groupBy("leaf", "size", "at", "token").agg(F.sum("n").alias("n"))
+    constant = join_groups(tokens, weight, "leaf", "lines", total).filter(
+        (F.col("n") >= prevailing * F.col("all")) & (F.col("token") != FIELD)
     )
     shapes = (
         constant.groupBy("leaf", "size").agg(F.map_from_entries(F.collect_list(F.struct("at", "token"))).alias("shape"))
         .filter(F.size("shape") >= min_constant * F.col("size")).select("leaf", "shape")
     )
+    shapes = settle(shapes.join(weight.select("leaf", "lines"), "leaf"), "shapes")
     fits = F.forall(F.map_entries("shape"), lambda e: F.get("tokens", e["key"]) == e["value"])
-    general = lines.join(shapes, "leaf").filter(fits).select("leaf", "template")
+    general = join_groups(lines, shapes, "leaf", "lines", total).filter(fits).select("leaf", "template")
     recurring = (
         rest.join(general, ["leaf", "template"]).groupBy("leaf")
         .agg(F.count_distinct("text_hash").alias("texts"), F.count_distinct("body").alias("bodies"))

@@ -11,10 +11,11 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mensura.session import stored as settle
 
-__all__ = ["Memo", "column_types", "settle", "slices"]
+__all__ = ["Memo", "column_types", "join_groups", "settle", "slices"]
 
 
 def slices(column: pa.Array, most_bytes: int = 8_000_000) -> Iterator[tuple[int, list[bytes]]]:
@@ -54,3 +55,16 @@ class Memo(dict):
 def column_types(df: DataFrame, *names: str) -> str:
     """The named columns of `df` as a schema string, for functions that return them unchanged."""
     return ", ".join(f"`{n}` {df.schema[n].dataType.simpleString()}" for n in names)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int, most: int = 1000) -> DataFrame:
+    """Join `rows` with `groups`, which has one row for a `key`, without moving large groups into one task.
+
+    Column `size` of `groups` is a group's share of `total`, and is left out of the
+    result. Fewer than `most` groups can have more than 1/`most` of the total: these
+    are broadcast, and their rows stay where they are. The others are shuffled.
+    """
+    is_large = F.col(size) * most > total
+    large, small = F.broadcast(groups.filter(is_large).drop(size)), groups.filter(~is_large).drop(size)
+    others = rows.join(large, key, "left_anti")
+    return rows.join(large, key).unionByName(others.join(small, key))
