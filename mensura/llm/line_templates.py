@@ -39,7 +39,7 @@ def _lines(docs: DataFrame, depth: int) -> DataFrame:
     return (
         whole.select("doc_id", "text_hash", "body", F.inline("parsed"))
         .filter(F.size("tokens") > 0)
-        .select("doc_id", "text_hash", "body", "line", "tokens",
+        .select("doc_id", "text_hash", "body",
                 F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)).alias("leaf"),
                 F.xxhash64("tokens").alias("template"), F.xxhash64("line").alias("line_hash"))
     )
@@ -71,8 +71,7 @@ def recurring_lines(
     prevails, in a share of `prevailing` of its documents, at `min_constant` of
     the positions.
     """
-    parsed = _lines(docs, depth)
-    index = settle(parsed.drop("line", "tokens"), "lines")
+    index = settle(_lines(docs, depth), "lines")
     exact = _variety(index, "template").filter(_recurs(min_documents, min_variety)).select("template")
     exact = settle(exact, "templates")
 
@@ -80,9 +79,16 @@ def recurring_lines(
     rest = index.join(exact, "template", "left_anti")
     leaves = _variety(rest, "leaf").filter(_recurs(min_documents, min_variety)).select("leaf", "texts")
     leaves = settle(leaves, "leaves")
+    # All lines of a template have the same tokens: one line of each is read again.
+    templates = settle(
+        rest.join(leaves, "leaf", "left_semi").groupBy("leaf", "template")
+        .agg(F.count_distinct("text_hash").alias("n"), F.min("line_hash").alias("line_hash")),
+        "leaf-templates",
+    )
+    every = docs.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("line_hash", F.xxhash64("line"))
+    examples = every.join(templates, "line_hash", "left_semi").groupBy("line_hash").agg(F.min("line").alias("line"))
     lines = settle(
-        parsed.join(leaves, "leaf", "left_semi").join(exact, "template", "left_anti")
-        .groupBy("leaf", "template").agg(F.first("tokens").alias("tokens"), F.count_distinct("text_hash").alias("n")),
+        templates.join(examples, "line_hash").select("leaf", "template", "n", _tokens(F.col("line")).alias("tokens")),
         "leaf-lines",
     )
     each = lines.select("leaf", "template", "n", F.size("tokens").alias("size"), F.posexplode("tokens").alias("at", "token"))
