@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mensura.llm.components import components
-from mensura.llm.tables import column_types, settle, slices
+from mensura.llm.tables import column_types, join_groups, settle, slices
 
 BITS = 64
 
@@ -146,18 +146,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
     only if no row that they reach has a doc_id. Repeated rows stay repeated.
     """
     marks = settle(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = settle(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "fingerprints")
+    counted = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
+    distinct = settle(counted, "fingerprints")
     roots = components(links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     linked = distinct.join(roots, "fingerprint")
     # The root itself has no row in `roots`.
     tops = distinct.join(roots.select(F.col("root").alias("fingerprint")).distinct(), "fingerprint")
-    members = linked.union(tops.withColumn("root", F.col("fingerprint")))
-    least = members.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    moved = members.join(least, "root").select("fingerprint", "component_id")
+    members = settle(linked.union(tops.withColumn("root", F.col("fingerprint"))), "members")
+    least = members.groupBy("root").agg(F.min("least_id").alias("component_id"), F.count("*").alias("members"))
+    moved = join_groups(members, least, "root", "members", members.count()).select("fingerprint", "component_id")
     group = distinct.join(moved, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "least_id").alias("component_id")
+        "fingerprint", "copies", F.coalesce("component_id", "least_id").alias("component_id")
     )
-    return marks.join(group, "fingerprint").select(
+    return join_groups(marks, settle(group, "groups"), "fingerprint", "copies", marks.count()).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
