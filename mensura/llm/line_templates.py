@@ -9,6 +9,8 @@ position it is a constant of the leaf's own template, elsewhere a field.
 A template is boilerplate if it recurs in many documents that have little else
 in common. Copies of one document share all their lines, so documents are counted
 by their longest line: a group of copies counts about once, however large it is.
+The line under test says nothing about the rest of its document: where it is the
+longest itself, the second longest counts.
 
 Everything here is a DataFrame expression.
 """
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from mensura.llm.tables import join_groups, settle
 
 FIELD = "<*>"
+BLANKS = " \t\n\v\f\r"
 
 
 def _tokens(line: Column) -> Column:
@@ -32,14 +35,19 @@ def _tokens(line: Column) -> Column:
 def _lines(docs: DataFrame, depth: int) -> DataFrame:
     """One row per document and distinct line that has a token."""
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    longest = F.array_max(F.transform(lines, lambda x: F.struct(F.length(x), F.xxhash64(x))))
+    sizes = F.transform(lines, lambda x: F.struct(F.length(F.btrim(x, F.lit(BLANKS))).alias("size"), F.xxhash64(x).alias("hash")))
     parsed = F.transform(F.array_distinct(lines), lambda x: F.struct(x.alias("line"), _tokens(x).alias("tokens")))
     # All that belongs to the document is computed below the generator, not once a line.
-    whole = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), longest["col2"].alias("body"), parsed.alias("parsed"))
+    whole = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sizes.alias("sizes"), parsed.alias("parsed"))
+    whole = whole.withColumn("top", F.array_max("sizes"))
+    others = F.filter("sizes", lambda x: (x["size"] > 0) & (x["hash"] != F.col("top.hash")))
+    whole = whole.select("doc_id", "text_hash", "parsed", F.col("top.hash").alias("longest"), F.array_max(others)["hash"].alias("second"))
+    # A document of one line is only told apart by that line.
+    is_longest = (F.xxhash64("line") == F.col("longest")) & F.col("second").isNotNull()
     return (
-        whole.select("doc_id", "text_hash", "body", F.inline("parsed"))
+        whole.select("doc_id", "text_hash", "longest", "second", F.inline("parsed"))
         .filter(F.size("tokens") > 0)
-        .select("doc_id", "text_hash", "body",
+        .select("doc_id", "text_hash", F.when(is_longest, F.col("second")).otherwise(F.col("longest")).alias("body"),
                 F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)).alias("leaf"),
                 F.xxhash64("tokens").alias("template"), F.xxhash64("line").alias("line_hash"))
     )
@@ -66,7 +74,7 @@ def recurring_lines(
     """(doc_id, line_hash) of every line of `docs` whose template is boilerplate.
 
     A template is boilerplate if it occurs in at least `min_documents` documents
-    with different longest lines, and these are at least `min_variety` of the
+    whose longest other lines differ, and these are at least `min_variety` of the
     different texts that hold it. A leaf has a template of its own if some token
     prevails, in a share of `prevailing` of its documents, at `min_constant` of
     the positions.

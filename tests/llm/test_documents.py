@@ -235,3 +235,11 @@ def test_recurring_lines_go_and_copies_stay(spark):
     got = {r.doc_id: r for r in line_templates.drop_recurring_lines(make(spark, texts), counts=True).collect()}
     assert all(got[i].text == body[i] and got[i].n_dropped == 3 for i in range(60))
     assert all(got[100 + i].text == copies and got[100 + i].n_dropped == 0 for i in range(50))
+
+
+def test_a_shared_line_goes_where_it_is_the_longest(spark):
+    rng = random.Random(10)
+    notice = " ".join(words(rng, 90))
+    posts = [" ".join(words(rng, 12)) for _ in range(40)]
+    got = line_templates.drop_recurring_lines(make(spark, [(i, f"{p}\n\n{notice}") for i, p in enumerate(posts)])).collect()
+    assert {r.doc_id: r.text for r in got} == {i: f"{p}\n" for i, p in enumerate(posts)}
