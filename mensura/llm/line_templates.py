@@ -8,7 +8,8 @@ position it is a constant of the leaf's own template, elsewhere a field.
 
 A template is boilerplate if it recurs in many documents that have little else
 in common. Copies of one document share all their lines, so documents are counted
-by their longest line: a group of copies counts about once, however large it is.
+by their longest line, edited copies of which are one: a group of copies counts
+about once, however large it is, and never outweighs other documents.
 The line under test says nothing about the rest of its document: where it is the
 longest itself, the second longest counts.
 
@@ -24,6 +25,7 @@ from mensura.llm.tables import join_groups, settle
 
 FIELD = "<*>"
 BLANKS = " \t\n\v\f\r"
+RUN, KEYS = 4, 8  # words in a run, and hashes of runs by which a line is known
 
 
 def _tokens(line: Column) -> Column:
@@ -32,16 +34,23 @@ def _tokens(line: Column) -> Column:
     return F.when(line.rlike("[0-9]"), masked).otherwise(tokens)
 
 
+def _longest_two(docs: DataFrame) -> DataFrame:
+    """`docs` with the hashes of the longest and the second longest line of each text."""
+    sizes = F.transform(
+        F.split(F.coalesce("text", F.lit("")), "\n"),
+        lambda x: F.struct(F.length(F.btrim(x, F.lit(BLANKS))).alias("size"), F.xxhash64(x).alias("hash")),
+    )
+    whole = docs.withColumn("sizes", sizes).withColumn("top", F.array_max("sizes"))
+    others = F.filter("sizes", lambda x: (x["size"] > 0) & (x["hash"] != F.col("top.hash")))
+    return whole.select(*docs.columns, F.col("top.hash").alias("longest"), F.array_max(others)["hash"].alias("second"))
+
+
 def _lines(docs: DataFrame, depth: int) -> DataFrame:
     """One row per document and distinct line that has a token."""
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    sizes = F.transform(lines, lambda x: F.struct(F.length(F.btrim(x, F.lit(BLANKS))).alias("size"), F.xxhash64(x).alias("hash")))
-    parsed = F.transform(F.array_distinct(lines), lambda x: F.struct(x.alias("line"), _tokens(x).alias("tokens")))
+    lines = F.array_distinct(F.split(F.coalesce("text", F.lit("")), "\n"))
+    parsed = F.transform(lines, lambda x: F.struct(x.alias("line"), _tokens(x).alias("tokens")))
     # All that belongs to the document is computed below the generator, not once a line.
-    whole = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sizes.alias("sizes"), parsed.alias("parsed"))
-    whole = whole.withColumn("top", F.array_max("sizes"))
-    others = F.filter("sizes", lambda x: (x["size"] > 0) & (x["hash"] != F.col("top.hash")))
-    whole = whole.select("doc_id", "text_hash", "parsed", F.col("top.hash").alias("longest"), F.array_max(others)["hash"].alias("second"))
+    whole = _longest_two(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), "longest", "second", parsed.alias("parsed"))
     # A document of one line is only told apart by that line.
     is_longest = (F.xxhash64("line") == F.col("longest")) & F.col("second").isNotNull()
     return (
@@ -53,14 +62,44 @@ def _lines(docs: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _recurs(min_documents: int, min_variety: float) -> Column:
-    return (F.col("bodies") >= min_documents) & (F.col("bodies") >= min_variety * F.col("texts"))
+def _families(docs: DataFrame) -> DataFrame:
+    """(body, family) of the lines by which documents are counted: edited copies of a line are one family.
 
-
-def _variety(lines: DataFrame, *by: str) -> DataFrame:
-    return lines.groupBy(*by).agg(
-        F.count_distinct("text_hash").alias("texts"), F.count_distinct("body").alias("bodies")
+    A line is known by the least hashes of its runs of words, of which an edit
+    changes few. Its family is the one of these that most lines have. Lines under
+    three runs' length are left out: too little of them survives an edit.
+    """
+    lines = F.filter(F.split("text", "\n"), lambda x: F.xxhash64(x).isin(F.col("longest"), F.col("second")))
+    line = _longest_two(docs.select("text")).select(F.explode(F.array_distinct(lines)).alias("line"))
+    # Scripts of three bytes a letter mostly write no spaces: their letters are taken for words.
+    is_dense = F.octet_length("line") > 2 * F.length("line")
+    words = F.when(is_dense, F.split("line", "")).otherwise(F.split("line", r"[\x20\x09-\x0D]+"))
+    words = line.select(F.xxhash64("line").alias("body"), words.alias("words")).filter(F.size("words") >= 3 * RUN)
+    runs = F.transform("words", lambda w, i: F.xxhash64(w, *[F.get("words", i + k) for k in range(1, RUN)]))
+    runs = F.slice(runs, 1, F.size("words") - (RUN - 1))
+    known = words.select("body", F.slice(F.sort_array(F.array_distinct(runs)), 1, KEYS).alias("keys"))
+    each = settle(known.dropDuplicates(["body"]).select("body", F.explode("keys").alias("key")), "line-keys")
+    common = each.groupBy("key").agg(F.count("*").alias("held"), F.count("*").alias("size"))
+    best = F.max(F.struct("held", "key"))["key"]
+    return join_groups(each, common, "key", "size", each.count()).groupBy("body").agg(best.alias("family"))
+
+
+def _recurring(lines: DataFrame, by: str, families: DataFrame, min_documents: int, min_variety: float) -> DataFrame:
+    """The values of `by` that recur in many documents with little else in common.
+
+    A family of documents counts once, however many edited copies it has. Documents
+    without a family count if nearly all their texts differ in the longest other line.
+    """
+    often = lines.groupBy(by).agg(F.count_distinct("body").alias("bodies")).filter(F.col("bodies") >= min_documents)
+    bodies = lines.join(often, by, "left_semi").groupBy(by, "body").agg(F.count_distinct("text_hash").alias("texts"))
+    is_single = F.col("family").isNull()
+    counts = bodies.join(families, "body", "left").groupBy(by).agg(
+        F.count_distinct("family").alias("families"),
+        F.count_if(is_single).alias("singles"),
+        F.coalesce(F.sum(F.when(is_single, F.col("texts"))), F.lit(0)).alias("texts"),
     )
+    singles = F.when(F.col("singles") >= min_variety * F.col("texts"), F.col("singles")).otherwise(0)
+    return counts.filter(F.col("families") + singles >= min_documents).select(by)
 
 
 def recurring_lines(
@@ -74,19 +113,18 @@ def recurring_lines(
     """(doc_id, line_hash) of every line of `docs` whose template is boilerplate.
 
     A template is boilerplate if it occurs in at least `min_documents` documents
-    whose longest other lines differ, and these are at least `min_variety` of the
-    different texts that hold it. A leaf has a template of its own if some token
+    whose longest other lines differ by more than edits. Where these lines are too
+    short to tell, they must differ in at least `min_variety` of the texts. A leaf has a template of its own if some token
     prevails, in a share of `prevailing` of its documents, at `min_constant` of
     the positions.
     """
     index = settle(_lines(docs, depth), "lines")
-    exact = _variety(index, "template").filter(_recurs(min_documents, min_variety)).select("template")
-    exact = settle(exact, "templates")
+    families = settle(_families(docs), "families")
+    exact = settle(_recurring(index, "template", families, min_documents, min_variety), "templates")
 
     # Leaves that recur although none of their exact templates does.
     rest = index.join(exact, "template", "left_anti")
-    leaves = _variety(rest, "leaf").filter(_recurs(min_documents, min_variety)).select("leaf", "texts")
-    leaves = settle(leaves, "leaves")
+    leaves = settle(_recurring(rest, "leaf", families, min_documents, min_variety), "leaves")
     # All lines of a template have the same tokens: one line of each is read again.
     templates = settle(
         rest.join(leaves, "leaf", "left_semi").groupBy("leaf", "template")
@@ -113,11 +151,7 @@ def recurring_lines(
     shapes = settle(shapes.join(weight.select("leaf", "lines"), "leaf"), "shapes")
     fits = F.forall(F.map_entries("shape"), lambda e: F.get("tokens", e["key"]) == e["value"])
     general = join_groups(lines, shapes, "leaf", "lines", total).filter(fits).select("leaf", "template")
-    recurring = (
-        rest.join(general, ["leaf", "template"]).groupBy("leaf")
-        .agg(F.count_distinct("text_hash").alias("texts"), F.count_distinct("body").alias("bodies"))
-        .filter(_recurs(min_documents, min_variety)).select("leaf")
-    )
+    recurring = _recurring(rest.join(general, ["leaf", "template"], "left_semi"), "leaf", families, min_documents, min_variety)
     dropped = exact.union(general.join(recurring, "leaf", "left_semi").select("template"))
     return index.join(dropped, "template").select("doc_id", "line_hash")
 

@@ -243,3 +243,18 @@ def test_a_shared_line_goes_where_it_is_the_longest(spark):
     posts = [" ".join(words(rng, 12)) for _ in range(40)]
     got = line_templates.drop_recurring_lines(make(spark, [(i, f"{p}\n\n{notice}") for i, p in enumerate(posts)])).collect()
     assert {r.doc_id: r.text for r in got} == {i: f"{p}\n" for i, p in enumerate(posts)}
+
+
+def test_edited_copies_neither_save_a_footer_nor_lose_their_text(spark):
+    rng = random.Random(11)
+    footer = "Subscribe to our weekly letter"
+    bodies = [" ".join(words(rng, 40)) for _ in range(30)]
+    page = [words(rng, n) for n in (60, 50, 30, 20)]
+    texts = [(i, f"{b}\n{footer}") for i, b in enumerate(bodies)]
+    for i in range(100, 400):  # each copy has one changed word in any of its lines
+        copy = [list(line) for line in page]
+        line = rng.choice(copy)
+        line[rng.randrange(len(line))] = words(rng, 1)[0]
+        texts.append((i, "\n".join([*map(" ".join, copy), footer])))
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(make(spark, texts)).collect()}
+    assert got == {i: t.removesuffix(f"\n{footer}") for i, t in texts}
