@@ -116,7 +116,7 @@ def recurring_lines(
     whose longest other lines differ by more than edits. Where these lines are too
     short to tell, they must differ in at least `min_variety` of the texts. A leaf has a template of its own if some token
     prevails, in a share of `prevailing` of its documents, at `min_constant` of
-    the positions.
+    the positions after the first `depth`, which are the same in all its lines.
     """
     index = settle(_lines(docs, depth), "lines")
     families = settle(_families(docs), "families")
@@ -145,8 +145,9 @@ def recurring_lines(
         (F.col("n") >= prevailing * F.col("all")) & (F.col("token") != FIELD)
     )
     shapes = (
-        constant.groupBy("leaf", "size").agg(F.map_from_entries(F.collect_list(F.struct("at", "token"))).alias("shape"))
-        .filter(F.size("shape") >= min_constant * F.col("size")).select("leaf", "shape")
+        constant.filter(F.col("at") >= depth)
+        .groupBy("leaf", "size").agg(F.map_from_entries(F.collect_list(F.struct("at", "token"))).alias("shape"))
+        .filter(F.size("shape") >= min_constant * (F.col("size") - depth)).select("leaf", "shape")
     )
     shapes = settle(shapes.join(weight.select("leaf", "lines"), "leaf"), "shapes")
     fits = F.forall(F.map_entries("shape"), lambda e: F.get("tokens", e["key"]) == e["value"])

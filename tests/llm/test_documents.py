@@ -258,3 +258,10 @@ def test_edited_copies_neither_save_a_footer_nor_lose_their_text(spark):
         texts.append((i, "\n".join([*map(" ".join, copy), footer])))
     got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(make(spark, texts)).collect()}
     assert got == {i: t.removesuffix(f"\n{footer}") for i, t in texts}
+
+
+def test_headings_that_begin_alike_stay(spark):
+    rng = random.Random(12)
+    texts = [(i, f"How to make {words(rng, 1)[0]}\nHow to make {' '.join(words(rng, 2))}\n{' '.join(words(rng, 40))}") for i in range(40)]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(make(spark, texts)).collect()}
+    assert got == dict(texts)
