@@ -2,9 +2,10 @@
 
 Lines are sorted into a tree by their number of tokens and their leading tokens,
 where every token with a digit counts as a variable field. Below a leaf, lines
-that agree in all constant tokens share a template. A leaf's lines may also
-differ in fields without digits, such as names: where one token prevails at a
-position it is a constant of the leaf's own template, elsewhere a field.
+that agree in all constant tokens share a template. Lines may also differ in
+fields without digits, such as names. So a leaf is split further, first by the
+rarest token that looks constant in a line, which parts the templates of the leaf,
+then by all tokens that are constant among the lines that are left together.
 
 A template is boilerplate if it recurs in many documents that have little else
 in common. Copies of one document share all their lines, so documents are counted
@@ -102,6 +103,27 @@ def _recurring(lines: DataFrame, by: str, families: DataFrame, min_documents: in
     return counts.filter(F.col("families") + singles >= min_documents).select(by)
 
 
+def _split(lines: DataFrame, depth: int, prevailing: float, min_constant: float, by: str) -> DataFrame:
+    """`lines` in finer leaves: by the rarest constant of each line (`anchor`) or by all of them (`shape`).
+
+    A line's constants are the tokens after the first `depth` that its leaf holds
+    most often at their places: at least a share of `min_constant`, and all others
+    about as frequent. Lines without digit-free tokens enough are left out.
+    """
+    each = lines.select("leaf", "template", "n", F.posexplode("tokens").alias("at", "token"))
+    each = each.filter((F.col("at") >= depth) & (F.col("token") != FIELD))
+    each = settle(each.select("template", "n", "at", F.xxhash64("leaf", "at", "token").alias("place")), "places")
+    common = each.groupBy("place").agg(F.sum("n").alias("held"), F.count("*").alias("size"))
+    places = join_groups(each, common, "place", "size", each.count()).groupBy("template").agg(
+        F.sort_array(F.collect_list(F.struct("held", "at", "place")), asc=False).alias("places")
+    )
+    least = F.greatest(F.lit(1), F.ceil(min_constant * (F.size("tokens") - depth))).cast("int")
+    found = lines.join(places, "template").withColumn("least", F.get("places", least - 1)["held"]).filter("least is not null")
+    constants = F.filter("places", lambda p: p["held"] >= prevailing * F.col("least"))
+    leaf = F.array_min(constants)["place"] if by == "anchor" else F.xxhash64(F.sort_array(F.transform(constants, lambda p: p["place"])))
+    return found.select(leaf.alias("leaf"), "template", "n", "tokens")
+
+
 def recurring_lines(
     docs: DataFrame,
     min_documents: int = 10,
@@ -114,9 +136,11 @@ def recurring_lines(
 
     A template is boilerplate if it occurs in at least `min_documents` documents
     whose longest other lines differ by more than edits. Where these lines are too
-    short to tell, they must differ in at least `min_variety` of the texts. A leaf has a template of its own if some token
-    prevails, in a share of `prevailing` of its documents, at `min_constant` of
-    the positions after the first `depth`, which are the same in all its lines.
+    short to tell, they must differ in at least `min_variety` of the texts. Lines
+    of a leaf also share a template if they agree in a share of `min_constant` of
+    the tokens after the first `depth`. A token is constant if it is at least
+    `prevailing` times as frequent at its place as the others of that share. A leaf
+    can hold any number of templates, among any number of other lines.
     """
     index = settle(_lines(docs, depth), "lines")
     families = settle(_families(docs), "families")
@@ -128,7 +152,7 @@ def recurring_lines(
     # All lines of a template have the same tokens: one line of each is read again.
     templates = settle(
         rest.join(leaves, "leaf", "left_semi").groupBy("leaf", "template")
-        .agg(F.count_distinct("text_hash").alias("n"), F.min("line_hash").alias("line_hash")),
+        .agg(F.count_distinct("body").alias("n"), F.min("line_hash").alias("line_hash")),
         "leaf-templates",
     )
     every = docs.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("line_hash", F.xxhash64("line"))
@@ -137,23 +161,10 @@ def recurring_lines(
         templates.join(examples, "line_hash").select("leaf", "template", "n", _tokens(F.col("line")).alias("tokens")),
         "leaf-lines",
     )
-    each = lines.select("leaf", "template", "n", F.size("tokens").alias("size"), F.posexplode("tokens").alias("at", "token"))
-    weight = lines.groupBy("leaf").agg(F.sum("n").alias("all"), F.count("*").alias("lines"))
-    weight, total = settle(weight, "leaf-weights"), lines.count()
-    tokens = each.groupBy("leaf", "size", "at", "token").agg(F.sum("n").alias("n"))
-    constant = join_groups(tokens, weight, "leaf", "lines", total).filter(
-        (F.col("n") >= prevailing * F.col("all")) & (F.col("token") != FIELD)
-    )
-    shapes = (
-        constant.filter(F.col("at") >= depth)
-        .groupBy("leaf", "size").agg(F.map_from_entries(F.collect_list(F.struct("at", "token"))).alias("shape"))
-        .filter(F.size("shape") >= min_constant * (F.col("size") - depth)).select("leaf", "shape")
-    )
-    shapes = settle(shapes.join(weight.select("leaf", "lines"), "leaf"), "shapes")
-    fits = F.forall(F.map_entries("shape"), lambda e: F.get("tokens", e["key"]) == e["value"])
-    general = join_groups(lines, shapes, "leaf", "lines", total).filter(fits).select("leaf", "template")
-    recurring = _recurring(rest.join(general, ["leaf", "template"], "left_semi"), "leaf", families, min_documents, min_variety)
-    dropped = exact.union(general.join(recurring, "leaf", "left_semi").select("template"))
+    branches = settle(_split(lines, depth, prevailing, min_constant, "anchor"), "branches")
+    shapes = settle(_split(branches, depth, prevailing, min_constant, "shape").select("template", F.col("leaf").alias("shape")), "shapes")
+    recurring = _recurring(rest.join(shapes, "template"), "shape", families, min_documents, min_variety)
+    dropped = exact.union(shapes.join(recurring, "shape", "left_semi").select("template"))
     return index.join(dropped, "template").select("doc_id", "line_hash")
 
 

@@ -265,3 +265,17 @@ def test_headings_that_begin_alike_stay(spark):
     texts = [(i, f"How to make {words(rng, 1)[0]}\nHow to make {' '.join(words(rng, 2))}\n{' '.join(words(rng, 40))}") for i in range(40)]
     got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(make(spark, texts)).collect()}
     assert got == dict(texts)
+
+
+def test_templates_that_begin_alike_are_told_apart(spark):
+    rng = random.Random(13)
+    names = [words(rng, 1)[0] for _ in range(60)]
+    kinds = ["Sent in by {} for the garden pages", "Sent in by {} from our travel desk", "Sent in by {}"]
+    texts, want = [], {}
+    for i in range(180):  # a third of the lines are ordinary ones of the same length and beginning
+        body = " ".join(words(rng, 40))
+        line = kinds[i % 3].format(names[i // 3]) + (" " + " ".join(words(rng, 4)) if i % 3 == 2 else "")
+        texts.append((i, f"{body}\n{line}"))
+        want[i] = texts[-1][1] if i % 3 == 2 else body
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(make(spark, texts)).collect()}
+    assert got == want
