@@ -88,11 +88,14 @@ def _families(docs: DataFrame) -> DataFrame:
 def _recurring(lines: DataFrame, by: str, families: DataFrame, min_documents: int, min_variety: float) -> DataFrame:
     """The values of `by` that recur in many documents with little else in common.
 
+    `lines` is read several times, so it should be a settled table.
+
     A family of documents counts once, however many edited copies it has. Documents
     without a family count if nearly all their texts differ in the longest other line.
     """
-    often = lines.groupBy(by).agg(F.count_distinct("body").alias("bodies")).filter(F.col("bodies") >= min_documents)
-    bodies = lines.join(often, by, "left_semi").groupBy(by, "body").agg(F.count_distinct("text_hash").alias("texts"))
+    often = lines.groupBy(by).agg(F.count_distinct("body").alias("bodies"), F.count("*").alias("size"))
+    often = settle(often.filter(F.col("bodies") >= min_documents).select(by, "size"), "often")
+    bodies = join_groups(lines, often, by, "size", lines.count()).groupBy(by, "body").agg(F.count_distinct("text_hash").alias("texts"))
     is_single = F.col("family").isNull()
     counts = bodies.join(families, "body", "left").groupBy(by).agg(
         F.count_distinct("family").alias("families"),
@@ -147,7 +150,7 @@ def recurring_lines(
     exact = settle(_recurring(index, "template", families, min_documents, min_variety), "templates")
 
     # Leaves that recur although none of their exact templates does.
-    rest = index.join(exact, "template", "left_anti")
+    rest = settle(index.join(exact, "template", "left_anti").drop("doc_id"), "other-lines")
     leaves = settle(_recurring(rest, "leaf", families, min_documents, min_variety), "leaves")
     # All lines of a template have the same tokens: one line of each is read again.
     templates = settle(
@@ -163,7 +166,8 @@ def recurring_lines(
     )
     branches = settle(_split(lines, depth, prevailing, min_constant, "anchor"), "branches")
     shapes = settle(_split(branches, depth, prevailing, min_constant, "shape").select("template", F.col("leaf").alias("shape")), "shapes")
-    recurring = _recurring(rest.join(shapes, "template"), "shape", families, min_documents, min_variety)
+    shaped = settle(rest.join(shapes, "template").select("text_hash", "body", "shape"), "shaped-lines")
+    recurring = _recurring(shaped, "shape", families, min_documents, min_variety)
     dropped = exact.union(shapes.join(recurring, "shape", "left_semi").select("template"))
     return index.join(dropped, "template").select("doc_id", "line_hash")
 
