@@ -360,7 +360,7 @@ def _fresh_warehouse(spark: SparkSession, purpose: str) -> W.Warehouse:
 def _snapshot_warehouse(spark: SparkSession, root: str, purpose: str) -> W.Warehouse:
     """A scratch warehouse seeded with a copy of the snapshot tables in `root`."""
     wh = _fresh_warehouse(spark, purpose)
-    wh.seed_from(T.read_star(spark, root))
+    wh.replace(T.read_star(spark, root))
     return wh
 
 

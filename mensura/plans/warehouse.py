@@ -1,27 +1,34 @@
-"""Loading the star schema into catalog tables, and publishing the report view.
-
-The warehouse is five Parquet catalog tables under one folder. Key lengths
-(100 code points for entities, 10 for services) are audited by
-check_constraints rather than enforced on insert, so an over-long name is
-loaded and reported instead of failing the whole load. Dimensions only
-ever grow: members already present keep their ids, unseen ones are appended
-after the current maximum. A table is replaced by writing its new rows to a
-folder of their own and then pointing the table there: if the write fails, the
-table still holds its earlier rows, and the view over it goes on working.
-
-Order of a load: write the facts aside, audit, append dimensions, then show the new
-facts, so a failed run can simply be run again. Every input that is read from the tables being
-written is first materialized under the run's staging folder.
+"""Loading the star schema into a warehouse folder, and publishing the report view.
+
+The five tables are Parquet folders. Every write makes a new folder; one row
+appended to the `_versions` table then names the folders that hold the current
+rows of all five tables. That row is the only step by which a load, a merge or a
+repair takes effect, so one that stops at any point leaves every table as it was,
+and can simply be run again. Facts are kept by indicator: a merge writes only the
+indicators it touches and names the earlier folders for the others.
+
+For SQL, the catalog holds a view of each table under its name, pointed to the
+current folders after each change. A session that opens an existing warehouse
+folder finds its tables there, whatever its catalog remembers. One job at a time
+may write to a warehouse.
+
+Key lengths (100 code points for entities, 10 for services) are audited by
+check_constraints rather than enforced on writes, so an over-long name is loaded
+and reported instead of failing the whole load. Loads only ever add members to
+the dimensions: present ones keep their ids, unseen ones come after the maximum.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mensura import FLAGSHIP_INDICATOR
 from mensura.functions.ranking import global_rank
@@ -40,9 +47,11 @@ TABLES = {
         "One indicator value per entity, service and month",
     ),
 }
-# Facts are partitioned by indicator: a report reads one indicator, and the
-# filtered indicator dimension prunes the other partitions at run time.
+# A report reads one indicator: its filtered dimension prunes the other partitions.
 PARTITION_COLUMNS = {"fact": "indicator_id"}
+# Per table, the folder of each partition; ALL names that of every partition not listed.
+VERSIONS_SCHEMA = "number bigint, tables map<string, map<string, string>>"
+ALL = "*"
 VIEW_NAME = "change_report_view"
 VIEW_COMMENT = "Monthly change of the flagship indicator per economic group, with the mean and each group's deviation"
 
@@ -52,7 +61,7 @@ class EmptyBatchError(RuntimeError):
 
 
 class Warehouse:
-    """The five star tables as catalog tables stored under `root`."""
+    """The five star tables stored under `root`, and their views in the catalog."""
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
@@ -62,84 +71,99 @@ class Warehouse:
     def name(self, key: str) -> str:
         return f"`{self.database}`.`{TABLES[key][0]}`"
 
+    # --- versions
+
+    def _latest(self) -> tuple[int, dict[str, dict[str, str]]]:
+        nothing = 0, {key: {ALL: ""} for key in TABLES}
+        try:
+            log = self.spark.read.schema(VERSIONS_SCHEMA).json(os.path.join(self.root, "_versions"))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return nothing
+        return log.orderBy(F.col("number").desc()).first() or nothing
+
+    def folders(self) -> dict[str, dict[str, str]]:
+        """Per table, the folder under `root` that holds each partition's current rows ('' for none)."""
+        return self._latest()[1]
+
+    def commit(self, changes: dict[str, dict[str, str]]) -> None:
+        """Let the changed tables show the given folders, all in one step.
+
+        Folders that are no longer named stay: readers that have begun go on.
+        """
+        number, folders = self._latest()
+        row = self.spark.createDataFrame([(number + 1, folders | changes)], VERSIONS_SCHEMA)
+        row.coalesce(1).write.mode("append").json(os.path.join(self.root, "_versions"))
+        self._point_views(changes)
+
+    def write(self, key: str, rows: DataFrame) -> str:
+        """Write `rows` to a new folder that no table shows yet; returns it ('' when there are no rows)."""
+        folder = os.path.join(TABLES[key][0], uuid.uuid4().hex[:12])
+        path = os.path.join(self.root, folder)
+        schema = self._schema(key)
+        by = [PARTITION_COLUMNS[key]] if key in PARTITION_COLUMNS else []
+        typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+        typed.write.partitionBy(*by).parquet(path)
+        return "" if self.spark.read.schema(schema).parquet(path).isEmpty() else folder
+
+    def read(self, key: str, folders: dict[str, str]) -> DataFrame:
+        """The rows of a table in the given folders, columns in their declared order."""
+        return self.spark.sql(self._select(key, folders))
+
+    def _schema(self, key: str) -> StructType:
+        return StructType.fromDDL(TABLES[key][1])
+
+    def _select(self, key: str, folders: dict[str, str]) -> str:
+        schema = self._schema(key)
+        columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+        held: dict[str, list[str]] = {}
+        for part, folder in folders.items():
+            held.setdefault(folder, []).append(part)
+        part_column = f"coalesce(CAST({PARTITION_COLUMNS.get(key)} AS STRING), '')"
+        selects = []
+        for folder, parts in held.items():
+            if not folder:
+                continue
+            path = _sql_ident(os.path.join(self.root, folder))
+            apart = sorted(set(folders) - set(parts)) if ALL in parts else sorted(parts)
+            chosen = f" WHERE {part_column} {'NOT ' if ALL in parts else ''}IN ({', '.join(map(_sql_string, apart))})"
+            selects.append(f"SELECT {columns} FROM parquet.{path}{chosen if apart else ''}")
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+        return " UNION ALL ".join(selects) or f"SELECT {nothing} WHERE false"
+
+    # --- tables
+
     def create_tables(self) -> None:
-        """Create the database and the five tables if absent, with comments."""
+        """Create the database and the views of the five tables if absent, and point them to the current rows."""
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{os.path.join(self.root, '_database')}'"
         )
-        for key, (table, _, _) in TABLES.items():
-            self._create(key, os.path.join(self.root, table))
+        self._point_views(TABLES)
 
-    def _create(self, key: str, location: str) -> None:
-        _, columns, comment = TABLES[key]
-        partitioned = f" PARTITIONED BY ({PARTITION_COLUMNS[key]})" if key in PARTITION_COLUMNS else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(key)} ({columns}) USING parquet{partitioned} "
-            f"LOCATION '{location}' COMMENT '{comment}'"
-        )
+    def _point_views(self, keys: Iterable[str]) -> None:
+        folders = self.folders()
+        for key in keys:
+            rows = self._select(key, folders[key])
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name(key)} COMMENT '{TABLES[key][2]}' AS {rows}")
+            # Unlike CREATE OR REPLACE, which drops the view first, this is one step for readers.
+            self.spark.sql(f"ALTER VIEW {self.name(key)} AS {rows}")
 
     def star(self) -> dict[str, DataFrame]:
         """The five tables, columns in their declared order."""
-        out = {key: self.spark.table(self.name(key)) for key in TABLES}
-        out["fact"] = out["fact"].select(*star.FACT_COLUMNS)
-        return out
-
-    def staging(self, purpose: str) -> str:
-        return os.path.join(self.root, "_staging", f"{purpose}-{uuid.uuid4().hex[:12]}")
+        folders = self.folders()
+        return {key: self.read(key, folders[key]) for key in TABLES}
 
     def materialize(self, df: DataFrame, purpose: str) -> DataFrame:
         """Write `df` under the staging folder and read it back (cuts lineage)."""
-        path = self.staging(purpose)
+        path = os.path.join(self.root, "_staging", f"{purpose}-{uuid.uuid4().hex[:12]}")
         df.write.parquet(path)
-        return self.spark.read.parquet(path)
-
-    def append(self, key: str, rows: DataFrame) -> None:
-        table = self.spark.table(self.name(key))
-        rows.select(*table.columns).write.insertInto(self.name(key))
-
-    def write_version(self, key: str, rows: DataFrame) -> str:
-        """Write `rows` to a new folder of the table, which goes on showing its earlier rows; returns the folder."""
-        location = os.path.join(self.root, f"{TABLES[key][0]}-{uuid.uuid4().hex[:12]}")
-        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.spark.table(self.name(key)).schema]
-        by = [PARTITION_COLUMNS[key]] if key in PARTITION_COLUMNS else []
-        rows.select(*typed).write.partitionBy(*by).parquet(location)
-        return location
-
-    def read_version(self, key: str, location: str) -> DataFrame:
-        return self.spark.read.schema(self.spark.table(self.name(key)).schema).parquet(location)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def show_version(self, key: str, location: str) -> None:
-        """Let the table show the rows of a folder that `write_version` made.
-
-        The earlier rows stay in their folder: readers that have begun go on.
-        """
-        # The tables have locations of their own, so dropping one removes no file.
-        self.spark.sql(f"DROP TABLE {self.name(key)}")
-        self._create(key, location)
-        if key in PARTITION_COLUMNS:
-            self.spark.sql(f"MSCK REPAIR TABLE {self.name(key)}")
-
-    def replace(self, key: str, rows: DataFrame) -> None:
-        """Replace every row of the table; `rows` may read the table itself."""
-        self.show_version(key, self.write_version(key, rows))
-
-    def replace_partitions(self, key: str, rows: DataFrame) -> None:
-        """Replace only the partitions that `rows` hold; the others stay."""
-        table = self.spark.table(self.name(key))
-        # Inserts into a table take this from the session and ignore the writer's option.
-        conf, mode = rows.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
-        before = conf.get(mode)
-        conf.set(mode, "dynamic")
-        try:
-            rows.select(*table.columns).write.insertInto(self.name(key), overwrite=True)
-        finally:
-            conf.set(mode, before)
-
-    def seed_from(self, tables: dict[str, DataFrame]) -> None:
-        """Fill empty tables from existing ones (for example a snapshot)."""
+    def replace(self, tables: dict[str, DataFrame]) -> None:
+        """Replace every row of the given tables in one step; the new rows may be read from the tables themselves."""
         self.create_tables()
-        for key, df in tables.items():
-            self.replace(key, df)
+        self.commit({key: {ALL: self.write(key, rows)} for key, rows in tables.items()})
 
 
 def _new_members(existing: DataFrame, batch: DataFrame, dim: str) -> DataFrame:
@@ -170,11 +194,27 @@ def batch_members(wh: Warehouse, long: DataFrame) -> dict[str, DataFrame]:
 
 @dataclass
 class StagedLoad:
-    """What a load is about to write: new members, and facts in a folder of their own."""
+    """The folders that a load has written and no table shows yet."""
+
+    wh: Warehouse
+    changes: dict[str, dict[str, str]]
 
-    new_members: dict[str, DataFrame]
-    dimensions: dict[str, DataFrame]  # with the new members
-    facts: str
+    def tables(self) -> dict[str, DataFrame]:
+        """The five tables as they will be after the load."""
+        folders = self.wh.folders() | self.changes
+        return {key: self.wh.read(key, folders[key]) for key in TABLES}
+
+    def finish(self) -> DataFrame:
+        self.wh.commit(self.changes)
+        return self.wh.star()["fact"]
+
+
+def _grown(wh: Warehouse, current: dict[str, DataFrame], new: dict[str, DataFrame]) -> dict[str, dict[str, str]]:
+    """Write the dimensions that gain members."""
+    new = {dim: wh.materialize(rows, f"new_{dim}") for dim, rows in new.items()}
+    return {
+        dim: {ALL: wh.write(dim, current[dim].unionByName(rows))} for dim, rows in new.items() if not rows.isEmpty()
+    }
 
 
 def _stage_load(wh: Warehouse, long: DataFrame) -> StagedLoad:
@@ -184,30 +224,20 @@ def _stage_load(wh: Warehouse, long: DataFrame) -> StagedLoad:
         raise EmptyBatchError("the long table is empty; the warehouse is left unchanged")
     wh.create_tables()
     current, members = wh.star(), batch_members(wh, long)
-    new = {}
-    for dim in ("entity", "indicator", "service", "month"):
-        rows = _new_members(current[dim], members[dim], dim)
-        if dim == "month":
-            rows = rows.withColumn("year", F.year("month")).withColumn("month_num", F.month("month"))
-        new[dim] = wh.materialize(rows, f"new_{dim}")
-    dims = {dim: current[dim].unionByName(rows) for dim, rows in new.items()}
-    facts, _ = star.split_facts(star.lookup_keys(long, dims))
-    return StagedLoad(new, dims, wh.write_version("fact", facts))
-
-
-def _finish_load(wh: Warehouse, load: StagedLoad) -> DataFrame:
-    for dim, rows in load.new_members.items():
-        wh.append(dim, rows)
-    wh.show_version("fact", load.facts)
-    return wh.star()["fact"]
+    new = {dim: _new_members(current[dim], members[dim], dim) for dim in ("entity", "indicator", "service", "month")}
+    new["month"] = new["month"].withColumn("year", F.year("month")).withColumn("month_num", F.month("month"))
+    load = StagedLoad(wh, _grown(wh, current, new))
+    facts, _ = star.split_facts(star.lookup_keys(long, load.tables()))
+    load.changes["fact"] = {ALL: wh.write("fact", facts)}
+    return load
 
 
 def reload_warehouse(wh: Warehouse, long: DataFrame) -> DataFrame:
-    """Append unseen members, keep existing ids, then replace the facts.
+    """Add unseen members, keep existing ids, and replace the facts.
 
     Refuses an empty batch. Running it twice gives the same tables.
     """
-    return _finish_load(wh, _stage_load(wh, long))
+    return _stage_load(wh, long).finish()
 
 
 def load_warehouse(wh: Warehouse, long: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -216,17 +246,15 @@ def load_warehouse(wh: Warehouse, long: DataFrame) -> tuple[DataFrame, DataFrame
     Dimensions and facts are audited before any table changes.
     """
     load = _stage_load(wh, long)
-    tables = dict(load.dimensions, fact=wh.read_version("fact", load.facts))
-    audited = wh.materialize(quality.check_constraints(tables), "audit_batch")
-    return _finish_load(wh, load), audited
+    audited = wh.materialize(quality.check_constraints(load.tables()), "audit_batch")
+    return load.finish(), audited
 
 
 def merge_name_variants(wh: Warehouse, indicator: str = FLAGSHIP_INDICATOR) -> DataFrame:
     """Merge entities, and indicators, whose names differ only in case, spacing or Unicode form.
 
     A merged member keeps its smallest id and the name stored under it, in clean
-    spacing. The facts move to the kept ids before the other ids disappear, so that
-    an interrupted merge can simply run again. Republishes the report view and
+    spacing. Facts and dimensions change in one step. Republishes the report view and
     returns the facts with their names.
     """
     c = F.col
@@ -246,9 +274,7 @@ def merge_name_variants(wh: Warehouse, indicator: str = FLAGSHIP_INDICATOR) -> D
         facts = facts.join(moves.select(id_col, "_kept"), id_col, "left").withColumn(
             id_col, F.coalesce("_kept", id_col)
         ).drop("_kept")
-    wh.replace("fact", facts)
-    for dim, rows in merged.items():
-        wh.replace(dim, rows)
+    wh.replace(dict(merged, fact=facts))
     publish_report_view(wh, indicator)
     after = wh.star()
     return after["fact"].join(after["entity"], "entity_id", "left").join(after["indicator"], "indicator_id", "left").select(
@@ -427,14 +453,11 @@ def merge_readings(wh: Warehouse, readings: DataFrame) -> DataFrame:
     """
     wh.create_tables()
     current = wh.star()
-    new = {dim: wh.materialize(rows, f"feed_new_{dim}") for dim, rows in feed_ops.unseen_members(readings, current).items()}
-    dims = {dim: current[dim].unionByName(rows) for dim, rows in new.items()}
-    latest = wh.materialize(feed_ops.latest_facts(readings, dims), "feed_latest")
-    # Partition values, which the catalog lists on the driver as well.
+    changes = _grown(wh, current, feed_ops.unseen_members(readings, current))
+    latest = wh.materialize(feed_ops.latest_facts(readings, StagedLoad(wh, changes).tables()), "feed_latest")
+    # One id for each indicator: they name the partitions in the list of folders.
     touched = [r[0] for r in latest.select("indicator_id").distinct().collect()]
     before = current["fact"].filter(F.col("indicator_id").isin(touched))
-    facts = wh.materialize(feed_ops.replace_facts(before, latest), "feed_facts")
-    for dim, rows in new.items():
-        wh.append(dim, rows)
-    wh.replace_partitions("fact", facts)
-    return wh.star()["fact"]
+    written = wh.write("fact", feed_ops.replace_facts(before, latest))
+    changes["fact"] = wh.folders()["fact"] | {str(i): written for i in touched}
+    return StagedLoad(wh, changes).finish()

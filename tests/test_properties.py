@@ -31,7 +31,7 @@ def test_loading_twice_changes_nothing(spark, small, workdir):
 
 def test_incremental_refresh_twice_changes_nothing(spark, small, workdir):
     wh = W.Warehouse(spark, os.path.join(workdir, "wh"))
-    wh.seed_from(T.read_star(spark, small))
+    wh.replace(T.read_star(spark, small))
     norm = reshape.normalize(T.read_table(spark, small, T.SHEET_CELLS), T.read_table(spark, small, T.FILE_MANIFEST))
     first_report = _rows(W.incremental_refresh(wh, norm))
     first = {k: _rows(v) for k, v in wh.star().items()}

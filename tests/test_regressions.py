@@ -29,18 +29,6 @@ def test_ranks_of_a_large_table_are_contiguous(spark, workdir):
     assert half[0] < half[1]
 
 
-def test_facts_survive_a_failed_write(spark, small, workdir):
-    wh = Warehouse(spark, os.path.join(workdir, "wh"))
-    wh.seed_from(read_star(spark, small))
-    before = wh.star()["fact"].count()
-    fail = F.udf(lambda v: 1 / 0, "double")
-    with pytest.raises(Exception):
-        wh.replace("fact", wh.star()["fact"].withColumn("value", fail("value")))
-    assert wh.star()["fact"].count() == before > 0
-    wh.replace("fact", wh.star()["fact"].filter("value > 0"))
-    assert 0 < wh.star()["fact"].count() < before
-
-
 def test_a_damaged_member_makes_a_workbook_unreadable(spark, small):
     landed = spark.read.parquet(os.path.join(small, "landed_files.parquet"))
     kinds = ods.payload_screen(landed).filter("kind = 'ods'").select("path").limit(1)

@@ -30,7 +30,7 @@ def test_streamed_upsert_equals_batch_merge(spark, small, workdir):
     feed = T.read_table(spark, small, T.INDICATOR_FEED)
     batch = sorted(map(tuple, feed_ops.feed_upsert_facts(feed, star).collect()), key=repr)
     wh = W.Warehouse(spark, os.path.join(workdir, "wh"))
-    wh.seed_from(star)
+    wh.replace(star)
     stream = FS.read_feed_stream(spark, T.table_path(small, T.INDICATOR_FEED))
     streamed = FS.stream_upsert(spark, stream, wh, os.path.join(workdir, "out"), os.path.join(workdir, "ckpt"))
     assert sorted(map(tuple, streamed.collect()), key=repr) == batch
@@ -51,7 +51,7 @@ def test_upsert_in_many_batches_with_restart(spark, small, workdir):
         feed.filter(t >= F.lit(cuts[1]).cast("timestamp_ntz")),
     ]
     wh = W.Warehouse(spark, os.path.join(workdir, "wh"))
-    wh.seed_from(star)
+    wh.replace(star)
     out, ckpt = os.path.join(workdir, "out"), os.path.join(workdir, "ckpt")
     parts[0].coalesce(1).write.mode("append").parquet(landing)
     parts[1].coalesce(1).write.mode("append").parquet(landing)
