@@ -10,7 +10,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mensura.llm import decontaminate, html_text, line_templates, packing, quality, repeats, simhash, token_counts, warc
+from mensura.llm import (
+    clusters, curriculum, decontaminate, divergence, html_text, line_templates, packing, quality, repeats, simhash,
+    token_counts, warc,
+)
 from mensura.sources.tables import read_table
 
 
@@ -62,3 +65,18 @@ def documents_without_boilerplate(spark: SparkSession, data: str) -> DataFrame:
     """Documents without the lines that recur across the corpus."""
     docs = read_table(spark, data, "documents").select("doc_id", "text")
     return line_templates.drop_recurring_lines(docs, counts=True)
+
+
+def training_mix(spark: SparkSession, data: str) -> DataFrame:
+    """How often and when training takes each document, by a mix of sources that changes over time."""
+    return curriculum.mix(read_table(spark, data, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data: str) -> DataFrame:
+    """The cluster of every usable embedding."""
+    return clusters.cluster(read_table(spark, data, "embeddings"))
+
+
+def source_audit(spark: SparkSession, data: str) -> DataFrame:
+    """How the sources of each language differ in their use of words."""
+    return divergence.audit_sources(read_table(spark, data, "documents"))
