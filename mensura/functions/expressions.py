@@ -152,9 +152,9 @@ def relative_change(x: Column, previous: Column) -> Column:
     return decimal4(F.when(previous != 0, (x - previous) / previous))
 
 
-def scaled_sum(dec4: Column, factor: int = 1) -> Column:
-    """Exact sum of a decimal(18,4) column times 10^4 times factor, as a long."""
-    return F.sum((dec4 * F.lit(10000 * factor)).cast("long"))
+def scaled_sum(dec4: Column, copies: Column | int = 1) -> Column:
+    """Exact sum of a decimal(18,4) column times 10^4, as a long; each value counts `copies` times."""
+    return F.sum((dec4 * F.lit(10000)).cast("long") * copies)
 
 
 def rounded_mean(scaled: Column, n: Column) -> Column:

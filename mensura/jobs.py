@@ -85,7 +85,7 @@ def month_header_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_cells(spark: SparkSession, root: str) -> DataFrame:
     """Write the long table and its rejects; returns the long table."""
-    norm = reshape.normalize(_cells(spark, root), _manifest(spark, root))
+    norm = reshape.normalize(_cells(spark, root), _manifest(spark, root), both=True)
     stored(norm.rejects, "rejects")
     return stored(norm.long, "long")
 
@@ -218,7 +218,7 @@ def tail_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     cells, manifest = _cells(spark, root), _manifest(spark, root)
-    norm = reshape.normalize(cells, manifest)
+    norm = reshape.normalize(cells, manifest, both=True)
     return quality.load_reconciliation(norm.long, norm.rejects, reshape.tag_source(cells, manifest))
 
 
@@ -383,13 +383,13 @@ def merge_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     wh = _fresh_warehouse(spark, "full_refresh")
-    norm = reshape.normalize(_cells(spark, root), _manifest(spark, root))
+    norm = reshape.normalize(_cells(spark, root), _manifest(spark, root), both=True)
     return W.full_refresh(wh, norm)
 
 
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     wh = _snapshot_warehouse(spark, root, "incremental_refresh")
-    norm = reshape.normalize(_cells(spark, root), _manifest(spark, root))
+    norm = reshape.normalize(_cells(spark, root), _manifest(spark, root), both=True)
     return W.incremental_refresh(wh, norm)
 
 
@@ -410,10 +410,17 @@ def feed_upsert_facts(spark: SparkSession, root: str) -> DataFrame:
     return W.merge_feed(wh, _feed(spark, root))
 
 
-def export_star_to_database(spark: SparkSession, root: str) -> DataFrame:
-    target = scratch_folder(spark, "export_star_to_database")
-    url = f"jdbc:derby:{target}/db;create=true"
-    return export.export_star(T.read_star(spark, root), url, {"driver": export.DERBY_DRIVER})
+def export_star_to_database(spark: SparkSession, root: str, url: str = "", **properties: str) -> DataFrame:
+    """Export the warehouse to the database at a JDBC url, with connection properties such as user and driver.
+
+    Without a url, a local session writes to a new embedded Derby database.
+    """
+    if not url:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("name the database: an embedded one is not shared between executors")
+        url = f"jdbc:derby:{scratch_folder(spark, 'export_star_to_database')}/db;create=true"
+        properties = {"driver": export.DERBY_DRIVER}
+    return export.export_star(T.read_star(spark, root), url, properties)
 
 
 # --- streams -----------------------------------------------------------------------

@@ -7,16 +7,21 @@ Per month, the report gives the mean change as a percentage and as a fraction,
 and each entity's deviation from that mean. All averages are exact decimal
 averages rounded half away from zero.
 
-Skew: one entity may hold a large share of all rows, so the previous value is
-found in two levels. Within (series, month) a window gives the in-month
-predecessor; the last row of each (series, month) is aggregated to a small
-table on which a window over the series gives the previous month's last value.
-No task ever holds a whole series of raw rows.
+Skew: one entity may hold a large share of all rows, and one of its months too.
+Equal rows are counted where they are read and travel as one row with its number of
+copies, up to the final averages. The previous value is then found in two levels.
+Within (series, month) a window gives the in-month predecessor; the last row of each
+(series, month) is aggregated to a small table on which a window over the series
+gives the previous month's last value. So a task holds at most the distinct values of
+one entity's month.
+
+A reading without a month belongs to a month of its own, null, which comes last. Every
+report shows it like the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mensura import FLAGSHIP_INDICATOR
@@ -63,10 +68,23 @@ def with_preceding(rows: DataFrame, series: list[str], order: list[str], carried
 
 
 def previous_values(rows: DataFrame, series: list[str]) -> DataFrame:
-    """Add x = value / 100 and the x of the preceding row, in the order of month, service and value."""
-    rows = rows.withColumn("x", F.col("value") / F.lit(100.0))
-    preceded = with_preceding(rows, series, ["service", "value"], ["x"])
-    return preceded.withColumn("previous", F.col("_previous.x")).drop("_previous")
+    """Distinct rows with x = value / 100, the x of the preceding row as `previous`, and their number as `copies`.
+
+    The order is that of month, service and value. Of equal rows, the first follows
+    the row before them and the others follow their equals.
+    """
+    c = F.col
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n")).withColumn("x", c("value") / F.lit(100.0))
+    first = F.struct(c("_previous.x").alias("previous"), F.lit(1).cast("bigint").alias("copies"))
+    others = F.struct(c("x").alias("previous"), (c("_n") - 1).alias("copies"))
+    return with_preceding(counted, series, ["service", "value"], ["x"]).select(
+        *rows.columns, "x", F.inline(F.filter(F.array(first, others), lambda part: part["copies"] > 0))
+    )
+
+
+def _one_by_one(rows: DataFrame) -> DataFrame:
+    """Every row as often as its `copies` say."""
+    return rows.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
 
 
 def _series(by_indicator: bool, per_service: bool) -> list[str]:
@@ -79,11 +97,11 @@ def _series(by_indicator: bool, per_service: bool) -> list[str]:
 
 def lag_previous(star, indicator: str = FLAGSHIP_INDICATOR, per_service: bool = False) -> DataFrame:
     rows = previous_values(indicator_rows(star, indicator), _series(False, per_service))
-    return rows.select("entity", "service", "month", "x", "previous")
+    return _one_by_one(rows).select("entity", "service", "month", "x", "previous")
 
 
 def _changes(star, indicator, per_service, by_indicator=False) -> DataFrame:
-    """Rows with a predecessor and their rounded relative change."""
+    """Distinct rows with a predecessor, their rounded relative change and their number of copies."""
     return _changes_of(indicator_rows(star, indicator), _series(by_indicator, per_service))
 
 
@@ -94,15 +112,20 @@ def _changes_of(rows: DataFrame, series: list[str]) -> DataFrame:
 
 
 def relative_change(star, indicator: str = FLAGSHIP_INDICATOR, per_service: bool = False) -> DataFrame:
-    return _changes(star, indicator, per_service).select("entity", "service", "month", "change")
+    return _one_by_one(_changes(star, indicator, per_service)).select("entity", "service", "month", "change")
+
+
+def _copies_of(column: str) -> Column:
+    """How many rows have a value in `column`, copies included."""
+    return F.coalesce(F.sum(F.when(F.col(column).isNotNull(), F.col("copies"))), F.lit(0))
 
 
 def _summary(changes: DataFrame, keys: list[str]) -> DataFrame:
     c = F.col
     agg = changes.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"),
-        F.count("change").alias("n_changes"),
-        E.scaled_sum(c("change")).alias("_s"),
+        F.sum("copies").alias("n_rows"),
+        _copies_of("change").alias("n_changes"),
+        E.scaled_sum(c("change"), c("copies")).alias("_s"),
     )
     return agg.select(
         *keys,
@@ -127,11 +150,12 @@ def monthly_summary(star, indicator: str = FLAGSHIP_INDICATOR, per_service: bool
 def _long_report(changes: DataFrame, keys: list[str]) -> DataFrame:
     """Per (keys, entity): the month's summary and the entity's mean deviation."""
     c = F.col
-    summary = _summary(changes, keys).select(*keys, "change_pct", "mean_change")
-    with_mean = changes.join(summary, keys)
-    diff = c("change") - c("mean_change")
+    # As fields of a struct, null keys are equal.
+    key = F.struct(*keys).alias("_key")
+    summary = _summary(changes, keys).select(key, "change_pct", "mean_change")
+    with_mean = changes.withColumn("_key", key).join(summary, "_key").withColumn("_diff", c("change") - c("mean_change"))
     agg = with_mean.groupBy(*keys, "change_pct", "mean_change", "entity").agg(
-        E.scaled_sum(diff).alias("_s"), F.count(diff).alias("_n")
+        E.scaled_sum(c("_diff"), c("copies")).alias("_s"), _copies_of("_diff").alias("_n")
     )
     return agg.select(
         *keys, "change_pct", "mean_change", "entity",
@@ -195,22 +219,18 @@ def change_report(star, indicator: str = FLAGSHIP_INDICATOR, per_service: bool =
     """
     names = report_columns(star)
     long = change_report_long(star, indicator, per_service)
-    summary = long.select("month", "change_pct", "mean_change").distinct()
     if not names:
-        return summary.orderBy("month")
+        return long.select("month", "change_pct", "mean_change").distinct().orderBy("month")
     spark = long.sparkSession
     index = spark.createDataFrame(
         [(name, i) for i, (name, _) in enumerate(names)], "entity string, _col int"
     )
     # The column index has one row per report column, already held by the driver.
     keyed = long.join(F.broadcast(index), "entity")
-    wide = keyed.groupBy("month").pivot("_col", list(range(len(names)))).agg(F.first("deviation"))
+    months = keyed.groupBy("month", "change_pct", "mean_change")
+    wide = months.pivot("_col", list(range(len(names)))).agg(F.first("deviation"))
     cols = [F.col(f"`{i}`").alias(col_name) for i, (_, col_name) in enumerate(names)]
-    return (
-        summary.join(wide, "month", "left")
-        .select("month", "change_pct", "mean_change", *cols)
-        .orderBy("month")
-    )
+    return wide.select("month", "change_pct", "mean_change", *cols).orderBy("month")
 
 
 def service_league_table(star, indicator: str = FLAGSHIP_INDICATOR) -> DataFrame:
@@ -280,7 +300,7 @@ def report_lineage(long: DataFrame, indicator: str = FLAGSHIP_INDICATOR) -> Data
         rows, ["entity"], ["service", "value", "file_ord", "row_idx", "col_idx"], [*place, "month", "value"]
     ).filter(c("_previous").isNotNull())
     changes = preceded.withColumn("change", E.relative_change(c("value") / 100.0, c("_previous.value") / 100.0))
-    means = _summary(changes, ["month"]).select("month", "mean_change")
+    means = _summary(changes.withColumn("copies", F.lit(1)), ["month"]).select("month", "mean_change")
     return changes.join(means, "month").select(
         *place, "entity", "service", "month", "value",
         *[c(f"_previous.{k}").alias(f"previous_{k}") for k in (*place, "month", "value")],

@@ -85,7 +85,7 @@ SELECT month, change_pct, mean_change FROM summary
 
 
 def _long_report(indicator_filter: str, partition: str, keys: str) -> str:
-    on = " AND ".join(f"c.{k} = s.{k}" for k in keys.split(", "))
+    on = " AND ".join(f"c.{k} IS NOT DISTINCT FROM s.{k}" for k in keys.split(", "))
     sel = ", ".join(f"c.{k}" for k in keys.split(", "))
     u = "sum(((c.change - s.mean_change) * 10000)::BIGINT)"
     n = "count(c.change - s.mean_change)"

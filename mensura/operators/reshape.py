@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mensura.functions import expressions as E
-from mensura.session import checkpoint_root
+from mensura.session import checkpoint_root, stored
 
 HEADER_ROW = 8
 DATA_SHEET = 0
@@ -286,9 +286,12 @@ class Normalized:
     listing: DataFrame  # listed paths present in the cells
 
 
-def normalize(cells: DataFrame, manifest: DataFrame) -> Normalized:
+def normalize(cells: DataFrame, manifest: DataFrame, both: bool = False) -> Normalized:
     """Reshape the listed sheets into the long table and record what is discarded.
 
+    With `both`, for callers that read the long table and the rejects, the kept rows
+    with their month cells are stored, so that the cells are reshaped once for both.
+
     Only paths listed in the manifest are read; each takes file_ord and service
     from its first listing. A long row is a kept row with a non-null entity and
     indicator under a month column with a valid month; its value is the rounded
@@ -298,6 +301,8 @@ def normalize(cells: DataFrame, manifest: DataFrame) -> Normalized:
     listing = listing_by_path(manifest).select("path", "file_ord", "service")
     listed_cells = cells.join(listing.select("path"), "path", "left_semi")
     layout = sheet_layout(listed_cells, checkpoint_roles=True)
+    if both:
+        layout.kept_rows = stored(layout.kept_rows, "kept_rows")
     valid = layout.unpivoted(valid_only=True)
     long = valid.join(listing, "path").select(
         c("file_ord").cast("bigint"), "path", "row_idx", "col_idx", "entity", "indicator",

@@ -8,6 +8,8 @@ change; new members get ids after the current maximum.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,76 +20,78 @@ MEMBER_DIMENSIONS = ("entity", "indicator", "service")
 FACT_COLUMNS = ("entity_id", "indicator_id", "service_id", "month_id", "value")
 
 
-def _first_seen(long: DataFrame, column: str) -> DataFrame:
-    """Each distinct non-null value of `column` with its smallest position."""
-    first = F.min(F.struct(*POSITION))
-    return (
-        long.filter(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(first.alias("first"))
+def first_seen(long: DataFrame, dimensions: tuple[str, ...] = (*MEMBER_DIMENSIONS, "month")) -> DataFrame:
+    """The distinct non-null values of some key columns in first-seen order, months as text.
+
+    The keys are stacked as (dimension, member), grouped once and ranked together by
+    (dimension, position); a member's rank within its dimension is that rank less the
+    dimension's first one, of which there are as many as dimensions.
+    """
+    c = F.col
+    keys = F.array(*[F.struct(F.lit(d).alias("dimension"), c(d).cast("string").alias("member")) for d in dimensions])
+    members = (
+        long.select(*POSITION, F.inline(keys)).filter(c("member").isNotNull())
+        .groupBy("dimension", "member").agg(F.min(F.struct(*POSITION)).alias("first"))
         .select(
-            F.col(column).alias("member"),
-            F.col("first.file_ord").cast("bigint").alias("first_file_ord"),
-            F.col("first.col_idx").alias("first_col_idx"),
-            F.col("first.row_idx").alias("first_row_idx"),
+            "dimension", "member", c("first.file_ord").cast("bigint").alias("first_file_ord"),
+            c("first.col_idx").alias("first_col_idx"), c("first.row_idx").alias("first_row_idx"),
         )
     )
-
-
-def distinct_members(long: DataFrame) -> DataFrame:
-    """Entities, indicators and services in first-seen order, per dimension.
-
-    The three dimensions are ranked together by (dimension, position); each
-    member's rank within its dimension is that rank minus the dimension's
-    first rank (a three-row table).
-    """
     order = ["first_file_ord", "first_col_idx", "first_row_idx"]
-    parts = [_first_seen(long, dim).withColumn("dimension", F.lit(dim)) for dim in MEMBER_DIMENSIONS]
-    members = parts[0].unionByName(parts[1]).unionByName(parts[2])
     ranked = global_rank(members, ["dimension", *order], "_rank")
     starts = ranked.groupBy("dimension").agg(F.min("_rank").alias("_start"))
     return ranked.join(F.broadcast(starts), "dimension").select(
-        "dimension", "member", *order, (F.col("_rank") - F.col("_start") + 1).alias("seen_order")
+        "dimension", "member", *order, (c("_rank") - c("_start") + 1).alias("seen_order")
+    )
+
+
+def member_table(members: DataFrame, dim: str, id_col: str) -> DataFrame:
+    """One dimension of `first_seen` as (id, key), months with their year and number."""
+    rows = members.filter(F.col("dimension") == dim)
+    if dim != "month":
+        return rows.select(F.col("seen_order").alias(id_col), F.col("member").alias(dim))
+    rows = rows.withColumn("month", F.to_date("member"))
+    return rows.select(
+        F.col("seen_order").alias(id_col), "month", F.year("month").alias("year"), F.month("month").alias("month_num")
     )
 
 
+def new_members(members: DataFrame, current: dict[str, DataFrame]) -> DataFrame:
+    """The members of `first_seen` that `current` lacks, with ids after the largest of their dimension as seen_order."""
+    c = F.col
+    held = reduce(DataFrame.union, [
+        current[dim].select(F.lit(dim).alias("dimension"), c(dim).cast("string").alias("member"), c(f"{dim}_id").alias("id"))
+        for dim in (*MEMBER_DIMENSIONS, "month")
+    ])
+    absent = members.join(held.select("dimension", "member"), ["dimension", "member"], "left_anti")
+    ranked = global_rank(absent, ["dimension", "seen_order"], "_rank")
+    # One row for each dimension.
+    starts = ranked.groupBy("dimension").agg(F.min("_rank").alias("_start")).join(
+        held.groupBy("dimension").agg(F.max("id").alias("_last")), "dimension", "left"
+    )
+    number = F.coalesce("_last", F.lit(0)) + c("_rank") - c("_start") + 1
+    return ranked.join(F.broadcast(starts), "dimension").select("dimension", "member", number.alias("seen_order"))
+
+
+def distinct_members(long: DataFrame) -> DataFrame:
+    """Entities, indicators and services in first-seen order, per dimension."""
+    return first_seen(long, MEMBER_DIMENSIONS)
+
+
 def month_dimension(long: DataFrame) -> DataFrame:
     """Observed months numbered by first position, with year and month number."""
-    months = _first_seen(long, "month")
-    ranked = global_rank(months, ["first_file_ord", "first_col_idx", "first_row_idx"], "month_id")
-    return ranked.select(
-        "month_id", F.col("member").alias("month"),
-        F.year("member").alias("year"), F.month("member").alias("month_num"),
-    )
+    return member_table(first_seen(long, ("month",)), "month", "month_id")
 
 
 def build_dimensions(long: DataFrame) -> DataFrame:
     """The four dimensions of a fresh load, as (dimension, member_id, member)."""
-    members = distinct_members(long).select(
-        "dimension", F.col("seen_order").alias("member_id"), "member"
-    )
-    months = month_dimension(long).select(
-        F.lit("month").alias("dimension"), F.col("month_id").alias("member_id"),
-        F.date_format("month", "yyyy-MM-dd").alias("member"),
-    )
-    return members.unionByName(months)
+    return first_seen(long).select("dimension", F.col("seen_order").alias("member_id"), "member")
 
 
 def dimension_tables(long: DataFrame) -> dict[str, DataFrame]:
     """The four dimension tables of a fresh load, in warehouse column names."""
-    members = distinct_members(long)
-
-    def table(dim: str) -> DataFrame:
-        return members.filter(F.col("dimension") == dim).select(
-            F.col("seen_order").alias(f"{dim}_id"), F.col("member").alias(dim)
-        )
-
-    return {
-        "entity": table("entity"),
-        "indicator": table("indicator"),
-        "service": table("service"),
-        "month": month_dimension(long),
-    }
+    members = first_seen(long)
+    return {dim: member_table(members, dim, f"{dim}_id") for dim in (*MEMBER_DIMENSIONS, "month")}
 
 
 def key_maps(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -106,12 +110,12 @@ def key_maps(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def lookup_keys(long: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Swap the four business keys of each long row for ids; a miss gives null."""
     maps = key_maps(dims)
-    # Services and months are calendar- and code-bounded: broadcast them.
+    # Feeds can bring any text as a service: Spark broadcasts what it measures to be small.
     out = (
         long.join(maps["entity"], "entity", "left")
         .join(maps["indicator"], "indicator", "left")
-        .join(F.broadcast(maps["service"]), "service", "left")
-        .join(F.broadcast(maps["month"]), "month", "left")
+        .join(maps["service"], "service", "left")
+        .join(maps["month"], "month", "left")
     )
     return out.select(
         "path", "row_idx", "col_idx", "entity_id", "indicator_id", "service_id", "month_id", "value"
@@ -172,7 +176,7 @@ def star_join(star: dict[str, DataFrame]) -> DataFrame:
         star["fact"]
         .join(star["entity"].select("entity_id", "entity"), "entity_id")
         .join(star["indicator"].select("indicator_id", "indicator"), "indicator_id")
-        .join(F.broadcast(star["service"].select("service_id", "service")), "service_id")
-        .join(F.broadcast(star["month"].select("month_id", "month")), "month_id")
+        .join(star["service"].select("service_id", "service"), "service_id")
+        .join(star["month"].select("month_id", "month"), "month_id")
         .select("entity_id", "entity", "indicator", "service", "month", "value")
     )

@@ -166,32 +166,6 @@ class Warehouse:
         self.commit({key: {ALL: self.write(key, rows)} for key, rows in tables.items()})
 
 
-def _new_members(existing: DataFrame, batch: DataFrame, dim: str) -> DataFrame:
-    """Batch members (column dim, ordered by seen_order) absent from `existing`, with new ids."""
-    id_col = f"{dim}_id"
-    known = existing.filter(F.col(dim).isNotNull()).select(dim).distinct()
-    new = batch.join(known, dim, "left_anti")
-    start = star.max_id(existing, id_col)
-    ranked = global_rank(new, ["seen_order"], "_k")
-    return ranked.select((F.col("_k") + F.lit(start)).cast("bigint").alias(id_col), dim)
-
-
-def batch_members(wh: Warehouse, long: DataFrame) -> dict[str, DataFrame]:
-    """First-seen members of each dimension of a long table, with a seen_order.
-
-    The members are computed once and staged, since every dimension and audit
-    reads them.
-    """
-    members = wh.materialize(star.distinct_members(long), "members")
-    months = wh.materialize(star.month_dimension(long), "months")
-    out = {
-        dim: members.filter(F.col("dimension") == dim).select(F.col("member").alias(dim), "seen_order")
-        for dim in star.MEMBER_DIMENSIONS
-    }
-    out["month"] = months.select("month", F.col("month_id").alias("seen_order"), "year", "month_num")
-    return out
-
-
 @dataclass
 class StagedLoad:
     """The folders that a load has written and no table shows yet."""
@@ -211,7 +185,6 @@ class StagedLoad:
 
 def _grown(wh: Warehouse, current: dict[str, DataFrame], new: dict[str, DataFrame]) -> dict[str, dict[str, str]]:
     """Write the dimensions that gain members."""
-    new = {dim: wh.materialize(rows, f"new_{dim}") for dim, rows in new.items()}
     return {
         dim: {ALL: wh.write(dim, current[dim].unionByName(rows))} for dim, rows in new.items() if not rows.isEmpty()
     }
@@ -223,10 +196,10 @@ def _stage_load(wh: Warehouse, long: DataFrame) -> StagedLoad:
     if long.isEmpty():
         raise EmptyBatchError("the long table is empty; the warehouse is left unchanged")
     wh.create_tables()
-    current, members = wh.star(), batch_members(wh, long)
-    new = {dim: _new_members(current[dim], members[dim], dim) for dim in ("entity", "indicator", "service", "month")}
-    new["month"] = new["month"].withColumn("year", F.year("month")).withColumn("month_num", F.month("month"))
-    load = StagedLoad(wh, _grown(wh, current, new))
+    current = wh.star()
+    new = wh.materialize(star.new_members(star.first_seen(long), current), "new_members")
+    dimensions = {dim: star.member_table(new, dim, f"{dim}_id") for dim in (*star.MEMBER_DIMENSIONS, "month")}
+    load = StagedLoad(wh, _grown(wh, current, dimensions))
     facts, _ = star.split_facts(star.lookup_keys(long, load.tables()))
     load.changes["fact"] = {ALL: wh.write("fact", facts)}
     return load
@@ -293,9 +266,9 @@ def _sql_ident(name: str) -> str:
 def report_view_sql(wh: Warehouse, indicator: str, columns: list[tuple[str, str]]) -> str:
     """Spark SQL of the wide change report over the warehouse tables.
 
-    The previous value is found in two levels, as in the DataFrame report: a
-    window within each entity and month, and a window over the entity's
-    monthly last values, so no task holds a whole series.
+    As in the DataFrame report, equal rows travel as one with its number of copies,
+    and the previous value is found in two levels: a window within each entity and
+    month, and a window over the entity's monthly last values.
     """
     n = wh.name
     rounding = "CAST(round(CAST(format_number({x}, '0.00000000000000E0') AS DECIMAL(38,20)), 4) AS DECIMAL(18,4))"
@@ -305,18 +278,25 @@ def report_view_sql(wh: Warehouse, indicator: str, columns: list[tuple[str, str]
         return (f"CASE WHEN {cnt} > 0 THEN CAST(CAST(CASE WHEN {s} < 0 THEN -{q} ELSE {q} END "
                 f"AS DECIMAL(18,0)) / 10000 AS DECIMAL(18,4)) END")
 
+    def total(value: str) -> str:
+        return f"sum(CAST({value} * 10000 AS BIGINT) * copies)"
+
+    def held(value: str) -> str:
+        return f"sum(CASE WHEN {value} IS NOT NULL THEN copies ELSE 0 END)"
+
     names = ", ".join(f"{_sql_string(name)} AS {_sql_ident(col)}" for name, col in columns)
     pivot = f"PIVOT (max(deviation) FOR entity IN ({names}))" if columns else ""
     shown = "*" if columns else "DISTINCT month, change_pct, mean_change"
     return f"""
 WITH base AS (
-  SELECT e.entity, s.service, m.month, f.value, f.value / 100.0 AS x
+  SELECT e.entity, s.service, m.month, f.value, f.value / 100.0 AS x, count(*) AS n
   FROM {n('fact')} f
   JOIN {n('entity')} e ON e.entity_id = f.entity_id
   JOIN {n('indicator')} i ON i.indicator_id = f.indicator_id
   JOIN {n('service')} s ON s.service_id = f.service_id
   JOIN {n('month')} m ON m.month_id = f.month_id
   WHERE i.indicator = {_sql_string(indicator)} AND e.entity IS NOT NULL
+  GROUP BY e.entity, s.service, m.month, f.value
 ), in_month AS (
   SELECT *,
     lag(x) OVER (PARTITION BY entity, month ORDER BY service ASC NULLS LAST, value ASC NULLS LAST) AS prev_in_month,
@@ -328,20 +308,24 @@ WITH base AS (
       OVER (PARTITION BY entity ORDER BY month ASC NULLS LAST) AS prev_month_x
   FROM base GROUP BY entity, month
 ), lagged AS (
-  SELECT i.*, CASE WHEN i.rn = 1 THEN l.prev_month_x ELSE i.prev_in_month END AS previous
+  SELECT i.*, CASE WHEN i.rn = 1 THEN l.prev_month_x ELSE i.prev_in_month END AS before
   FROM in_month i JOIN month_last l ON i.entity = l.entity AND i.month <=> l.month
+), followed AS (
+  SELECT month, entity, x, before AS previous, 1 AS copies FROM lagged
+  UNION ALL
+  SELECT month, entity, x, x, n - 1 FROM lagged WHERE n > 1
 ), changes AS (
-  SELECT month, entity, {rounding.format(x="CASE WHEN previous <> 0 THEN (x - previous) / previous END")} AS change
-  FROM lagged WHERE previous IS NOT NULL
+  SELECT month, entity, copies, {rounding.format(x="CASE WHEN previous <> 0 THEN (x - previous) / previous END")} AS change
+  FROM followed WHERE previous IS NOT NULL
 ), summary AS (
   SELECT month,
-    {mean("sum(CAST(change * 1000000 AS BIGINT))", "count(change)")} AS change_pct,
-    {mean("sum(CAST(change * 10000 AS BIGINT))", "count(change)")} AS mean_change
+    {mean(f"100 * {total('change')}", held("change"))} AS change_pct,
+    {mean(total("change"), held("change"))} AS mean_change
   FROM changes GROUP BY month
 ), long AS (
   SELECT c.month, s.change_pct, s.mean_change, c.entity,
-    {mean("sum(CAST((c.change - s.mean_change) * 10000 AS BIGINT))", "count(c.change - s.mean_change)")} AS deviation
-  FROM changes c JOIN summary s ON c.month = s.month
+    {mean(total("(c.change - s.mean_change)"), held("c.change - s.mean_change"))} AS deviation
+  FROM changes c JOIN summary s ON c.month <=> s.month
   GROUP BY c.month, s.change_pct, s.mean_change, c.entity
 )
 SELECT {shown} FROM long {pivot} ORDER BY month
@@ -453,7 +437,8 @@ def merge_readings(wh: Warehouse, readings: DataFrame) -> DataFrame:
     """
     wh.create_tables()
     current = wh.star()
-    changes = _grown(wh, current, feed_ops.unseen_members(readings, current))
+    unseen = feed_ops.unseen_members(readings, current)
+    changes = _grown(wh, current, {dim: wh.materialize(rows, f"new_{dim}") for dim, rows in unseen.items()})
     latest = wh.materialize(feed_ops.latest_facts(readings, StagedLoad(wh, changes).tables()), "feed_latest")
     # One id for each indicator: they name the partitions in the list of folders.
     touched = [r[0] for r in latest.select("indicator_id").distinct().collect()]

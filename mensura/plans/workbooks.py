@@ -57,7 +57,7 @@ def ingest_workbooks(spark: SparkSession, landed: DataFrame, manifest: DataFrame
     cells = ods.cells_of(decoded)
     held = cells if held is None else held
     ods.scan_quarantine(manifest, landed, held, ods.file_status(decoded)).write.parquet(os.path.join(out, "quarantine"))
-    norm = reshape.normalize(cells, manifest)
+    norm = reshape.normalize(cells, manifest, both=True)
     norm.long.write.parquet(os.path.join(out, "long"))
     norm.rejects.write.parquet(os.path.join(out, "rejects"))
     read = spark.read.parquet

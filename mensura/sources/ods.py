@@ -23,6 +23,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -75,6 +76,9 @@ LINE_BREAK = _q("text", "line-break")
 
 NUMERIC_TYPES = ("float", "percentage", "currency")
 
+# Cells of one workbook that a task holds at a time.
+CELLS_PER_BATCH = 50_000
+
 SCREEN_SCHEMA = "path string, length bigint, kind string"
 CELL_COLUMNS = [
     ("path", pa.string()), ("sheet_idx", pa.int32()), ("sheet_name", pa.string()),
@@ -145,17 +149,16 @@ def _date(text: str | None) -> dt.datetime | None:
         return None
 
 
-def decode_workbook(content: bytes) -> list[tuple]:
-    """All valued cells of every sheet: (sheet_idx, sheet_name, row, col, type, text, number, date).
+def _sheet_rows(content: bytes) -> Iterator[tuple]:
+    """The rows of every sheet that hold values, as (sheet_idx, sheet_name, row, repeats, cells).
 
-    Raises on a malformed `content.xml`, so a file yields all its cells or none.
+    Repeated rows and cells are not written out: a cell is (col, repeats, type, text,
+    number, date). Raises on a malformed `content.xml`.
     """
-    out: list[tuple] = []
     with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(CONTENT_MEMBER) as xml:
         sheet_idx, sheet_name, row_idx, col_idx = -1, None, 0, 0
-        depth = 0
-        row_cells: list[tuple] = []
-        row_repeat = 1
+        depth, sheet = 0, None
+        cells: list[tuple] = []
         for event, elem in ElementTree.iterparse(xml, events=("start", "end")):
             tag = elem.tag
             if event == "start":
@@ -163,10 +166,9 @@ def decode_workbook(content: bytes) -> list[tuple]:
                     depth += 1
                     if depth == 1:
                         sheet_idx += 1
-                        sheet_name, row_idx = elem.get(TABLE_NAME), 0
+                        sheet, sheet_name, row_idx = elem, elem.get(TABLE_NAME), 0
                 elif tag == ROW and depth == 1:
-                    col_idx, row_cells = 0, []
-                    row_repeat = int(elem.get(ROWS_REPEATED, "1"))
+                    col_idx, cells = 0, []
                 continue
             if tag == TABLE:
                 depth -= 1
@@ -174,66 +176,78 @@ def decode_workbook(content: bytes) -> list[tuple]:
             elif depth != 1:
                 continue
             elif tag in (CELL, COVERED):
-                repeat = int(elem.get(COLS_REPEATED, "1"))
+                repeats = int(elem.get(COLS_REPEATED, "1"))
                 value_type = elem.get(VALUE_TYPE) if tag == CELL else None
                 if value_type is not None:
-                    text = _cell_text(elem)
                     number = float(elem.get(VALUE)) if value_type in NUMERIC_TYPES and elem.get(VALUE) else None
                     date = _date(elem.get(DATE_VALUE)) if value_type == "date" else None
-                    for k in range(repeat):
-                        row_cells.append((col_idx + k, value_type, text, number, date))
-                col_idx += repeat
+                    cells.append((col_idx, repeats, value_type, _cell_text(elem), number, date))
+                col_idx += repeats
                 elem.clear()
             elif tag == ROW:
-                if row_cells:
-                    for r in range(row_repeat):
-                        for cell in row_cells:
-                            out.append((sheet_idx, sheet_name, row_idx + r, *cell))
-                row_idx += row_repeat
-                elem.clear()
+                repeats = int(elem.get(ROWS_REPEATED, "1"))
+                if cells:
+                    yield sheet_idx, sheet_name, row_idx, repeats, cells
+                row_idx += repeats
+                # Finished rows would otherwise stay in the sheet's element.
+                sheet.clear()
     if sheet_idx < 0:
         raise ValueError("no sheet")
-    return out
 
 
-def _read_workbook(content: bytes | None) -> tuple[list[tuple], str | None]:
-    """(cells, None) of a readable workbook, else (no cells, the reason)."""
+def _written_out(row: tuple) -> Iterator[tuple]:
+    """The cells of a row and its repeats: (sheet_idx, sheet_name, row, col, type, text, number, date)."""
+    sheet_idx, sheet_name, row_idx, row_repeats, cells = row
+    for r in range(row_idx, row_idx + row_repeats):
+        for col, repeats, *value in cells:
+            for k in range(col, col + repeats):
+                yield sheet_idx, sheet_name, r, k, *value
+
+
+def read_workbook(content: bytes | None, most_held: int = CELLS_PER_BATCH) -> tuple[Iterator[tuple], str | None]:
+    """(cells, None) of a readable workbook, else (no cells, the reason).
+
+    The whole file is checked before the first cell is handed out, so it yields all
+    its cells or none. Up to `most_held` cells are kept from that pass; a larger file
+    is parsed again while its cells are taken, so memory does not grow with them.
+    """
     kind = classify_payload(content)
     if kind != "ods":
-        return [], kind
+        return iter(()), kind
+    held, n = [], 0
     try:
-        return decode_workbook(content), None
+        for row in _sheet_rows(content):
+            n += row[3] * sum(cell[1] for cell in row[4])
+            if n <= most_held:
+                held.extend(_written_out(row))
+            else:
+                held.clear()
     except UNREADABLE:
-        return [], "unreadable"
+        return iter(()), "unreadable"
+    return iter(held) if n <= most_held else chain.from_iterable(map(_written_out, _sheet_rows(content))), None
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decode each file of each input batch; one output batch per file.
+    """Decode each file of each input batch into batches of bounded size.
 
     A file that is not a readable workbook yields a single status row with the
     reason and no cells.
     """
-    names = [n for n, _ in CELL_COLUMNS]
     schema = pa.schema(CELL_COLUMNS)
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-            rows, status = _read_workbook(content.as_py())
+            cells, status = read_workbook(content.as_py())
             if status is not None:
-                cols = {n: [None] for n in names}
-                cols["path"], cols["status"] = [path], [status]
-            else:
-                cols = {n: [] for n in names}
-                for r in rows:
-                    cols["path"].append(path)
-                    for name, v in zip(names[1:9], r):
-                        cols[name].append(v)
-                    cols["status"].append(None)
-            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+                row = {name: None for name in schema.names} | {"path": path, "status": status}
+                yield pa.RecordBatch.from_pylist([row], schema=schema)
+            while part := list(islice(cells, CELLS_PER_BATCH)):
+                columns = [[path] * len(part), *zip(*part), [None] * len(part)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def _status_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        reasons = [_read_workbook(content.as_py())[1] for content in batch.column("content")]
+        reasons = [read_workbook(content.as_py(), 0)[1] for content in batch.column("content")]
         yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(reasons, pa.string())], names=["path", "reason"])
 
 

@@ -52,7 +52,7 @@ def stream_workbooks(spark: SparkSession, stream: DataFrame, manifest: DataFrame
             manifest.groupBy("path").agg(F.min("file_ord").alias("file_ord")), "path"
         ).select("path", "file_ord", "reason")
         quarantine.write.mode("overwrite").parquet(batch_dir("quarantine", batch_id))
-        norm = reshape.normalize(ods.cells_of(decoded), manifest)
+        norm = reshape.normalize(ods.cells_of(decoded), manifest, both=True)
         norm.long.write.mode("overwrite").parquet(batch_dir("long", batch_id))
         norm.rejects.write.mode("overwrite").parquet(batch_dir("rejects", batch_id))
         files.select("path", "modification_time").write.mode("overwrite").parquet(

@@ -1,6 +1,7 @@
 import datetime as dt
 import io
 import os
+import tracemalloc
 import zipfile
 from decimal import Decimal
 
@@ -116,3 +117,26 @@ def test_a_workbook_that_lands_again_replaces_its_rows(spark, workdir):
     assert len(first) == len(second) == len(keys) == 20
     assert any(r.value == 66 for r in first) and not any(r.value == 66 for r in second)
     assert any(r.value == 77 for r in second)
+
+
+def test_a_large_sheet_is_decoded_like_a_small_one():
+    content = next(r[3] for r in X.landed_rows() if r[0] == X.GOOD)
+    whole, reason = ods.read_workbook(content)
+    # With nothing held from the first pass, the file is parsed again.
+    again, _ = ods.read_workbook(content, most_held=0)
+    whole = list(whole)
+    assert reason is None and whole and list(again) == whole
+
+
+def test_repeats_are_not_held_in_memory():
+    names = 'xmlns:table="urn:oasis:names:tc:opendocument:xmlns:table:1.0" xmlns:office="urn:oasis:names:tc:opendocument:xmlns:office:1.0"'
+    cell = '<table:table-cell table:number-columns-repeated="1000" office:value-type="float" office:value="1"/>'
+    row = f'<table:table-row table:number-rows-repeated="300">{cell}</table:table-row>'
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        archive.writestr("content.xml", f'<x {names}><table:table table:name="a">{row}</table:table></x>')
+    tracemalloc.start()
+    cells, _ = ods.read_workbook(packed.getvalue())
+    assert sum(1 for _ in cells) == 300_000
+    assert tracemalloc.get_traced_memory()[1] < 20_000_000
+    tracemalloc.stop()
