@@ -41,6 +41,11 @@ alert popup modal overlay newsletter subscribe subscription signup login share s
 comment comments commentlist disqus respond reply replies widget pagination pager toolbar search complementary
 contentinfo""".split())
 
+# Words that also name parts of an article. Such a part inside an article is dropped only if links make up
+# a good share of its text, or if it holds a form.
+AMBIGUOUS = set("search related recommended header share sharing social respond response widget masthead".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
 # Elements nested more deeply than this become siblings, as in browsers.
 MOST_DEPTH = 512
 
@@ -48,11 +53,12 @@ _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+
 _LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>")
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
+_RAW_END = {name: re.compile(f"</(?i:{name})", re.ASCII) for name in RAW}
 _HIDDEN = re.compile(r"(?:^|\s)(?:hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|style\s*=\s*[\"'][^\"']*display\s*:\s*none)", re.I)
 
 
 class Element:
-    __slots__ = ("name", "parent", "depth", "skip", "inside", "link", "score", "size", "linked")
+    __slots__ = ("name", "parent", "depth", "skip", "inside", "link", "score", "size", "linked", "doubtful", "form")
 
     def __init__(self, name: str, parent: Element | None, skip: bool = False) -> None:
         if parent is not None and parent.depth >= MOST_DEPTH:
@@ -62,22 +68,51 @@ class Element:
         self.inside = name in ("article", "main") or (parent is not None and parent.inside)
         self.link = name == "a" or (parent is not None and parent.link)
         self.score, self.size, self.linked = 0.0, 0, 0  # points, and characters of text and of link text
+        self.doubtful, self.form = False, False  # whether to judge it by its content, and whether it holds a form
+
 
+def _marked(attributes: str) -> set[str]:
+    """The words of an element's class, id and role that mark unwanted parts."""
+    return UNWANTED.intersection(_WORD.findall(" ".join("".join(m) for m in _MARKS.findall(attributes)).lower()))
 
-def _unwanted(name: str, attributes: str, parent: Element) -> bool:
+
+def _opened(name: str, attributes: str, parent: Element) -> Element:
+    """The element of an opening tag, marked if it is no text of the article, or may be none."""
     if name in ASIDE or (name == "header" and not parent.inside):
-        return True
+        if name == "form":
+            at = parent
+            while at and not at.form:
+                at.form, at = True, at.parent
+        return Element(name, parent, True)
     if not attributes or name in ("html", "body", "article", "main"):
-        return False
-    if _HIDDEN.search(attributes):
-        return True
-    marks = " ".join("".join(m) for m in _MARKS.findall(attributes)).lower()
-    return bool(marks) and not UNWANTED.isdisjoint(_WORD.findall(marks))
+        return Element(name, parent)
+    marks = set() if name in HEADINGS else _marked(attributes)
+    may_be_text = marks <= AMBIGUOUS and (parent.inside or name == "section")
+    element = Element(name, parent, bool(_HIDDEN.search(attributes)) or bool(marks) and not may_be_text)
+    element.doubtful = bool(marks)
+    return element
+
+
+def _drop_doubtful(blocks: list[tuple[Element, str, int]], elements: list[Element]) -> None:
+    """Mark the doubtful elements that consist of links or hold a form, and all within them."""
+    sizes: dict[Element, list[int]] = {e: [0, 0] for e in elements if e.doubtful and not e.skip}
+    if not sizes:
+        return
+    for holder, text, linked in blocks:
+        at = holder
+        while at:
+            if at in sizes:
+                sizes[at][0] += len(text)
+                sizes[at][1] += linked
+            at = at.parent
+    for e in elements:  # parents come before their children
+        size, linked = sizes.get(e, (0, 0))
+        e.skip = e.skip or (e.parent is not None and e.parent.skip) or (e in sizes and (e.form or 3 * linked > size))
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     """(kind, name or text, attributes); kind is text, open or close."""
-    at, lower = 0, None
+    at = 0
     while True:
         tag = html.find("<", at)
         if tag < 0:
@@ -100,9 +135,8 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
             close, name, attributes = found[1], found[2].lower(), found[3]
             at = found.end()
             if name in RAW and not close:
-                lower = html.lower() if lower is None else lower
-                end = lower.find("</" + name, at)
-                at = len(html) if end < 0 else html.find(">", end) + 1 or len(html)
+                end = _RAW_END[name].search(html, at)
+                at = html.find(">", end.end()) + 1 or len(html) if end else len(html)
             else:
                 yield ("close" if close else "open"), name, attributes
 
@@ -147,7 +181,7 @@ def _tree(html: str) -> tuple[list[tuple[Element, str, int]], list[Element]]:
                     top = top.parent
                 if top.name in ends and top.parent:
                     here = top.parent
-            here = Element(name, here, _unwanted(name, attributes, here))
+            here = _opened(name, attributes, here)
             elements.append(here)
         else:
             top = here
@@ -166,7 +200,7 @@ def _tree(html: str) -> tuple[list[tuple[Element, str, int]], list[Element]]:
 def _score(blocks: list[tuple[Element, str, int]], elements: list[Element]) -> None:
     for holder, text, linked in blocks:
         points = 1 + text.count(",") + text.count("，") + text.count("、") + min(len(text) // 100, 3)
-        if linked > len(text) / 2 or holder.name in ("h1", "h2", "h3", "h4", "h5", "h6"):
+        if linked > len(text) / 2 or holder.name in HEADINGS:
             points = 0
         at, level = holder, 0
         while at:
@@ -193,6 +227,7 @@ def _within(e: Element | None, top: Element) -> bool:
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by an empty line; empty if there is none."""
     blocks, elements = _tree(html)
+    _drop_doubtful(blocks, elements)
     blocks = [b for b in blocks if not b[0].skip]
     if not blocks:
         return ""

@@ -26,6 +26,24 @@ def test_main_text_of_an_invented_page():
     assert html_text.main_text(PAGE) == TEXT
 
 
+def test_letters_that_grow_in_lower_case_lose_no_text():
+    page = f"<article><p>{'İ' * 40}, one.</p><SCRIPT>var a = 1;</ScRipt ><p>Two, three.</p><style>p {{}}</style><p>Four.</p></article>"
+    assert html_text.main_text(page) == f"{'İ' * 40}, one.\n\nTwo, three.\n\nFour."
+
+
+def test_names_of_sections_do_not_drop_them():
+    page = """<article><div class="entry-header"><h1>Title</h1></div><p>First, of all, a paragraph.</p>
+    <h2 id="related-work">Related work</h2><p>Others, too, did this.</p>
+    <section id="search"><h3>Search</h3><p>We searched, and found, <a href=x>one</a> thing.</p></section>
+    <div class="related"><ul><li><a href=a>Another page</a></li><li><a href=b>One more page</a></li></ul></div>
+    <div id="search-box">Find pages <form><input name=q></form></div>
+    <div class="share">Share: <a href=c>by letter</a></div><div class="newsletter">Weekly, by mail.</div></article>"""
+    assert html_text.main_text(page).split("\n\n") == [
+        "Title", "First, of all, a paragraph.", "Related work", "Others, too, did this.", "Search",
+        "We searched, and found, one thing.",
+    ]
+
+
 @pytest.mark.parametrize("html", ["", " ", "<", "<p", "<a href='", "<div>" * 20_000 + "x", "<!--", "<script>", "</p></p>", "&#0;&bogus;", "<p>" + "a" * 10**6])
 def test_broken_pages_do_not_fail(html):
     assert isinstance(html_text.main_text(html), str)
