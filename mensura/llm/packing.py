@@ -14,6 +14,7 @@ Documents are packed where they are tokenised: token ids never leave the task.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Callable, Iterator
@@ -27,6 +28,9 @@ from mensura.llm.tables import Memo, column_types, slices
 # How the byte-level vocabulary splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 ID_BYTES = 4
+# Added tokens of the vocabulary: their text becomes one id wherever it stands.
+ADDED = {b"<|endoftext|>": 50256}
+_ADDED = re.compile(b"(" + b"|".join(map(re.escape, ADDED)) + b")")
 
 
 def tokenizer(rank_file: str) -> Callable[[bytes], bytes]:
@@ -49,6 +53,9 @@ def tokenizer(rank_file: str) -> Callable[[bytes], bytes]:
     known = Memo(encode)
 
     def run(text: bytes) -> bytes:
+        if _ADDED.search(text):
+            parts = _ADDED.split(text)
+            return b"".join([ADDED[p].to_bytes(ID_BYTES, "little") if p in ADDED else run(p) for p in parts])
         # A space before more white space, or at the end, is left to the encoder.
         if text.endswith(b" ") or any(b" " + s in text for s in (b" ", b"\n", b"\t", b"\r", b"\v", b"\f")):
             return encode(text)
