@@ -13,19 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mensura.llm.tables import settle
+from mensura.llm.tables import join_groups, settle
 
 
-def _larger_to_least(links: DataFrame) -> DataFrame:
+def _larger_to_least(links: DataFrame, size: int) -> DataFrame:
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"), F.count("*").alias("n"))
+    return join_groups(both, least, "a", "n", 2 * size).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
-def _smaller_to_least(links: DataFrame) -> DataFrame:
+def _smaller_to_least(links: DataFrame, size: int) -> DataFrame:
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b")
-    least = down.groupBy("a").agg(F.min("b").alias("m"))
-    moved = down.join(least, "a").filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+    moved = join_groups(down, least, "a", "n", size).filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least.select("a", F.col("m").alias("b")))
 
 
@@ -43,7 +43,7 @@ def components(links: DataFrame) -> DataFrame:
     now = settle(links.filter("a <> b").select("a", "b").distinct(), "links")
     state = _state(now)
     while state[0]:
-        now = settle(_smaller_to_least(_larger_to_least(now)).distinct(), "links")
+        now = settle(_smaller_to_least(_larger_to_least(now, state[0]), state[0]).distinct(), "links")
         before, state = state, _state(now)
         if state == before:
             break

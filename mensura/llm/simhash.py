@@ -52,15 +52,17 @@ def fingerprint(text: bytes, shingle_words: int = 3, run: int = 50_000) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of every row; the fingerprint is the signed form of the 64 bits."""
+    """(doc_id, text_hash, fingerprint) of every row; the fingerprint is the signed form of the 64 bits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t, shingle_words) for _, part in slices(batch.column("text")) for t in part]
             marks = pa.array(np.array(found, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), marks], ["doc_id", "fingerprint"])
+            columns = [batch.column("doc_id"), batch.column("text_hash"), marks]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, column_types(docs, "doc_id") + ", fingerprint bigint")
+    schema = column_types(docs, "doc_id") + ", text_hash bigint, fingerprint bigint"
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(run, schema)
 
 
 def _signed(value: int) -> int:
@@ -136,15 +138,8 @@ def links(marks: DataFrame, radius: int = 2, most_pairs: int = 32) -> DataFrame:
     return pairs.union(bridged)
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """doc_id, fingerprint (16 hex digits) and component_id of every row of `docs`.
-
-    Rows whose fingerprints differ in at most `radius` bits are linked;
-    component_id is the smallest doc_id that can be reached over links, the
-    row's own included. A null text has no words, and rows without words share
-    fingerprint 0. Rows with a null doc_id take part; their component_id is null
-    only if no row that they reach has a doc_id. Repeated rows stay repeated.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """`fingerprints` with the least doc_id of each row's group, and the fingerprint `root` that names the group."""
     marks = settle(fingerprints(docs, shingle_words), "fingerprints")
     counted = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
     distinct = settle(counted, "fingerprints")
@@ -154,11 +149,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
     tops = distinct.join(roots.select(F.col("root").alias("fingerprint")).distinct(), "fingerprint")
     members = settle(linked.union(tops.withColumn("root", F.col("fingerprint"))), "members")
     least = members.groupBy("root").agg(F.min("least_id").alias("component_id"), F.count("*").alias("members"))
-    moved = join_groups(members, least, "root", "members", members.count()).select("fingerprint", "component_id")
+    moved = join_groups(members, least, "root", "members", members.count()).select("fingerprint", "root", "component_id")
     group = distinct.join(moved, "fingerprint", "left").select(
-        "fingerprint", "copies", F.coalesce("component_id", "least_id").alias("component_id")
+        "fingerprint", "copies", F.coalesce("root", "fingerprint").alias("root"),
+        F.coalesce("component_id", "least_id").alias("component_id"),
     )
-    return join_groups(marks, settle(group, "groups"), "fingerprint", "copies", marks.count()).select(
+    return join_groups(marks, settle(group, "groups"), "fingerprint", "copies", marks.count())
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """doc_id, fingerprint (16 hex digits) and component_id of every row of `docs`.
+
+    Rows whose fingerprints differ in at most `radius` bits are linked;
+    component_id is the smallest doc_id that can be reached over links, the
+    row's own included. A null text has no words, and rows without words share
+    fingerprint 0. Rows with a null doc_id take part; their component_id is null
+    only if no row that they reach has a doc_id. Repeated rows stay repeated.
+    """
+    return _grouped(docs, shingle_words, radius).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -166,9 +174,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """`docs` with one row of every group of near duplicates: that with the smallest doc_id.
 
-    Of rows with one doc_id, one stays. Rows without a doc_id all stay.
+    Rows are told apart by doc_id and text, so different texts under one doc_id all
+    stay. Rows without a doc_id stay too.
     """
-    groups = near_duplicates(docs, shingle_words, radius)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.filter("doc_id IS NULL")).select(docs.columns)
+    first = _grouped(docs, shingle_words, radius).filter("doc_id = component_id").groupBy("root").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("first")
+    )
+    kept = first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
+    is_kept = (F.col("_row.doc_id") == F.col("_id")) & (F.xxhash64("_row.text") == F.col("_hash"))
+    # Columns of `docs` travel in one struct: their names cannot clash with others here.
+    named = docs.filter("doc_id IS NOT NULL").select(F.struct(*docs.columns).alias("_row"))
+    chosen = named.join(kept, is_kept, "left_semi").withColumn("_id", F.col("_row.doc_id")).withColumn(
+        "_hash", F.xxhash64("_row.text")
+    ).dropDuplicates(["_id", "_hash"]).select("_row.*")
+    return chosen.unionByName(docs.filter("doc_id IS NULL")).select(docs.columns)

@@ -211,6 +211,7 @@ def test_packing_keeps_every_token_and_limit(spark):
     rng = random.Random(8)
     glue = [" ", "  ", "\n", " \n", "'s ", " ", " 　", "\t", ", "]
     texts = {i: "".join(w + rng.choice(glue) for w in words(rng, rng.randrange(1, 900))) for i in range(80)}
+    texts |= {80: "<|endoftext|>", 81: "a <|endoftext|><|endoftext|> b  <|endoftext|>\n", 82: "<|endoftext|x> <|EndOfText|>"}
     docs = make(spark, list(texts.items()))
     got = packing.pack_documents(docs, f"{folder}/byte_bpe_50k.tiktoken", 512, 6, 400, held=16).toPandas()
     for i, text in texts.items():
@@ -260,6 +261,21 @@ def test_edited_copies_neither_save_a_footer_nor_lose_their_text(spark):
     assert got == {i: t.removesuffix(f"\n{footer}") for i, t in texts}
 
 
+def test_a_sentence_in_all_long_lines_saves_no_footer(spark):
+    rng = random.Random(14)
+    shared, footer = " ".join(words(rng, 12)), "Printed with care by the city press"
+    bodies = [f"{' '.join(words(rng, 40))} {shared}" for _ in range(40)]
+    got = line_templates.drop_recurring_lines(make(spark, [(i, f"{b}\n{footer}") for i, b in enumerate(bodies)]))
+    assert {r.doc_id: r.text for r in got.collect()} == dict(enumerate(bodies))
+
+
+def test_one_stays_of_each_text_not_of_each_id(spark):
+    rng = random.Random(15)
+    a, b = (" ".join(words(rng, 60)) for _ in range(2))
+    kept = simhash.keep_one_of_each(make(spark, [(4, a), (5, a), (5, b), (6, b), (6, b)])).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(4, a), (5, b)]
+
+
 def test_headings_that_begin_alike_stay(spark):
     rng = random.Random(12)
     texts = [(i, f"How to make {words(rng, 1)[0]}\nHow to make {' '.join(words(rng, 2))}\n{' '.join(words(rng, 40))}") for i in range(40)]
