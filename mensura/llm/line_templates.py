@@ -27,7 +27,7 @@ from mensura.llm.tables import join_groups, settle
 FIELD = "<*>"
 BLANKS = " \t\n\v\f\r"
 RUN, KEYS = 4, 8  # words in a run, and hashes of runs by which a line is known
-MOST_KEYS = 5  # so many of them agree among edited copies
+COMMON, LARGE = 5, 10  # hashes that edited copies have in common, and lines of a family that is tested for them
 
 
 def _tokens(line: Column) -> Column:
@@ -68,11 +68,11 @@ def _families(docs: DataFrame) -> DataFrame:
     """(body, family) of the lines by which documents are counted: edited copies of a line are one family.
 
     A line is known by the least hashes of its runs of words, of which an edit
-    changes few. Edited copies agree in most of them, other lines that merely share a
-    sentence in a few. So a line's family is the most frequent of its hashes that is
-    not much more frequent than the `MOST_KEYS`th: hashes that far more lines have
-    come from a shared sentence. Lines under three runs' length are left out: too
-    little of them survives an edit.
+    changes few. Its family is the one of these that most lines have. Edited copies
+    also agree in most other hashes, while lines that merely share a sentence do not:
+    a large family without `COMMON` hashes that a quarter of it holds is no family,
+    and each of its lines is one of its own. Lines under three runs' length are left
+    out: too little of them survives an edit.
     """
     lines = F.filter(F.split("text", "\n"), lambda x: F.xxhash64(x).isin(F.col("longest"), F.col("second")))
     line = _longest_two(docs.select("text")).select(F.explode(F.array_distinct(lines)).alias("line"))
@@ -85,11 +85,16 @@ def _families(docs: DataFrame) -> DataFrame:
     known = words.select("body", F.slice(F.sort_array(F.array_distinct(runs)), 1, KEYS).alias("keys"))
     each = settle(known.dropDuplicates(["body"]).select("body", F.explode("keys").alias("key")), "line-keys")
     common = each.groupBy("key").agg(F.count("*").alias("held"), F.count("*").alias("size"))
-    keys = F.sort_array(F.collect_list(F.struct("held", "key")), asc=False)
-    held = F.coalesce(F.get("keys", F.lit(MOST_KEYS - 1)), F.element_at("keys", -1))["held"]
-    family = F.filter("keys", lambda k: 2 * k["held"] <= 3 * F.col("held"))[0]["key"]
-    found = join_groups(each, common, "key", "size", each.count()).groupBy("body").agg(keys.alias("keys"))
-    return found.withColumn("held", held).select("body", family.alias("family"))
+    best = F.max(F.struct("held", "key"))["key"]
+    found = join_groups(each, common, "key", "size", each.count()).groupBy("body").agg(best.alias("family"))
+    found = settle(found, "families")
+    large = found.groupBy("family").agg(F.count("*").alias("members"), F.count("*").alias("size")).filter(F.col("size") >= LARGE)
+    large = settle(large, "large-families")
+    held = each.join(join_groups(found, large, "family", "size", found.count()), "body")
+    held = held.groupBy("family", "members", "key").agg(F.count("*").alias("n")).filter(4 * F.col("n") >= F.col("members"))
+    close = held.groupBy("family").agg(F.count("*").alias("keys")).filter(F.col("keys") >= COMMON)
+    loose = large.join(close, "family", "left_anti").select("family", F.lit(True).alias("loose"))
+    return found.join(loose, "family", "left").select("body", F.when(F.col("loose"), F.col("body")).otherwise(F.col("family")).alias("family"))
 
 
 def _recurring(lines: DataFrame, by: str, families: DataFrame, min_documents: int, min_variety: float) -> DataFrame:
