@@ -86,6 +86,16 @@ def month_from_label(label: Column) -> Column:
     return F.when(label.isNotNull() & mm.between(1, 12), F.make_date(yyyy, mm, F.lit(1)))
 
 
+def month_from_name(header: Column) -> Column:
+    """First day of the month of a header such as 'mar/19', 'MAR-2019' or 'mar 2019'; null for any other."""
+    pattern = rf"^(?i)({'|'.join(MONTH_PREFIXES)})[/ -]([0-9]{{4}}|[0-9]{{2}})$"
+    name = F.lower(F.regexp_extract(header, pattern, 1))
+    year = F.regexp_extract(header, pattern, 2)
+    number = F.array_position(F.array(*[F.lit(m) for m in MONTH_PREFIXES]), name).cast("int")
+    full_year = F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).otherwise(year)
+    return F.when(number > 0, F.make_date(full_year.try_cast("int"), number, F.lit(1)))
+
+
 def month_reason(label: Column) -> Column:
     """Why a label gives no month: 'no match' or 'invalid month'; null when valid."""
     mm = label_month_part(label)
@@ -112,6 +122,16 @@ def cell_number(cell_type: Column, text: Column, number: Column) -> Column:
     )
 
 
+def displayed_number(cell_type: Column, text: Column, number: Column) -> Column:
+    """The number that a reader of the sheet sees.
+
+    A percentage cell counts in percent, and text may end in a percent sign and have a
+    decimal comma.
+    """
+    plain = F.translate(F.regexp_replace(text, "%$", ""), ",", ".")
+    return F.when(cell_type == "percentage", number * 100).otherwise(cell_number(cell_type, plain, number))
+
+
 def round3(value: Column) -> Column:
     """Three decimal places with binary half-even ties: rint(v * 1000) / 1000."""
     return F.rint(value * F.lit(1000.0)) / F.lit(1000.0)

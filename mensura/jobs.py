@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mensura.operators import feed, models, quality, reshape, report, star
-from mensura.plans import export, workbooks
+from mensura.operators import comparisons, feed, models, quality, reshape, report, star
+from mensura.plans import export, repair, workbooks
 from mensura.plans import warehouse as W
 from mensura.session import scratch_folder, stored
 from mensura.sources import ods
@@ -94,6 +94,11 @@ def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
     return reshape.ingest_rejects(_cells(spark, root), _manifest(spark, root))
 
 
+def recover_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Write the long table with the readings that normalizing loses or misscales; returns it."""
+    return stored(reshape.recover_readings(_cells(spark, root), _manifest(spark, root)), "recovered")
+
+
 # --- star schema -------------------------------------------------------------
 
 def distinct_members(spark: SparkSession, root: str) -> DataFrame:
@@ -190,6 +195,20 @@ def approx_change_median(spark: SparkSession, root: str) -> DataFrame:
     return report.approx_change_median(T.read_star(spark, root))
 
 
+# --- comparisons ---------------------------------------------------------------
+
+def seasonal_adjustment(spark: SparkSession, root: str) -> DataFrame:
+    return comparisons.seasonal_adjustment(T.read_star(spark, root))
+
+
+def market_rate_change(spark: SparkSession, root: str) -> DataFrame:
+    return comparisons.market_rate_change(T.read_star(spark, root))
+
+
+def regional_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return comparisons.regional_gaps(_long(spark, root))
+
+
 # --- audits and profiles -------------------------------------------------------
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
@@ -381,6 +400,10 @@ def merge_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return W.merge_name_variants(wh)
 
 
+def repair_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    return repair.repair_warehouse(_snapshot_warehouse(spark, root, "repair_warehouse"))
+
+
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     wh = _fresh_warehouse(spark, "full_refresh")
     norm = reshape.normalize(_cells(spark, root), _manifest(spark, root), both=True)

@@ -12,7 +12,7 @@ import sys
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -332,18 +332,20 @@ def calendar_gaps(long: DataFrame) -> DataFrame:
     return runs.select(*SERIES_KEY, c("missing").alias("month"), "gap_length")
 
 
+def workbook_state(path: Column) -> Column:
+    """The first pair of capital letters that stands alone between underscores in the file name, else null."""
+    return F.nullif(F.regexp_extract(F.substring_index(path, "/", -1), "_([A-Z]{2})_", 1), F.lit(""))
+
+
 def coverage_by_state(listing: DataFrame, quarantine: DataFrame, long: DataFrame) -> DataFrame:
     """Per state, service and year: workbooks listed, missing and unusable, and what the others deliver.
 
-    `listing` has one row per listed path. The state is the first pair of capital
-    letters that stands alone between underscores in the file name, else null. Every
-    state gets a row for every service and year, so that files never listed show
-    as zeros.
+    `listing` has one row per listed path. Every state gets a row for every service
+    and year, so that files never listed show as zeros.
     """
     c = F.col
-    state = F.nullif(F.regexp_extract(F.substring_index("path", "/", -1), "_([A-Z]{2})_", 1), F.lit(""))
     group = ["state", "service", "year"]
-    files = listing.select("path", state.alias("state"), "service", "year")
+    files = listing.select("path", workbook_state(c("path")).alias("state"), "service", "year")
     usable = F.lit(None).cast("date").alias("month"), F.lit(0).cast("bigint").alias("n_values")
     listed = files.join(quarantine.select("path", "reason"), "path", "left").select(
         *group, F.lit(1).alias("listed"), F.coalesce(c("reason") == "missing", F.lit(False)).cast("int").alias("missing"),

@@ -35,3 +35,20 @@ UNION ALL
 SELECT 'month_id', month_id, count(*) FROM wh_fact
 WHERE month_id NOT IN (SELECT month_id FROM wh_month) GROUP BY month_id
 """
+
+_KEPT = ", ".join(f"""
+{d} AS (
+  SELECT {d}_id AS id, coalesce(min({d}_id) OVER (PARTITION BY {d}), {d}_id) AS kept, {d} AS name FROM wh_{d} WHERE {d} IS NOT NULL
+  UNION ALL SELECT {d}_id, {d}_id, NULL FROM wh_{d} WHERE {d} IS NULL
+)""" for d in ("entity", "indicator", "service", "month"))
+
+REPAIR_WAREHOUSE = f"""
+WITH {_KEPT}
+SELECT coalesce(e.kept, entity_id), coalesce(i.kept, indicator_id), coalesce(s.kept, service_id), coalesce(m.kept, month_id), value,
+  CASE WHEN e.id IS NULL OR i.id IS NULL OR s.id IS NULL OR m.id IS NULL THEN 'unknown_member'
+       WHEN length(e.name) > 100 OR length(s.name) > 10 THEN 'too_long'
+       WHEN value IS NULL THEN 'missing_value' END
+FROM wh_fact
+LEFT JOIN entity e ON e.id = entity_id LEFT JOIN indicator i ON i.id = indicator_id
+LEFT JOIN service s ON s.id = service_id LEFT JOIN month m ON m.id = month_id
+"""

@@ -9,11 +9,10 @@ averages rounded half away from zero.
 
 Skew: one entity may hold a large share of all rows, and one of its months too.
 Equal rows are counted where they are read and travel as one row with its number of
-copies, up to the final averages. The previous value is then found in two levels.
-Within (series, month) a window gives the in-month predecessor; the last row of each
-(series, month) is aggregated to a small table on which a window over the series
-gives the previous month's last value. So a task holds at most the distinct values of
-one entity's month.
+copies, up to the final averages. The previous value is then found in two levels: a
+window within each range of a series (part of the values of one month and service), and
+a window over the last rows of its ranges. So no task holds all rows of an entity, nor
+those of one of its months.
 
 A reading without a month belongs to a month of its own, null, which comes last. Every
 report shows it like the others.
@@ -40,30 +39,37 @@ def indicator_rows(star: dict[str, DataFrame], indicator: str | None) -> DataFra
     return rows.select("indicator", "entity", "service", "month", "value")
 
 
-def with_preceding(rows: DataFrame, series: list[str], order: list[str], carried: list[str]) -> DataFrame:
+def with_preceding(rows: DataFrame, series: list[str], ties: list[str], carried: list[str]) -> DataFrame:
     """Add `_previous`, a struct of the `carried` columns of the preceding row of the series (null for the first).
 
-    Order within a series: month, then the columns of `order`, ascending, each with
-    nulls last. `series` lists the columns that identify a series.
+    Order within a series: month, service, value, then the columns of `ties`, ascending,
+    each with nulls last. `series` lists the columns that identify a series.
 
-    One shuffle by the (series, month) key feeds the in-month window, the
-    per-month last row and the join back; only the small per-month table is
-    shuffled again, by series. The key is a struct, whose equality treats
-    null fields as equal, so rows with a null month still find their group.
+    A series is cut into ranges: a month and service, with the values whose square
+    roots round to the same number. So n whole values make about sqrt(n) ranges of
+    about sqrt(n) values. One shuffle by range feeds the window within it, its last row
+    and the join back; only the table of last rows is shuffled again, by series, to
+    carry each into the next range. The key is a struct, whose equality treats null
+    fields as equal, so rows without a month still find their range.
     """
     c = F.col
-    rows = rows.withColumn("_key", F.struct(*series, "month")).withColumn("_row", F.struct(*carried))
-    in_month = Window.partitionBy("_key").orderBy(*[c(k).asc_nulls_last() for k in order])
-    ranked = rows.withColumn("_before", F.lag("_row").over(in_month)).withColumn(
-        "_first_in_month", F.row_number().over(in_month) == 1
+    root = F.signum("value") * F.rint(F.sqrt(F.abs("value")))
+    key = F.struct(F.struct(*series).alias("series"), "month", "service", root.alias("root"))
+    rows = rows.withColumn("_key", key).withColumn("_row", F.struct(*carried))
+    order = ["value", *ties]
+    in_range = Window.partitionBy("_key").orderBy(*[c(k).asc_nulls_last() for k in order])
+    ranked = rows.withColumn("_before", F.lag("_row").over(in_range)).withColumn(
+        "_first_in_range", F.row_number().over(in_range) == 1
     )
     last = F.struct(*[part for k in order for part in (c(k).isNull().alias(f"{k}_null"), c(k))])
-    month_last = ranked.groupBy("_key").agg(F.max_by("_row", last).alias("_last"))
-    by_month = Window.partitionBy(*[c("_key")[k] for k in series]).orderBy(c("_key.month").asc_nulls_last())
-    month_last = month_last.select("_key", F.lag("_last").over(by_month).alias("_earlier"))
-    previous = F.when(c("_first_in_month"), c("_earlier")).otherwise(c("_before"))
-    return ranked.join(month_last, "_key").withColumn("_previous", previous).drop(
-        "_key", "_row", "_before", "_first_in_month", "_earlier"
+    range_last = ranked.groupBy("_key").agg(F.max_by("_row", last).alias("_last"))
+    by_range = Window.partitionBy("_key.series").orderBy(
+        *[c(f"_key.{k}").asc_nulls_last() for k in ("month", "service", "root")]
+    )
+    range_last = range_last.select("_key", F.lag("_last").over(by_range).alias("_earlier"))
+    previous = F.when(c("_first_in_range"), c("_earlier")).otherwise(c("_before"))
+    return ranked.join(range_last, "_key").withColumn("_previous", previous).drop(
+        "_key", "_row", "_before", "_first_in_range", "_earlier"
     )
 
 
@@ -77,7 +83,7 @@ def previous_values(rows: DataFrame, series: list[str]) -> DataFrame:
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n")).withColumn("x", c("value") / F.lit(100.0))
     first = F.struct(c("_previous.x").alias("previous"), F.lit(1).cast("bigint").alias("copies"))
     others = F.struct(c("x").alias("previous"), (c("_n") - 1).alias("copies"))
-    return with_preceding(counted, series, ["service", "value"], ["x"]).select(
+    return with_preceding(counted, series, [], ["x"]).select(
         *rows.columns, "x", F.inline(F.filter(F.array(first, others), lambda part: part["copies"] > 0))
     )
 
@@ -297,7 +303,7 @@ def report_lineage(long: DataFrame, indicator: str = FLAGSHIP_INDICATOR) -> Data
         *place, "file_ord", "entity", "service", "month", "value"
     )
     preceded = with_preceding(
-        rows, ["entity"], ["service", "value", "file_ord", "row_idx", "col_idx"], [*place, "month", "value"]
+        rows, ["entity"], ["file_ord", "row_idx", "col_idx"], [*place, "month", "value"]
     ).filter(c("_previous").isNotNull())
     changes = preceded.withColumn("change", E.relative_change(c("value") / 100.0, c("_previous.value") / 100.0))
     means = _summary(changes.withColumn("copies", F.lit(1)), ["month"]).select("month", "mean_change")

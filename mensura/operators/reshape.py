@@ -329,3 +329,34 @@ def normalize_cells(cells: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def ingest_rejects(cells: DataFrame, manifest: DataFrame) -> DataFrame:
     return normalize(cells, manifest).rejects
+
+
+def recover_readings(cells: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The readings of the listed sheets, with those that normalizing loses or misscales.
+
+    Any column after the first two counts whose header names a month, also one such as
+    'mar/19', and numbers are read as the sheet shows them (`displayed_number`).
+    `loaded_value` is the cell's value in the normalized long table, null where it has none.
+    """
+    c = F.col
+    listing = listing_by_path(manifest).select("path", "file_ord", "service")
+    layout = sheet_layout(cells.join(listing.select("path"), "path", "left_semi"), checkpoint_roles=True)
+    labelled = E.month_from_label(E.month_label(c("header")))
+    columns = layout.roles.select(
+        "path", "col_idx", "position", F.coalesce(labelled, E.month_from_name(c("header"))).alias("month"),
+        ((c("role") == "month") & labelled.isNotNull()).alias("loaded"),
+    ).filter((c("position") <= 2) | c("month").isNotNull())
+    data = layout.cells.filter((c("row_idx") > layout.header_row) & c("present")).join(columns, ["path", "col_idx"])
+    value = E.round3(E.displayed_number(c("cell_type"), c("text"), c("number")))
+    loaded = F.when(c("loaded"), E.round3(E.cell_number(c("cell_type"), c("text"), c("number"))))
+    reading = F.struct("col_idx", "month", value.alias("value"), loaded.alias("loaded_value"))
+    # A row's readings are bounded by the width of its sheet; copies of a cell are equal.
+    rows = data.groupBy("path", "row_idx").agg(
+        F.max(F.when(c("position") == 1, c("text"))).alias("entity"),
+        F.max(F.when(c("position") == 2, c("text"))).alias("indicator"),
+        F.collect_set(F.when((c("position") > 2) & value.isNotNull(), reading)).alias("_readings"),
+    ).filter(c("entity").isNotNull() & c("indicator").isNotNull())
+    return rows.select("path", "row_idx", "entity", "indicator", F.inline("_readings")).join(listing, "path").select(
+        c("file_ord").cast("bigint"), "path", "row_idx", "col_idx", "entity", "indicator", "service", "month",
+        "value", "loaded_value",
+    )

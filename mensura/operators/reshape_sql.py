@@ -262,3 +262,30 @@ SELECT t.path,
   (SELECT count(*) FROM rej r WHERE r.path = t.path AND r.reason = 'null_identifier') AS n_null_identifier
 FROM tagged t
 """
+
+_NAMES = "|".join(_PREFIXES)
+RECOVER_READINGS = NORMALIZED + f""",
+named AS (
+  SELECT path, col_idx, coalesce(month,
+    CASE WHEN regexp_full_match(lower(header), '({_NAMES})[/ -]([0-9]{{4}}|[0-9]{{2}})')
+    THEN make_date(right(header, 2)::INT + CASE WHEN length(header) = 8 THEN 100 * substr(header, 5, 2)::INT ELSE 2000 END,
+                   list_position(string_split('{_NAMES}', '|'), lower(left(header, 3)))::INT, 1) END) AS month
+  FROM dated WHERE position > 2
+),
+texts AS (
+  SELECT c.path, c.row_idx, max(c.text) FILTER (WHERE position = 1) AS entity, max(c.text) FILTER (WHERE position = 2) AS indicator
+  FROM c2 c JOIN roles2 USING (path, col_idx) WHERE c.row_idx > 8 AND present GROUP BY ALL
+),
+numbers AS (
+  SELECT path, row_idx, col_idx, month, CASE WHEN cell_type = 'percentage' THEN number * 100
+    WHEN cell_type IN ('float', 'currency') THEN number
+    WHEN regexp_matches(replace(regexp_replace(text, '%$', ''), ',', '.'), '{_NUMBER}')
+    THEN TRY_CAST(trim(replace(regexp_replace(text, '%$', ''), ',', '.'), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE)
+    END AS num
+  FROM c2 JOIN named USING (path, col_idx) WHERE row_idx > 8 AND present AND month IS NOT NULL
+)
+SELECT l.file_ord, n.path, n.row_idx, n.col_idx, t.entity, t.indicator, l.service, n.month,
+  round_even(n.num * 1000, 0) / 1000 AS value, g.value AS loaded_value
+FROM numbers n JOIN texts t USING (path, row_idx) JOIN listing l USING (path) LEFT JOIN long g USING (path, row_idx, col_idx)
+WHERE n.num IS NOT NULL AND NOT isinf(n.num) AND t.entity IS NOT NULL AND t.indicator IS NOT NULL
+"""

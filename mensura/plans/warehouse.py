@@ -160,6 +160,12 @@ class Warehouse:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def set_aside(self, rows: DataFrame, kind: str) -> str:
+        """Write rows that the tables can't keep to a new folder under `quarantine`; returns its path."""
+        path = os.path.join(self.root, "quarantine", f"{kind}-{uuid.uuid4().hex[:12]}")
+        rows.write.parquet(path)
+        return path
+
     def replace(self, tables: dict[str, DataFrame]) -> None:
         """Replace every row of the given tables in one step; the new rows may be read from the tables themselves."""
         self.create_tables()
@@ -267,8 +273,8 @@ def report_view_sql(wh: Warehouse, indicator: str, columns: list[tuple[str, str]
     """Spark SQL of the wide change report over the warehouse tables.
 
     As in the DataFrame report, equal rows travel as one with its number of copies,
-    and the previous value is found in two levels: a window within each entity and
-    month, and a window over the entity's monthly last values.
+    and the previous value is found in two levels: a window within each range of an
+    entity's values, and a window over the last values of its ranges.
     """
     n = wh.name
     rounding = "CAST(round(CAST(format_number({x}, '0.00000000000000E0') AS DECIMAL(38,20)), 4) AS DECIMAL(18,4))"
@@ -289,7 +295,8 @@ def report_view_sql(wh: Warehouse, indicator: str, columns: list[tuple[str, str]
     shown = "*" if columns else "DISTINCT month, change_pct, mean_change"
     return f"""
 WITH base AS (
-  SELECT e.entity, s.service, m.month, f.value, f.value / 100.0 AS x, count(*) AS n
+  SELECT e.entity, s.service, m.month, f.value, f.value / 100.0 AS x, count(*) AS n,
+    sign(f.value) * rint(sqrt(abs(f.value))) AS root
   FROM {n('fact')} f
   JOIN {n('entity')} e ON e.entity_id = f.entity_id
   JOIN {n('indicator')} i ON i.indicator_id = f.indicator_id
@@ -297,19 +304,21 @@ WITH base AS (
   JOIN {n('month')} m ON m.month_id = f.month_id
   WHERE i.indicator = {_sql_string(indicator)} AND e.entity IS NOT NULL
   GROUP BY e.entity, s.service, m.month, f.value
-), in_month AS (
+), in_range AS (
   SELECT *,
-    lag(x) OVER (PARTITION BY entity, month ORDER BY service ASC NULLS LAST, value ASC NULLS LAST) AS prev_in_month,
-    row_number() OVER (PARTITION BY entity, month ORDER BY service ASC NULLS LAST, value ASC NULLS LAST) AS rn
+    lag(x) OVER (PARTITION BY entity, month, service, root ORDER BY value) AS prev_in_range,
+    row_number() OVER (PARTITION BY entity, month, service, root ORDER BY value) AS rn
   FROM base
-), month_last AS (
-  SELECT entity, month,
-    lag(max_by(x, struct(service IS NULL, service, value IS NULL, value)))
-      OVER (PARTITION BY entity ORDER BY month ASC NULLS LAST) AS prev_month_x
-  FROM base GROUP BY entity, month
+), range_last AS (
+  SELECT entity, month, service, root,
+    lag(max_by(x, value)) OVER (
+      PARTITION BY entity ORDER BY month ASC NULLS LAST, service ASC NULLS LAST, root ASC NULLS LAST
+    ) AS prev_range_x
+  FROM base GROUP BY entity, month, service, root
 ), lagged AS (
-  SELECT i.*, CASE WHEN i.rn = 1 THEN l.prev_month_x ELSE i.prev_in_month END AS before
-  FROM in_month i JOIN month_last l ON i.entity = l.entity AND i.month <=> l.month
+  SELECT i.*, CASE WHEN i.rn = 1 THEN l.prev_range_x ELSE i.prev_in_range END AS before
+  FROM in_range i JOIN range_last l
+    ON i.entity = l.entity AND i.month <=> l.month AND i.service <=> l.service AND i.root <=> l.root
 ), followed AS (
   SELECT month, entity, x, before AS previous, 1 AS copies FROM lagged
   UNION ALL

@@ -3,7 +3,7 @@
 import pytest
 
 from mensura import jobs
-from mensura.operators import feed_sql, quality_sql, report_sql, reshape_sql
+from mensura.operators import comparisons_sql, feed_sql, quality_sql, report_sql, reshape_sql
 from tests import oracle
 
 RESHAPE = [
@@ -11,7 +11,7 @@ RESHAPE = [
     "unpivot_months", "parse_number", "round_measure", "normalize_month_label", "month_start_date",
     "month_header_audit", "normalize_cells", "ingest_rejects", "distinct_members", "month_dimension",
     "build_dimensions", "lookup_keys", "build_fact", "row_count", "head_rows", "duplicate_facts",
-    "coverage_matrix", "load_reconciliation",
+    "coverage_matrix", "load_reconciliation", "recover_readings",
 ]
 
 CASES = {
@@ -24,7 +24,8 @@ CASES = {
         "feed_parse", "feed_rejects", "feed_latest_values", "feed_as_of", "feed_late_arrivals",
         "feed_revision_history",
     ]},
-    **{n: getattr(quality_sql, n.upper()) for n in ["yearly_summary", "monthly_indicator_stats", "check_foreign_keys"]},
+    **{n: getattr(quality_sql, n.upper()) for n in ["yearly_summary", "monthly_indicator_stats", "check_foreign_keys", "repair_warehouse"]},
+    **{n: getattr(comparisons_sql, n.upper()) for n in ["seasonal_adjustment", "market_rate_change", "regional_gaps"]},
     **{n: getattr(reshape_sql, n.upper()) for n in RESHAPE},
 }
 
@@ -49,7 +50,7 @@ def test_odd_tables(spark, data_root):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
     con = oracle.duck(odd)
-    for name in ["change_report_long", "feed_latest_values", "check_foreign_keys", "service_league_table"]:
+    for name in ["change_report_long", "feed_latest_values", "check_foreign_keys", "service_league_table", "regional_gaps", "recover_readings"]:
         got = getattr(jobs, name)(spark, odd).collect()
         assert oracle.diff(got, con.execute(CASES[name]).fetchall()) == "", name
 
