@@ -118,13 +118,21 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, mo
     """
     html = F.coalesce("html", F.lit(""))
     keyed = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("_key"))
-    first = (
+    groups = settle(
         keyed.filter(F.octet_length("html") >= min_revisit_bytes).groupBy("_key")
-        .agg(F.min("page_id").alias("_first"), F.count("*").alias("_n")).filter("_n > 1").drop("_n")
+        .agg(F.min("page_id").alias("_first"), F.count("*").alias("_n")).filter("_n > 1"),
+        "payloads",
     )
-    same = F.col("_first").eqNullSafe(F.col("page_id"))
-    marked = keyed.join(first, "_key", "left").select(
-        "page_id", "url", "html", F.when(~same, F.col("_first")).alias("refers_to")
+    # Fewer than 1,000 payloads can each have over a thousandth of the copies. These are
+    # broadcast, and their pages are then spread by page instead of meeting by payload.
+    is_large = F.col("_n") * 1000 > (groups.agg(F.sum("_n")).first()[0] or 0)
+    large = groups.filter(is_large).select("_key", F.struct("_first").alias("_large"))
+    small = groups.filter(~is_large).select("_key", "_first")
+    apart = F.when(F.col("_large").isNull(), F.col("_key")).otherwise(F.xxhash64("page_id", "url").cast("string"))
+    placed = keyed.join(F.broadcast(large), "_key", "left").withColumn("_key", apart).join(small, "_key", "left")
+    first = F.coalesce("_large._first", "_first")
+    marked = placed.select(
+        "page_id", "url", "html", F.when(~first.eqNullSafe(F.col("page_id")), first).alias("refers_to")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -60,6 +60,16 @@ def test_extract_text_keeps_every_row(spark):
     assert html_text.extract_text(pages(spark, [])).collect() == []
 
 
+def test_common_payloads_have_one_response(spark):
+    """One payload in a third of all pages, and 1,500 payloads in two pages each."""
+    rows = [(i, "http://h/", "common") for i in range(1500)] + [(i, "http://h/", f"p{i % 1500}") for i in range(1500, 4500)]
+    got = {r.page_id: (r.record_type, r.refers_to) for r in warc.archive_pages(pages(spark, rows)).collect()}
+    first = {}
+    for i, _, html in rows:
+        first.setdefault(html, i)
+    assert got == {i: ("response", None) if first[h] == i else ("revisit", first[h]) for i, _, h in rows}
+
+
 def test_archives_round_trip(spark):
     rng = random.Random(1)
     rows = [(i, f"http://h/{i} x", rng.choice(["same é", "other\r\n\r\n", "", f"own {i}", "z" * 10**6])) for i in range(60)]
