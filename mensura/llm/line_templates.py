@@ -25,42 +25,53 @@ from pyspark.sql import functions as F
 from mensura.llm.tables import join_groups, settle
 
 FIELD = "<*>"
-BLANKS = " \t\n\v\f\r"
 RUN, KEYS = 4, 8  # words in a run, and hashes of runs by which a line is known
 COMMON, LARGE = 5, 10  # hashes that edited copies have in common, and lines of a family that is tested for them
 
 
+def _words(line: Column) -> Column:
+    # Most lines hold no blanks but spaces, and these are split without a regular expression.
+    others = line.rlike(r"[\t\n\x0B\f\r]")
+    return F.array_remove(F.when(others, F.split(line, r"[\x20\x09-\x0D]")).otherwise(F.split(line, " ")), "")
+
+
 def _tokens(line: Column) -> Column:
-    tokens = F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda t: t != "")
-    masked = F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))
-    return F.when(line.rlike("[0-9]"), masked).otherwise(tokens)
+    masked = F.transform(_words(line), lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))
+    return F.when(line.rlike("[0-9]"), masked).otherwise(_words(line))
 
 
 def _longest_two(docs: DataFrame) -> DataFrame:
-    """`docs` with the hashes of the longest and the second longest line of each text."""
+    """`docs` with the longest and the second longest line of each text; null where there is none."""
     sizes = F.transform(
         F.split(F.coalesce("text", F.lit("")), "\n"),
-        lambda x: F.struct(F.length(F.btrim(x, F.lit(BLANKS))).alias("size"), F.xxhash64(x).alias("hash")),
+        lambda x: F.struct(F.when(x.rlike(r"[^\x20\x09-\x0D]"), F.length(F.trim(x))).otherwise(0).alias("size"), x.alias("line")),
     )
     whole = docs.withColumn("sizes", sizes).withColumn("top", F.array_max("sizes"))
-    others = F.filter("sizes", lambda x: (x["size"] > 0) & (x["hash"] != F.col("top.hash")))
-    return whole.select(*docs.columns, F.col("top.hash").alias("longest"), F.array_max(others)["hash"].alias("second"))
+    others = F.filter("sizes", lambda x: (x["size"] > 0) & (x["line"] != F.col("top.line")))
+    return whole.select(*docs.columns, F.col("top.line").alias("longest"), F.array_max(others)["line"].alias("second"))
 
 
 def _lines(docs: DataFrame, depth: int) -> DataFrame:
     """One row per document and distinct line that has a token."""
     lines = F.array_distinct(F.split(F.coalesce("text", F.lit("")), "\n"))
-    parsed = F.transform(lines, lambda x: F.struct(x.alias("line"), _tokens(x).alias("tokens")))
-    # All that belongs to the document is computed below the generator, not once a line.
-    whole = _longest_two(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), "longest", "second", parsed.alias("parsed"))
+    parsed = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("line_hash"), _tokens(x).alias("tokens")))
+    # All that belongs to the document is computed below the generator, not once a line,
+    # and only hashes of the tokens leave it.
+    hashed = F.transform(F.filter(parsed, lambda x: F.size(x["tokens"]) > 0), lambda x: F.struct(
+        F.xxhash64(F.size(x["tokens"]), F.slice(x["tokens"], 1, depth)).alias("leaf"),
+        F.xxhash64(x["tokens"]).alias("template"), x["line_hash"].alias("line_hash"),
+    ))
+    whole = _longest_two(docs).select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.xxhash64("longest").alias("longest"),
+        F.when(F.col("second").isNotNull(), F.xxhash64("second")).alias("second"), hashed.alias("hashed"),
+    )
     # A document of one line is only told apart by that line.
-    is_longest = (F.xxhash64("line") == F.col("longest")) & F.col("second").isNotNull()
-    return (
-        whole.select("doc_id", "text_hash", "longest", "second", F.inline("parsed"))
-        .filter(F.size("tokens") > 0)
-        .select("doc_id", "text_hash", F.when(is_longest, F.col("second")).otherwise(F.col("longest")).alias("body"),
-                F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)).alias("leaf"),
-                F.xxhash64("tokens").alias("template"), F.xxhash64("line").alias("line_hash"))
+    is_longest = (F.col("line_hash") == F.col("longest")) & F.col("second").isNotNull()
+    # An inner generator would make Spark compute the whole array once more, to filter out empty ones.
+    each = whole.select("doc_id", "text_hash", "longest", "second", F.inline_outer("hashed")).filter("line_hash IS NOT NULL")
+    return each.select(
+        "doc_id", "text_hash", F.when(is_longest, F.col("second")).otherwise(F.col("longest")).alias("body"),
+        "leaf", "template", "line_hash",
     )
 
 
@@ -74,16 +85,16 @@ def _families(docs: DataFrame) -> DataFrame:
     and each of its lines is one of its own. Lines under three runs' length are left
     out: too little of them survives an edit.
     """
-    lines = F.filter(F.split("text", "\n"), lambda x: F.xxhash64(x).isin(F.col("longest"), F.col("second")))
-    line = _longest_two(docs.select("text")).select(F.explode(F.array_distinct(lines)).alias("line"))
+    line = _longest_two(docs.select("text")).select(F.explode(F.array("longest", "second")).alias("line")).filter("line IS NOT NULL")
     # Scripts of three bytes a letter mostly write no spaces: their letters are taken for words.
     is_dense = F.octet_length("line") > 2 * F.length("line")
     words = F.when(is_dense, F.split("line", "")).otherwise(F.split("line", r"[\x20\x09-\x0D]+"))
-    words = line.select(F.xxhash64("line").alias("body"), words.alias("words")).filter(F.size("words") >= 3 * RUN)
+    words = line.select(F.xxhash64("line").alias("body"), words.alias("words"))
     runs = F.transform("words", lambda w, i: F.xxhash64(w, *[F.get("words", i + k) for k in range(1, RUN)]))
     runs = F.slice(runs, 1, F.size("words") - (RUN - 1))
-    known = words.select("body", F.slice(F.sort_array(F.array_distinct(runs)), 1, KEYS).alias("keys"))
-    each = settle(known.dropDuplicates(["body"]).select("body", F.explode("keys").alias("key")), "line-keys")
+    keys = F.when(F.size("words") >= 3 * RUN, F.slice(F.sort_array(F.array_distinct(runs)), 1, KEYS))
+    known = words.select("body", keys.alias("keys")).distinct()
+    each = settle(known.select("body", F.explode_outer("keys").alias("key")).filter("key IS NOT NULL"), "line-keys")
     common = each.groupBy("key").agg(F.count("*").alias("held"), F.count("*").alias("size"))
     best = F.max(F.struct("held", "key"))["key"]
     found = join_groups(each, common, "key", "size", each.count()).groupBy("body").agg(best.alias("family"))
