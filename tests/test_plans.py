@@ -32,3 +32,8 @@ def test_fact_scan_reads_only_needed_columns(spark, small):
 def test_long_rows_are_facts_plus_missing_values(spark, small):
     rows = jobs.load_reconciliation(spark, small).collect()
     assert rows and all(r.n_long == r.n_facts + r.n_missing_value for r in rows)
+
+
+def test_messages_are_parsed_once(spark, small):
+    filters = [line for line in _plan(jobs.feed_parse(spark, small)).split("\n") if "Filter" in line]
+    assert filters and not any("regexp_extract" in line for line in filters)
