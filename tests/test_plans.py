@@ -3,6 +3,8 @@
 import pytest
 
 from mensura import jobs
+from mensura.plans import warehouse as W
+from mensura.sources import tables as T
 
 JVM_ONLY = [
     "normalize_cells", "ingest_rejects", "build_dimensions", "lookup_keys", "star_join",
@@ -37,3 +39,12 @@ def test_long_rows_are_facts_plus_missing_values(spark, small):
 def test_messages_are_parsed_once(spark, small):
     filters = [line for line in _plan(jobs.feed_parse(spark, small)).split("\n") if "Filter" in line]
     assert filters and not any("regexp_extract" in line for line in filters)
+
+
+def test_refresh_publishes_the_view_without_planning_a_read_of_it(spark, small, workdir, monkeypatch):
+    wh = W.Warehouse(spark, workdir + "/wh")
+    wh.replace(T.read_star(spark, small))
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "table", None)
+        view = W.write_report_view(wh)
+    assert spark.table(view).columns == jobs.change_report(spark, small).columns
