@@ -3,6 +3,7 @@
 import pytest
 
 from mensura import jobs
+from mensura.operators import reshape
 from mensura.plans import warehouse as W
 from mensura.sources import tables as T
 
@@ -36,6 +37,19 @@ def test_long_rows_are_facts_plus_missing_values(spark, small):
     assert rows and all(r.n_long == r.n_facts + r.n_missing_value for r in rows)
 
 
+def test_no_join_takes_cells_one_by_one(spark, small):
+    """Whole sheets' columns and listings join rows; joining them to cells would shuffle every cell again."""
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        norm = reshape.normalize(T.read_table(spark, small, T.SHEET_CELLS), T.read_table(spark, small, T.FILE_MANIFEST))
+        plan = _plan(norm.long)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+    joins = [line.split("], ")[0] for line in plan.split("\n") if "SortMergeJoin" in line]
+    assert joins and not any("col_idx" in line for line in joins)
+
+
 def test_messages_are_parsed_once(spark, small):
     filters = [line for line in _plan(jobs.feed_parse(spark, small)).split("\n") if "Filter" in line]
     assert filters and not any("regexp_extract" in line for line in filters)
