@@ -64,7 +64,7 @@ def test_refresh_publishes_the_view_without_planning_a_read_of_it(spark, small,
     assert spark.table(view).columns == jobs.change_report(spark, small).columns
 
 
-@pytest.mark.parametrize("name, table", [("missing_value_imputation", "sheet_cells")])
+@pytest.mark.parametrize("name, table", [("revision_risk_model", "indicator_feed"), ("missing_value_imputation", "sheet_cells")])
 def test_models_score_the_rows_they_were_fitted_on(spark, small, name, table):
     """The input is read before fitting, and not again for the result."""
     assert f"{table}.parquet" not in _plan(getattr(jobs, name)(spark, small))
