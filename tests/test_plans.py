@@ -1,9 +1,12 @@
 """Plan checks: the headline jobs stay JVM-side, join on keys and prune columns."""
 
+import datetime as dt
+import glob
+
 import pytest
 
 from mensura import jobs
-from mensura.operators import reshape
+from mensura.operators import feed, report, reshape, star
 from mensura.plans import warehouse as W
 from mensura.sources import tables as T
 
@@ -68,3 +71,9 @@ def test_refresh_publishes_the_view_without_planning_a_read_of_it(spark, small,
 def test_models_score_the_rows_they_were_fitted_on(spark, small, name, table):
     """The input is read before fitting, and not again for the result."""
     assert f"{table}.parquet" not in _plan(getattr(jobs, name)(spark, small))
+
+
+def test_history_does_not_shuffle_the_values_of_every_load(spark, small):
+    readings = feed.feed_parse(T.read_table(spark, small, T.INDICATOR_FEED))
+    plan = _plan(report.report_history(readings))
+    assert "Exchange" not in plan[:plan.index("Generate explode")]
