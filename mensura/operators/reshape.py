@@ -14,10 +14,10 @@ Spark plan:
 5. each kept row is paired with every month column of its sheet, and the cell
    at that position (or nothing) supplies the value.
 
-Keys are `(path, col_idx)` for columns and `(path, row_idx)` for rows, so a
-large sheet spreads over many tasks. Cells are shuffled once, to be gathered into
-their rows; what belongs to a whole sheet (its columns and its listing) is one
-small record, which joins the rows and not the cells.
+Keys are `(path, col_idx)` for columns and `(path, row_idx)` for rows. Cells are
+shuffled once, by blocks of rows, so that a large sheet spreads over many tasks. What
+belongs to a whole sheet (its columns and its listing) is one small record, which
+follows to each of its blocks and meets the rows where they are gathered.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from mensura.session import stored
 
 HEADER_ROW = 8
 DATA_SHEET = 0
+BLOCK_ROWS = 4096
 
 LONG_COLUMNS = ("file_ord", "path", "row_idx", "col_idx", "entity", "indicator", "service", "month", "value")
 LONG_SCHEMA = (
@@ -129,14 +130,17 @@ def sheet_layout(
     """
     c = F.col
     sheet = data_sheet_cells(cells)
+    # A text is grouped by first: its maximum is a sorted aggregation, which then sees few rows.
     columns = (
         sheet.filter(c("row_idx") >= header_row)
-        .groupBy("path", "col_idx")
+        .groupBy("path", "col_idx", F.when(c("row_idx") == header_row, c("shown")).alias("header_raw"))
         .agg(
-            F.max(F.when(c("row_idx") == header_row, c("shown"))).alias("header_raw"),
             F.max((c("row_idx") > header_row) & c("present")).alias("live"),
             F.max(c("row_idx") == header_row).alias("has_header"),
+            F.max("row_idx").alias("last_row"),
         )
+        .groupBy("path", "col_idx")
+        .agg(*[F.max(k).alias(k) for k in ("header_raw", "live", "has_header", "last_row")])
     )
     if listing is not None:
         columns = columns.join(listing.select("path"), "path", "left_semi")
@@ -144,7 +148,7 @@ def sheet_layout(
         "path", "col_idx", "header_raw", E.clean_header(c("header_raw")).alias("header")
     )
     live = columns.filter(c("live")).select(
-        "path", "col_idx", "header_raw", E.clean_header(c("header_raw")).alias("header")
+        "path", "col_idx", "header_raw", E.clean_header(c("header_raw")).alias("header"), "last_row"
     )
     position = F.row_number().over(Window.partitionBy("path").orderBy("col_idx"))
     roles = live.withColumn("position", position.cast("int")).withColumn(
@@ -153,7 +157,7 @@ def sheet_layout(
         .when(c("position") == 2, "indicator")
         .when(E.is_month_header(c("header")), "month")
         .otherwise("ignored"),
-    ).select("path", "col_idx", "position", "header", "role")
+    ).select("path", "col_idx", "position", "header", "role", "last_row")
     if checkpoint_roles:
         roles = stored(roles, "roles")
     label = E.month_label(c("header"))
@@ -173,17 +177,25 @@ def sheet_layout(
         F.max(F.when(c("role") == "entity", c("col_idx"))).alias("_entity_at"),
         F.max(F.when(c("role") == "indicator", c("col_idx"))).alias("_indicator_at"),
         F.collect_list(F.when(c("role") == "month", month_column)).alias("_months"),
+        F.max("last_row").alias("_last_row"),
     ).filter(F.size("_months") > 0)
     if listing is not None:
         sheets = sheets.join(listing, "path")
+    block = F.floor(c("row_idx") / BLOCK_ROWS).alias("_block")
+    blocks = F.sequence(F.lit(0).cast("bigint"), F.floor(c("_last_row") / BLOCK_ROWS))
+    sheets = sheets.withColumn("_block", F.explode(blocks))
     # Exact copies of a cell are equal structs and merge in array_distinct.
     cell = F.struct(
         c("col_idx").alias("key"),
         F.struct("cell_type", "text", "number", "date_value").alias("value"),
     )
+    # Cells are dealt out before they are gathered: lists save nothing on the way, and
+    # gathering them where they are read would sort all of them there.
     rows = (
         sheet.filter((c("row_idx") > header_row) & c("present"))
-        .groupBy("path", "row_idx")
+        .select("path", block, "row_idx", "col_idx", "cell_type", "text", "number", "date_value")
+        .repartition("path", "_block")
+        .groupBy("path", "_block", "row_idx")
         .agg(F.map_from_entries(F.array_distinct(F.collect_list(cell))).alias("_cells"))
     )
     readings = F.transform("_months", lambda m: F.struct(
@@ -191,7 +203,7 @@ def sheet_layout(
         c("_cells")[m["col_idx"]].alias("cell"),
     ))
     kept_rows = (
-        rows.join(sheets, "path")
+        rows.join(sheets.hint("shuffle_hash"), ["path", "_block"])
         .filter(F.exists("_months", lambda m: F.map_contains_key("_cells", m["col_idx"])))
         .select(
             "path", "row_idx", c("_cells")[c("_entity_at")]["text"].alias("entity"),
@@ -199,7 +211,9 @@ def sheet_layout(
             *([] if listing is None else ["file_ord", "service"]),
         )
     )
-    return SheetLayout(sheet, headers, live, roles, months, kept_rows, header_row)
+    return SheetLayout(
+        sheet, headers, live.drop("last_row"), roles.drop("last_row"), months, kept_rows, header_row
+    )
 
 
 # ---------------------------------------------------------------------------

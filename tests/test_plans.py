@@ -77,3 +77,31 @@ def test_history_does_not_shuffle_the_values_of_every_load(spark, small):
     readings = feed.feed_parse(T.read_table(spark, small, T.INDICATOR_FEED))
     plan = _plan(report.report_history(readings))
     assert "Exchange" not in plan[:plan.index("Generate explode")]
+
+
+def _steps_where_read(plan: str, table: str) -> str:
+    """The steps between the first scan of a table and the shuffle that follows it."""
+    lines = plan.split("\n")
+    scan = next(i for i, line in enumerate(lines) if table in line and "Scan" in line)
+    shuffle = max(i for i, line in enumerate(lines[:scan]) if "Exchange" in line)
+    return "\n".join(lines[shuffle + 1:scan])
+
+
+@pytest.mark.parametrize("name, table", [("head_rows", "sheet_cells")])
+def test_rows_are_not_sorted_where_they_are_read(spark, small, name, table):
+    """A task that reads a compact file holds very many rows."""
+    steps = _steps_where_read(_plan(getattr(jobs, name)(spark, small)), f"{table}.parquet")
+    assert "Aggregate" not in steps and "Sort" not in steps
+
+
+def test_long_sheets_keep_the_rows_of_every_block(spark):
+    header = [("p", 0, 8, col, "string", text, None, None) for col, text in enumerate(["G", "V", "2020-01"])]
+    places = [9, reshape.BLOCK_ROWS - 1, reshape.BLOCK_ROWS, 3 * reshape.BLOCK_ROWS + 5]
+    data = [("p", 0, row, col, "string", text, None, None) for row in places for col, text in enumerate(["A", "I", str(row)])]
+    cells = spark.createDataFrame(
+        header + data, "path string, sheet_idx int, row_idx int, col_idx int, cell_type string, text string, "
+        "number double, date_value timestamp",
+    )
+    manifest = spark.createDataFrame([(1, "p", "SCM", 2020)], "file_ord bigint, path string, service string, year int")
+    rows = reshape.normalize_cells(cells, manifest).collect()
+    assert sorted((r.row_idx, r.value) for r in rows) == [(row, float(row)) for row in places]
