@@ -104,6 +104,10 @@ class Warehouse:
         schema = self._schema(key)
         by = [PARTITION_COLUMNS[key]] if key in PARTITION_COLUMNS else []
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+        if by:
+            # Writing by partition sorts the rows of each task. One that reads a compact file
+            # can hold very many, so they are dealt out in parts of even size.
+            typed = typed.hint("rebalance", *[F.col(k) for k in by])
         typed.write.partitionBy(*by).parquet(path)
         return "" if self.spark.read.schema(schema).parquet(path).isEmpty() else folder
 

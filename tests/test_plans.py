@@ -105,3 +105,10 @@ def test_long_sheets_keep_the_rows_of_every_block(spark):
     manifest = spark.createDataFrame([(1, "p", "SCM", 2020)], "file_ord bigint, path string, service string, year int")
     rows = reshape.normalize_cells(cells, manifest).collect()
     assert sorted((r.row_idx, r.value) for r in rows) == [(row, float(row)) for row in places]
+
+
+def test_facts_are_dealt_out_before_they_are_written_by_indicator(spark, workdir):
+    wh = W.Warehouse(spark, workdir + "/wh")
+    facts = spark.range(0, 200, 1, 8).selectExpr("id AS entity_id", "id % 2 AS indicator_id", "1L AS service_id", "1L AS month_id", "1D AS value")
+    folder = wh.write("fact", facts)
+    assert len(glob.glob(f"{wh.root}/{folder}/*/*.parquet")) == 2
