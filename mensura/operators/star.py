@@ -29,12 +29,17 @@ def first_seen(long: DataFrame, dimensions: tuple[str, ...] = (*MEMBER_DIMENSION
     """
     c = F.col
     keys = F.array(*[F.struct(F.lit(d).alias("dimension"), c(d).cast("string").alias("member")) for d in dimensions])
+    # The least number of each file is found by hashing, the least pair only by sorting: few rows are left for it.
+    place = F.shiftleft(c("col_idx").cast("bigint"), 32) + c("row_idx")
+    first = c("first.place")
     members = (
-        long.select(*POSITION, F.inline(keys)).filter(c("member").isNotNull())
-        .groupBy("dimension", "member").agg(F.min(F.struct(*POSITION)).alias("first"))
+        long.select("file_ord", place.alias("place"), F.inline(keys)).filter(c("member").isNotNull())
+        .groupBy("dimension", "member", "file_ord").agg(F.min("place").alias("place"))
+        .groupBy("dimension", "member").agg(F.min(F.struct("file_ord", "place")).alias("first"))
         .select(
             "dimension", "member", c("first.file_ord").cast("bigint").alias("first_file_ord"),
-            c("first.col_idx").alias("first_col_idx"), c("first.row_idx").alias("first_row_idx"),
+            F.shiftright(first, 32).cast("int").alias("first_col_idx"),
+            first.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("first_row_idx"),
         )
     )
     order = ["first_file_ord", "first_col_idx", "first_row_idx"]

@@ -107,6 +107,18 @@ def test_long_sheets_keep_the_rows_of_every_block(spark):
     assert sorted((r.row_idx, r.value) for r in rows) == [(row, float(row)) for row in places]
 
 
+def test_members_are_grouped_without_sorting_every_row(spark, monkeypatch):
+    plans, rank = [], star.global_rank
+    monkeypatch.setattr(star, "global_rank", lambda df, *rest: plans.append(_plan(df)) or rank(df, *rest))
+    long = spark.createDataFrame(
+        [(2, "q", 1, 3, "A", "I", "SCM", dt.date(2020, 1, 1), 1.0), (1, "p", 9, 3, "B", "I", "SCM", dt.date(2020, 1, 1), 1.0),
+         (1, "p", 2, 4, "A", "I", "SCM", dt.date(2020, 2, 1), 1.0)], reshape.LONG_SCHEMA,
+    )
+    members = star.distinct_members(long).filter("dimension = 'entity'").orderBy("seen_order").collect()
+    assert [(r.member, r.first_file_ord, r.first_col_idx, r.first_row_idx) for r in members] == [("B", 1, 3, 9), ("A", 1, 4, 2)]
+    assert "SortAggregate" not in plans[0][plans[0].rindex("Exchange"):]
+
+
 def test_facts_are_dealt_out_before_they_are_written_by_indicator(spark, workdir):
     wh = W.Warehouse(spark, workdir + "/wh")
     facts = spark.range(0, 200, 1, 8).selectExpr("id AS entity_id", "id % 2 AS indicator_id", "1L AS service_id", "1L AS month_id", "1D AS value")
