@@ -87,7 +87,7 @@ def _steps_where_read(plan: str, table: str) -> str:
     return "\n".join(lines[shuffle + 1:scan])
 
 
-@pytest.mark.parametrize("name, table", [("head_rows", "sheet_cells")])
+@pytest.mark.parametrize("name, table", [("head_rows", "sheet_cells"), ("feed_parse", "indicator_feed")])
 def test_rows_are_not_sorted_where_they_are_read(spark, small, name, table):
     """A task that reads a compact file holds very many rows."""
     steps = _steps_where_read(_plan(getattr(jobs, name)(spark, small)), f"{table}.parquet")
