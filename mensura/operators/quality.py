@@ -191,20 +191,23 @@ def reject_summary(cell_rejects: DataFrame, file_rejects: DataFrame) -> DataFram
 
 
 def duplicate_facts(long: DataFrame) -> DataFrame:
-    """Reading keys reported more than once, and whether the copies disagree."""
+    """Reading keys reported more than once, and whether the copies disagree.
+
+    Rows are shuffled once, by key. A path or value counts at the first of its rows
+    there; counting distinct ones of both would triple the rows before the shuffle.
+    """
     c = F.col
-    return (
-        long.filter(c("value").isNotNull())
-        .groupBy(*READING_KEY)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("path").alias("n_paths"),
-            F.count_distinct("value").alias("n_values"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-        .filter(c("n_rows") > 1)
-    )
+    rows = long.filter(c("value").isNotNull()).select(*READING_KEY, "path", "value").repartition(*READING_KEY)
+    for k, other in (("path", "value"), ("value", "path")):
+        first = F.row_number().over(Window.partitionBy(*READING_KEY, k).orderBy(other)) == 1
+        rows = rows.withColumn(f"_first_{k}", first)
+    return rows.groupBy(*READING_KEY).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if("_first_path").alias("n_paths"),
+        F.count_if("_first_value").alias("n_values"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    ).filter(c("n_rows") > 1)
 
 
 @pandas_udf(StringType())

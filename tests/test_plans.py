@@ -119,6 +119,11 @@ def test_members_are_grouped_without_sorting_every_row(spark, monkeypatch):
     assert "SortAggregate" not in plans[0][plans[0].rindex("Exchange"):]
 
 
+def test_duplicates_are_counted_with_one_shuffle_of_single_rows(spark, small):
+    plan = _plan(jobs.duplicate_facts(spark, small))
+    assert "Expand" not in plan and "Exchange" not in plan[:plan.index("Window")]
+
+
 def test_facts_are_dealt_out_before_they_are_written_by_indicator(spark, workdir):
     wh = W.Warehouse(spark, workdir + "/wh")
     facts = spark.range(0, 200, 1, 8).selectExpr("id AS entity_id", "id % 2 AS indicator_id", "1L AS service_id", "1L AS month_id", "1D AS value")
