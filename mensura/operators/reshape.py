@@ -33,6 +33,8 @@ from mensura.session import stored
 HEADER_ROW = 8
 DATA_SHEET = 0
 BLOCK_ROWS = 4096
+# Cells that one task gathers into rows: some 100 MB, which it can sort in memory.
+PART_CELLS = 250_000
 
 LONG_COLUMNS = ("file_ord", "path", "row_idx", "col_idx", "entity", "indicator", "service", "month", "value")
 LONG_SCHEMA = (
@@ -117,7 +119,8 @@ class SheetLayout:
 
 
 def sheet_layout(
-    cells: DataFrame, header_row: int = HEADER_ROW, checkpoint_roles: bool = False, listing: DataFrame | None = None
+    cells: DataFrame, header_row: int = HEADER_ROW, checkpoint_roles: bool = False,
+    listing: DataFrame | None = None, parts: int | None = None,
 ) -> SheetLayout:
     """Build every reshaping stage over the data-sheet cells of many workbooks.
 
@@ -127,6 +130,8 @@ def sheet_layout(
     small table) are computed once and stored in the session's checkpoint
     folder, so the stages that read them do not each scan the cells again, and
     Spark knows their size.
+
+    Cells are gathered into rows in `parts` tasks, by default as many as Spark finds fit.
     """
     c = F.col
     sheet = data_sheet_cells(cells)
@@ -191,10 +196,11 @@ def sheet_layout(
     )
     # Cells are dealt out before they are gathered: lists save nothing on the way, and
     # gathering them where they are read would sort all of them there.
+    dealt = [*([] if parts is None else [parts]), "path", "_block"]
     rows = (
         sheet.filter((c("row_idx") > header_row) & c("present"))
         .select("path", block, "row_idx", "col_idx", "cell_type", "text", "number", "date_value")
-        .repartition("path", "_block")
+        .repartition(*dealt)
         .groupBy("path", "_block", "row_idx")
         .agg(F.map_from_entries(F.array_distinct(F.collect_list(cell))).alias("_cells"))
     )
@@ -320,10 +326,15 @@ def normalize(cells: DataFrame, manifest: DataFrame, both: bool = False) -> Norm
     from its first listing. A long row is a kept row with a non-null entity and
     indicator under a month column with a valid month; its value is the rounded
     number of the cell, null when the cell is missing or not a number.
+
+    The cells are counted first, as stored tables do from their metadata. Spark sizes its
+    tasks by compressed bytes, and cells compress so well that such a task would sort
+    millions of them, more than its memory holds.
     """
     c = F.col
     listing = listing_by_path(manifest).select("path", "file_ord", "service")
-    layout = sheet_layout(cells, checkpoint_roles=True, listing=listing)
+    parts = cells.count() // PART_CELLS + 1
+    layout = sheet_layout(cells, checkpoint_roles=True, listing=listing, parts=parts)
     if both:
         layout.kept_rows = stored(layout.kept_rows, "kept_rows")
     valid = layout.unpivoted(valid_only=True)

@@ -129,3 +129,12 @@ def test_facts_are_dealt_out_before_they_are_written_by_indicator(spark, workdir
     facts = spark.range(0, 200, 1, 8).selectExpr("id AS entity_id", "id % 2 AS indicator_id", "1L AS service_id", "1L AS month_id", "1D AS value")
     folder = wh.write("fact", facts)
     assert len(glob.glob(f"{wh.root}/{folder}/*/*.parquet")) == 2
+
+
+def test_no_task_gathers_more_cells_than_it_can_sort(spark, small, monkeypatch):
+    cells, manifest = T.read_table(spark, small, T.SHEET_CELLS), T.read_table(spark, small, T.FILE_MANIFEST)
+    expected = reshape.normalize_cells(cells, manifest)
+    monkeypatch.setattr(reshape, "PART_CELLS", cells.count() // 20)
+    norm = reshape.normalize(cells, manifest)
+    assert norm.layout.kept_rows.rdd.getNumPartitions() >= 20
+    assert norm.long.exceptAll(expected).isEmpty() and expected.exceptAll(norm.long).isEmpty()
