@@ -222,26 +222,34 @@ def report_columns(star) -> list[tuple[str, str]]:
     return report_column_names([(r["entity"], r["min_entity_id"]) for r in named.collect()])
 
 
+def sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def entity_pivot(columns: list[tuple[str, str]]) -> str:
+    """The SQL clause that turns rows of the long report into one column for each (entity, column name)."""
+    names = ", ".join(f"{sql_string(name)} AS {sql_ident(col)}" for name, col in columns)
+    return f"PIVOT (max(deviation) FOR entity IN ({names}))"
+
+
 def change_report(star, indicator: str = FLAGSHIP_INDICATOR, per_service: bool = False) -> DataFrame:
     """The wide report: one row per month, one deviation column per entity with facts.
 
     The entity columns depend on the data, so their names are collected first
-    (one small job).
+    (one small job). They enter the plan as one piece of SQL: building thousands of
+    columns one by one takes much longer than the report itself.
     """
     names = report_columns(star)
     long = change_report_long(star, indicator, per_service)
     if not names:
         return long.select("month", "change_pct", "mean_change").distinct().orderBy("month")
-    spark = long.sparkSession
-    index = spark.createDataFrame(
-        [(name, i) for i, (name, _) in enumerate(names)], "entity string, _col int"
-    )
-    # The column index has one row per report column, already held by the driver.
-    keyed = long.join(F.broadcast(index), "entity")
-    months = keyed.groupBy("month", "change_pct", "mean_change")
-    wide = months.pivot("_col", list(range(len(names)))).agg(F.first("deviation"))
-    cols = [F.col(f"`{i}`").alias(col_name) for i, (_, col_name) in enumerate(names)]
-    return wide.select("month", "change_pct", "mean_change", *cols).orderBy("month")
+    # Braces in names would mark parameters of the query.
+    pivot = entity_pivot(names).replace("{", "{{").replace("}", "}}")
+    return long.sparkSession.sql("SELECT * FROM {long} " + pivot, long=long).orderBy("month")
 
 
 def service_league_table(star, indicator: str = FLAGSHIP_INDICATOR) -> DataFrame:

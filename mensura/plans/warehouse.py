@@ -34,6 +34,7 @@ from mensura import FLAGSHIP_INDICATOR
 from mensura.functions.ranking import global_rank
 from mensura.operators import feed as feed_ops
 from mensura.operators import quality, report, star
+from mensura.operators.report import sql_ident, sql_string
 from mensura.operators.reshape import Normalized
 
 TABLES = {
@@ -129,9 +130,9 @@ class Warehouse:
         for folder, parts in held.items():
             if not folder:
                 continue
-            path = _sql_ident(os.path.join(self.root, folder))
+            path = sql_ident(os.path.join(self.root, folder))
             apart = sorted(set(folders) - set(parts)) if ALL in parts else sorted(parts)
-            chosen = f" WHERE {part_column} {'NOT ' if ALL in parts else ''}IN ({', '.join(map(_sql_string, apart))})"
+            chosen = f" WHERE {part_column} {'NOT ' if ALL in parts else ''}IN ({', '.join(map(sql_string, apart))})"
             selects.append(f"SELECT {columns} FROM parquet.{path}{chosen if apart else ''}")
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
         return " UNION ALL ".join(selects) or f"SELECT {nothing} WHERE false"
@@ -265,14 +266,6 @@ def merge_name_variants(wh: Warehouse, indicator: str = FLAGSHIP_INDICATOR) -> D
     )
 
 
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _sql_ident(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def report_view_sql(wh: Warehouse, indicator: str, columns: list[tuple[str, str]]) -> str:
     """Spark SQL of the wide change report over the warehouse tables.
 
@@ -294,8 +287,7 @@ def report_view_sql(wh: Warehouse, indicator: str, columns: list[tuple[str, str]
     def held(value: str) -> str:
         return f"sum(CASE WHEN {value} IS NOT NULL THEN copies ELSE 0 END)"
 
-    names = ", ".join(f"{_sql_string(name)} AS {_sql_ident(col)}" for name, col in columns)
-    pivot = f"PIVOT (max(deviation) FOR entity IN ({names}))" if columns else ""
+    pivot = report.entity_pivot(columns) if columns else ""
     shown = "*" if columns else "DISTINCT month, change_pct, mean_change"
     return f"""
 WITH base AS (
@@ -306,7 +298,7 @@ WITH base AS (
   JOIN {n('indicator')} i ON i.indicator_id = f.indicator_id
   JOIN {n('service')} s ON s.service_id = f.service_id
   JOIN {n('month')} m ON m.month_id = f.month_id
-  WHERE i.indicator = {_sql_string(indicator)} AND e.entity IS NOT NULL
+  WHERE i.indicator = {sql_string(indicator)} AND e.entity IS NOT NULL
   GROUP BY e.entity, s.service, m.month, f.value
 ), in_range AS (
   SELECT *,
@@ -354,7 +346,7 @@ def write_report_view(wh: Warehouse, indicator: str = FLAGSHIP_INDICATOR) -> str
     columns = report.report_columns(wh.star())
     view = f"`{wh.database}`.`{VIEW_NAME}`"
     wh.spark.sql(
-        f"CREATE OR REPLACE VIEW {view} COMMENT {_sql_string(VIEW_COMMENT)} AS "
+        f"CREATE OR REPLACE VIEW {view} COMMENT {sql_string(VIEW_COMMENT)} AS "
         + report_view_sql(wh, indicator, columns)
     )
     return view
