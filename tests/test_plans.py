@@ -9,6 +9,7 @@ from mensura import jobs
 from mensura.operators import feed, report, reshape, star
 from mensura.plans import warehouse as W
 from mensura.sources import tables as T
+from mensura.streaming import feed_stream
 
 JVM_ONLY = [
     "normalize_cells", "ingest_rejects", "build_dimensions", "lookup_keys", "star_join",
@@ -58,6 +59,13 @@ def test_messages_are_parsed_once(spark, small):
     assert filters and not any("regexp_extract" in line for line in filters)
 
 
+def test_daily_counts_parse_a_message_once(spark, small):
+    """One look for the month label and two for its parts."""
+    messages = T.read_table(spark, small, T.INDICATOR_FEED).selectExpr("*", "DATE'2020-01-01' AS part")
+    plan = _plan(feed_stream.daily_counts(messages))
+    assert plan.count("regexp_extract(") == 3
+
+
 def test_refresh_publishes_the_view_without_planning_a_read_of_it(spark, small, workdir, monkeypatch):
     wh = W.Warehouse(spark, workdir + "/wh")
     wh.replace(T.read_star(spark, small))
