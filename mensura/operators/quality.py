@@ -394,15 +394,18 @@ MAD_SCALE = 1.4826
 
 
 def value_outliers(long: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """Values further than threshold robust deviations from their series' median."""
+    """Values further than threshold robust deviations from their series' median.
+
+    Rows are shuffled once, by series, for both medians.
+    """
     c = F.col
-    rows = long.filter(c("value").isNotNull())
-    med = rows.groupBy(*SERIES_KEY).agg(F.median("value").alias("median"))
-    with_med = rows.join(med, SERIES_KEY).withColumn("_dev", F.abs(c("value") - c("median")))
-    mad = with_med.groupBy(*SERIES_KEY).agg(F.median("_dev").alias("_mad"))
-    scored = with_med.join(mad, SERIES_KEY).filter(
-        (c("_mad") > 0) & (c("_dev") > F.lit(threshold * MAD_SCALE) * c("_mad"))
+    series = Window.partitionBy(*SERIES_KEY)
+    rows = long.filter(c("value").isNotNull()).dropna(subset=SERIES_KEY).withColumn(
+        "median", F.median("value").over(series)
     )
+    scored = rows.withColumn("_dev", F.abs(c("value") - c("median"))).withColumn(
+        "_mad", F.median("_dev").over(series)
+    ).filter((c("_mad") > 0) & (c("_dev") > F.lit(threshold * MAD_SCALE) * c("_mad")))
     return scored.select(
         "path", "row_idx", "col_idx", *SERIES_KEY, "month", "value", "median",
         (c("_dev") / (F.lit(MAD_SCALE) * c("_mad"))).alias("score"),

@@ -132,6 +132,11 @@ def test_duplicates_are_counted_with_one_shuffle_of_single_rows(spark, small):
     assert "Expand" not in plan and "Exchange" not in plan[:plan.index("Window")]
 
 
+def test_both_medians_of_outliers_share_one_shuffle(spark, small):
+    plan = _plan(jobs.value_outliers(spark, small))
+    assert "Exchange" not in plan[:plan.rindex("Window", 0, plan.index("ShuffledHashJoin"))]
+
+
 def test_facts_are_dealt_out_before_they_are_written_by_indicator(spark, workdir):
     wh = W.Warehouse(spark, workdir + "/wh")
     facts = spark.range(0, 200, 1, 8).selectExpr("id AS entity_id", "id % 2 AS indicator_id", "1L AS service_id", "1L AS month_id", "1D AS value")
